@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.operators import cleaning, quality
-from ledgerspark.plans import models
+from ledgerspark.plans import models, refresh
+from ledgerspark.sources import pages as pg
+from ledgerspark.sources import tables
 from ledgerspark.plans.specs import CASH_BALANCE, FEEDS, HISTORY, OUTLAYS, PARITY, REVENUES
 
 
@@ -170,3 +172,51 @@ def model_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         "fct_revenue": g.fct_revenue,
         "fct_outlays": g.fct_outlays,
     })
+
+
+# -- Landing and the end-to-end refresh --------------------------------------
+
+def _warehouse(spark: SparkSession) -> str:
+    return f"{tables.work_dir(spark)}/warehouse"
+
+
+def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land all configured feeds from the saved pages; returns the landed records.
+
+    Writes one raw table per feed (and the landing table) as a new run in
+    the session's warehouse folder.
+    """
+    store = tables.TableStore(spark, _warehouse(spark))
+    run = tables.new_run_id()
+    refresh.ingest(store, read_landed(spark, data_dir, "api_pages"), read_landed(spark, data_dir, "feed_config"), run)
+    return refresh.landed_bronze_rows(store, run)
+
+
+def landed_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completeness of the saved pages per configured feed and fiscal year."""
+    return pg.page_audit(read_landed(spark, data_dir, "api_pages"), read_landed(spark, data_dir, "feed_config"))
+
+
+def record_key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record keys each configured feed sends, with counts and first appearance."""
+    return pg.key_discovery(read_landed(spark, data_dir, "api_pages"), read_landed(spark, data_dir, "feed_config"))
+
+
+def _full_refresh(spark: SparkSession, data_dir: str, profile: str) -> DataFrame:
+    return refresh.full_refresh(
+        spark,
+        _warehouse(spark) + f"/{profile}",
+        read_landed(spark, data_dir, "api_pages"),
+        read_landed(spark, data_dir, "feed_config"),
+        profile=profile,
+    )
+
+
+def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest, clean (parity), gate and build Gold; row counts of written tables."""
+    return _full_refresh(spark, data_dir, PARITY)
+
+
+def full_refresh_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same end-to-end run with the history cleanings and models."""
+    return _full_refresh(spark, data_dir, HISTORY)
