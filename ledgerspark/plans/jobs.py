@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerspark.operators import cleaning, quality
+from ledgerspark.operators import analysis, cash, cleaning, profiling, quality, statistics
 from ledgerspark.plans import models, refresh
 from ledgerspark.sources import pages as pg
 from ledgerspark.sources import tables
@@ -220,3 +220,172 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def full_refresh_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same end-to-end run with the history cleanings and models."""
     return _full_refresh(spark, data_dir, HISTORY)
+
+
+# -- Analyses over the history models ----------------------------------------
+
+def category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly net cost of the most reported department across all fiscal years."""
+    fact = gold(spark, data_dir, HISTORY).fct_revenue
+    return analysis.category_trend(fact, analysis.busiest_department(fact), None)
+
+
+def top_yoy_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Department with the largest change in the latest fiscal quarter against a year earlier."""
+    fact = gold(spark, data_dir, HISTORY).fct_revenue
+    year, quarter = analysis.latest_quarter(fact)
+    return analysis.top_yoy_variance(fact, year, quarter, k=1)
+
+
+def share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.share_of_total(gold(spark, data_dir, HISTORY).fct_revenue)
+
+
+def quarterly_department_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.quarterly_department_summary(gold(spark, data_dir, HISTORY).fct_revenue)
+
+
+def _monthly_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.revenues_monthly(models.stg_revenues(silver(spark, data_dir, "revenues", HISTORY)))
+
+
+def department_fiscal_ytd(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.department_fiscal_ytd(_monthly_history(spark, data_dir))
+
+
+def department_rank_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.department_rank_by_year(_monthly_history(spark, data_dir))
+
+
+def net_cost_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.net_cost_moving_average(_monthly_history(spark, data_dir))
+
+
+def department_yoy_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.department_yoy_monthly(_monthly_history(spark, data_dir))
+
+
+def department_month_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.department_month_pivot(_monthly_history(spark, data_dir))
+
+
+def net_cost_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.net_cost_trend_forecast(_monthly_history(spark, data_dir))
+
+
+def monthly_net_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = models.outlays_by_category(models.stg_outlays(silver(spark, data_dir, "outlays", HISTORY)))
+    return analysis.monthly_net_position(_monthly_history(spark, data_dir), out)
+
+
+def account_line_item_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.account_line_item_rollup(silver(spark, data_dir, "outlays", HISTORY))
+
+
+def period_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analysis.period_coverage_gaps(silver(spark, data_dir, "revenues", HISTORY))
+
+
+def history_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History fact totals against history Silver totals per feed and fiscal year."""
+    g = gold(spark, data_dir, HISTORY)
+    return analysis.history_reconciliation(
+        {
+            "revenues": (silver(spark, data_dir, "revenues", HISTORY), "net_cost"),
+            "outlays": (silver(spark, data_dir, "outlays", HISTORY), "consol_cost"),
+        },
+        {
+            "revenues": (g.fct_revenue, "department_count", "net_cost_current_month"),
+            "outlays": (g.fct_outlays, "account_name_count", "consol_cost_current_month"),
+        },
+    )
+
+
+# -- Cash positions ----------------------------------------------------------
+
+def _cash_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.clean_feed(read_landed(spark, data_dir, "cash_balance"), CASH_BALANCE, HISTORY, keep_order=True)
+
+
+def cash_position_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cash.cash_position_latest(_cash_history(spark, data_dir))
+
+
+def cash_month_end_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cash.cash_month_end_asof(_cash_history(spark, data_dir))
+
+
+def cash_balance_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cash.cash_balance_monthly(silver(spark, data_dir, "cash_balance", HISTORY))
+
+
+# -- Raw feed profiles -------------------------------------------------------
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _each_feed(spark: SparkSession, data_dir: str, fn) -> DataFrame:
+    return _union([fn(read_landed(spark, data_dir, s.name), s) for s in (REVENUES, OUTLAYS, CASH_BALANCE)])
+
+
+def repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _each_feed(spark, data_dir, profiling.repeated_records)
+
+
+def restated_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _each_feed(spark, data_dir, profiling.restated_amounts)
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _each_feed(spark, data_dir, lambda raw, s: profiling.late_arrivals(raw, s.name))
+
+
+def fiscal_year_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _each_feed(spark, data_dir, lambda raw, s: profiling.fiscal_year_mismatch(raw, s.name))
+
+
+def amount_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _each_feed(spark, data_dir, lambda raw, s: profiling.amount_parse_failures(raw, s.name))
+
+
+def load_lineage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _each_feed(spark, data_dir, lambda raw, s: profiling.load_lineage_summary(raw, s.name))
+
+
+def name_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    rev = read_landed(spark, data_dir, "revenues")
+    out = read_landed(spark, data_dir, "outlays")
+    cb = read_landed(spark, data_dir, "cash_balance")
+    return profiling.name_variant_groups([
+        ("agency_nm", rev),
+        ("account_desc", out), ("account_desc", cb),
+        ("line_item_desc", out), ("line_item_desc", cb),
+    ])
+
+
+def line_item_account_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _union([
+        profiling.line_item_account_conflicts(read_landed(spark, data_dir, s.name), s) for s in (OUTLAYS, CASH_BALANCE)
+    ])
+
+
+# -- Sketches and robust statistics ------------------------------------------
+
+def approx_distinct_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statistics.approx_distinct_line_items(silver(spark, data_dir, "outlays", HISTORY))
+
+
+def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statistics.approx_amount_quantiles(silver(spark, data_dir, "outlays", HISTORY))
+
+
+def approx_top_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statistics.top_line_items(read_landed(spark, data_dir, "outlays"))
+
+
+def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return statistics.amount_outliers(silver(spark, data_dir, "outlays", HISTORY))
