@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerspark.operators import analysis, cash, cleaning, profiling, quality, statistics
+from ledgerspark.operators import analysis, cash, cleaning, merges, profiling, quality, statistics
 from ledgerspark.plans import models, refresh
 from ledgerspark.sources import pages as pg
 from ledgerspark.sources import tables
+from ledgerspark.streaming import landing
+from ledgerspark.streaming import rollups as srollups
 from ledgerspark.plans.specs import CASH_BALANCE, FEEDS, HISTORY, OUTLAYS, PARITY, REVENUES
 
 
@@ -389,3 +391,68 @@ def approx_top_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.amount_outliers(silver(spark, data_dir, "outlays", HISTORY))
+
+
+# -- Incremental maintenance -------------------------------------------------
+
+def _merge_store(spark: SparkSession, purpose: str) -> tables.TableStore:
+    return tables.TableStore(spark, tables.scratch_folder(spark, purpose))
+
+
+def incremental_silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History Silver revenues kept current by inserting each load's new records."""
+    m = merges.InsertOnlyMerge(_merge_store(spark, "incremental_silver_merge"), "silver_revenues_history",
+                               REVENUES, list(REVENUES.history_keys))
+    m.apply(read_landed(spark, data_dir, "revenues"))
+    return m.table()
+
+
+def latest_restated_revenues(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver revenues upserted by key: the latest restatement wins."""
+    m = merges.UpsertMerge(_merge_store(spark, "latest_restated_revenues"), "revenues_latest",
+                           REVENUES, list(REVENUES.history_keys))
+    m.apply(read_landed(spark, data_dir, "revenues"))
+    return m.table()
+
+
+def restatement_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every amount version of each net-cost record, with validity intervals."""
+    h = merges.VersionHistory(_merge_store(spark, "restatement_versions"), "revenue_versions",
+                              REVENUES, list(REVENUES.history_keys))
+    h.apply(read_landed(spark, data_dir, "revenues"))
+    return h.table()
+
+
+# -- Streaming ----------------------------------------------------------------
+
+def _stream_of(spark: SparkSession, data_dir: str, name: str):
+    schema = read_landed(spark, data_dir, name).schema
+    return srollups.file_stream(spark, data_dir, schema, file_glob=f"{name}.parquet")
+
+
+def streaming_page_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land saved pages as a stream; returns the current records of every page."""
+    root = tables.scratch_folder(spark, "streaming_page_landing")
+    store = tables.TableStore(spark, f"{root}/tables")
+    writer = landing.page_landing_stream(_stream_of(spark, data_dir, "api_pages"),
+                                         read_landed(spark, data_dir, "feed_config"), store, refresh.DEFAULT_SOURCE)
+    srollups.run_to_end(writer, f"{root}/checkpoint")
+    return landing.current_records(store)
+
+
+def streaming_monthly_net_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly net cost per agency maintained from the raw feed as a stream."""
+    root = tables.scratch_folder(spark, "streaming_monthly_net_cost")
+    store = tables.TableStore(spark, f"{root}/tables")
+    writer, sink = srollups.monthly_net_cost_stream(_stream_of(spark, data_dir, "revenues"), REVENUES, store)
+    srollups.run_to_end(writer, f"{root}/checkpoint")
+    return srollups.monthly_net_cost_result(sink)
+
+
+def streaming_outlays_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly operations rollup maintained from the raw feed as a stream."""
+    root = tables.scratch_folder(spark, "streaming_outlays_rollup")
+    store = tables.TableStore(spark, f"{root}/tables")
+    writer, sink = srollups.outlays_rollup_stream(_stream_of(spark, data_dir, "outlays"), OUTLAYS, store)
+    srollups.run_to_end(writer, f"{root}/checkpoint")
+    return srollups.outlays_rollup_result(sink)

@@ -106,7 +106,7 @@ def records(selected: DataFrame, records_col: str = "records") -> DataFrame:
     )
 
 
-def bronze_rows(recs: DataFrame, ingested_at: Column, source: Column) -> DataFrame:
+def bronze_rows(recs: DataFrame, ingested_at: Column, source: Column, extra: tuple[str, ...] = ()) -> DataFrame:
     """Project raw records to the Bronze layout: every value as text, nothing parsed."""
     return recs.select(
         "feed",
@@ -118,6 +118,7 @@ def bronze_rows(recs: DataFrame, ingested_at: Column, source: Column) -> DataFra
         *[F.col("rec")[c].alias(c) for c in TRAILING_COLUMNS],
         ingested_at.cast("timestamp").alias("_ingested_at"),
         source.cast("string").alias("_source"),
+        *extra,
     )
 
 
