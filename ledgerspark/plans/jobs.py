@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerspark.operators import analysis, cash, cleaning, merges, profiling, quality, statistics
 from ledgerspark.plans import models, refresh
 from ledgerspark.sources import pages as pg
+from ledgerspark.sources import remote
 from ledgerspark.sources import tables
 from ledgerspark.streaming import landing
 from ledgerspark.streaming import rollups as srollups
@@ -456,3 +457,34 @@ def streaming_outlays_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     writer, sink = srollups.outlays_rollup_stream(_stream_of(spark, data_dir, "outlays"), OUTLAYS, store)
     srollups.run_to_end(writer, f"{root}/checkpoint")
     return srollups.outlays_rollup_result(sink)
+
+
+# -- Sources and table snapshots ---------------------------------------------
+
+def api_page_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch every configured page through the paged-API source.
+
+    There is no live service next to the landed tables, so requests are
+    answered from the saved pages (``transport=replay:...``); pointing
+    ``base_url`` at the real service and dropping ``transport`` fetches live.
+    """
+    return remote.read_pages(
+        spark,
+        read_landed(spark, data_dir, "feed_config"),
+        transport=f"replay:{data_dir.rstrip('/')}/api_pages.parquet",
+        pause_seconds="0",
+        max_partitions="8",
+    )
+
+
+def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the raw feeds as Bronze runs, then read the latest committed run of each.
+
+    Returns the revenues Bronze snapshot; half-written runs (no commit marker)
+    are never read.
+    """
+    store = tables.TableStore(spark, f"{_warehouse(spark)}/snapshots")
+    run = tables.new_run_id()
+    for name in ("revenues", "outlays", "cash_balance"):
+        store.write(read_landed(spark, data_dir, name), f"bronze_{name}", run)
+    return store.read("bronze_revenues")
