@@ -179,3 +179,346 @@ QUALITY_GATE = (
     "SELECT table_name, bool_and(success) AS passed, CAST(count(*) FILTER (WHERE NOT success) AS BIGINT) AS failed_rules "
     f"FROM ({VALIDATION_REPORT}) GROUP BY table_name"
 )
+
+
+# -- Analyses over the history models ------------------------------------------
+
+_IRMH = INT_REVENUES_MONTHLY_HISTORY
+_DEPT_MONTHS = (
+    "SELECT us_department_name, period_start_date, CAST(sum(net_cost_month) AS DECIMAL(38,4)) AS net_cost_month "
+    f"FROM ({_IRMH}) GROUP BY ALL"
+)
+_QUARTER = "CAST(regexp_extract(fiscal_quarter_label, '-Q([0-9]+)$', 1) AS INTEGER)"
+
+HISTORY_RECONCILIATION = f"""
+SELECT feed, fiscal_year,
+       CAST(coalesce(sum(sr), 0) AS BIGINT) AS silver_rows, CAST(coalesce(sum(st), 0) AS DECIMAL(38,4)) AS silver_total,
+       CAST(coalesce(sum(fr), 0) AS BIGINT) AS fact_rows, CAST(coalesce(sum(ft), 0) AS DECIMAL(38,4)) AS fact_total,
+       coalesce(sum(sr), 0) = coalesce(sum(fr), 0) AND coalesce(sum(st), 0) = coalesce(sum(ft), 0) AS matches
+FROM (
+  SELECT 'revenues' AS feed, fiscal_year, 1 AS sr, net_cost AS st, NULL::BIGINT AS fr, NULL::DECIMAL(38,4) AS ft
+  FROM ({SILVER_REVENUES_HISTORY})
+  UNION ALL SELECT 'outlays', fiscal_year, 1, consol_cost, NULL, NULL FROM ({SILVER_OUTLAYS_HISTORY})
+  UNION ALL SELECT 'revenues', fiscal_year, NULL, NULL, department_count, net_cost_current_month FROM ({FCT_REVENUE_HISTORY})
+  UNION ALL SELECT 'outlays', fiscal_year, NULL, NULL, account_name_count, consol_cost_current_month FROM ({FCT_OUTLAYS_HISTORY})
+) GROUP BY feed, fiscal_year
+"""
+
+CATEGORY_TREND = f"""
+WITH f AS ({FCT_REVENUE_HISTORY}),
+top AS (SELECT us_department_name FROM f WHERE us_department_name IS NOT NULL
+        GROUP BY us_department_name ORDER BY count(*) DESC, us_department_name LIMIT 1)
+SELECT fiscal_year, period_start_date, CAST(sum(net_cost_current_month) AS DECIMAL(38,4)) AS net_cost,
+       CAST(sum(department_count) AS BIGINT) AS rows
+FROM f WHERE us_department_name = (SELECT us_department_name FROM top)
+GROUP BY fiscal_year, period_start_date
+"""
+
+TOP_YOY_VARIANCE = f"""
+WITH f AS (SELECT *, {_QUARTER} AS q FROM ({FCT_REVENUE_HISTORY})),
+latest AS (SELECT fiscal_year AS y, q FROM f WHERE fiscal_quarter_label IS NOT NULL ORDER BY fiscal_year DESC, q DESC LIMIT 1),
+sides AS (
+  SELECT us_department_name,
+         sum(CASE WHEN f.fiscal_year = l.y THEN net_cost_current_month END) AS cur,
+         sum(CASE WHEN f.fiscal_year = l.y - 1 THEN net_cost_current_month END) AS prior
+  FROM f JOIN latest l ON f.q = l.q AND (f.fiscal_year = l.y OR f.fiscal_year = l.y - 1)
+  GROUP BY us_department_name),
+scored AS (SELECT us_department_name, CAST(coalesce(cur, 0) AS DECIMAL(38,4)) AS current_net_cost,
+                  CAST(coalesce(prior, 0) AS DECIMAL(38,4)) AS prior_net_cost FROM sides)
+SELECT CAST(row_number() OVER (ORDER BY abs(current_net_cost - prior_net_cost) DESC, us_department_name) AS INTEGER) AS rank,
+       us_department_name, current_net_cost, prior_net_cost,
+       CAST(current_net_cost - prior_net_cost AS DECIMAL(38,4)) AS change
+FROM scored ORDER BY rank LIMIT 1
+"""
+
+SHARE_OF_TOTAL = f"""
+WITH d AS (SELECT fiscal_year, us_department_name, CAST(sum(net_cost_current_month) AS DECIMAL(38,4)) AS net_cost
+           FROM ({FCT_REVENUE_HISTORY}) GROUP BY ALL)
+SELECT fiscal_year, us_department_name, net_cost,
+       CAST(sum(net_cost) OVER (PARTITION BY fiscal_year) AS DECIMAL(38,4)) AS year_total,
+       CASE WHEN sum(net_cost) OVER (PARTITION BY fiscal_year) <> 0
+            THEN CAST(net_cost AS DOUBLE) / CAST(sum(net_cost) OVER (PARTITION BY fiscal_year) AS DOUBLE) END AS share
+FROM d
+"""
+
+QUARTERLY_DEPARTMENT_SUMMARY = f"""
+WITH q AS (SELECT fiscal_year, fiscal_quarter_label, us_department_name,
+                  CAST(sum(net_cost_current_month) AS DECIMAL(38,4)) AS net_cost,
+                  CAST(count(DISTINCT period_start_date) AS BIGINT) AS months
+           FROM ({FCT_REVENUE_HISTORY}) WHERE period_id IS NOT NULL GROUP BY ALL)
+SELECT *, CASE WHEN sum(net_cost) OVER (PARTITION BY fiscal_year, us_department_name) <> 0
+               THEN CAST(net_cost AS DOUBLE) / CAST(sum(net_cost) OVER (PARTITION BY fiscal_year, us_department_name) AS DOUBLE)
+          END AS year_share
+FROM q
+"""
+
+DEPARTMENT_FISCAL_YTD = f"""
+SELECT fiscal_year, us_department_name, period_start_date,
+       CAST(((month(period_start_date) - 10 + 12) % 12) + 1 AS INTEGER) AS fiscal_month, net_cost_month,
+       CAST(sum(net_cost_month) OVER (PARTITION BY fiscal_year, us_department_name ORDER BY period_start_date
+            RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,4)) AS ytd_net_cost
+FROM ({_IRMH})
+"""
+
+DEPARTMENT_RANK_BY_YEAR = f"""
+WITH t AS (SELECT fiscal_year, us_department_name, CAST(sum(net_cost_month) AS DECIMAL(38,4)) AS net_cost,
+                  CAST(count(DISTINCT period_start_date) AS BIGINT) AS months FROM ({_IRMH}) GROUP BY ALL)
+SELECT fiscal_year, us_department_name, net_cost,
+       CAST(rank() OVER (PARTITION BY fiscal_year ORDER BY net_cost DESC) AS INTEGER) AS cost_rank, months
+FROM t
+"""
+
+NET_COST_MOVING_AVERAGE = f"""
+WITH d AS (SELECT *, year(period_start_date) * 12 + month(period_start_date) AS m FROM ({_DEPT_MONTHS}))
+SELECT us_department_name, period_start_date, net_cost_month,
+       CAST(sum(net_cost_month) OVER w AS DOUBLE) / 3 AS avg_3m,
+       CAST(count(*) OVER w AS INTEGER) AS months_present
+FROM d WINDOW w AS (PARTITION BY us_department_name ORDER BY m RANGE BETWEEN 2 PRECEDING AND CURRENT ROW)
+"""
+
+DEPARTMENT_YOY_MONTHLY = f"""
+WITH d AS ({_DEPT_MONTHS})
+SELECT a.us_department_name, a.period_start_date, a.net_cost_month AS net_cost, b.net_cost_month AS prior_net_cost,
+       CAST(a.net_cost_month - b.net_cost_month AS DECIMAL(38,4)) AS change,
+       CASE WHEN b.net_cost_month <> 0
+            THEN CAST(a.net_cost_month - b.net_cost_month AS DOUBLE) / CAST(b.net_cost_month AS DOUBLE) END AS change_ratio
+FROM d a LEFT JOIN d b ON a.us_department_name = b.us_department_name
+ AND b.period_start_date = CAST(a.period_start_date - INTERVAL 12 MONTH AS DATE)
+"""
+
+MONTHLY_NET_POSITION = f"""
+SELECT period_start_date, fiscal_year, CAST(sum(r) AS DECIMAL(38,4)) AS net_cost,
+       CAST(sum(o) AS DECIMAL(38,4)) AS operations_cost,
+       CAST(coalesce(sum(r), 0) - coalesce(sum(o), 0) AS DECIMAL(38,4)) AS difference
+FROM (SELECT period_start_date, fiscal_year, net_cost_month AS r, NULL::DECIMAL(28,4) AS o FROM ({_IRMH})
+      UNION ALL
+      SELECT period_start_date, fiscal_year, NULL, consol_cost_amount FROM ({INT_OUTLAYS_BY_CATEGORY_HISTORY}))
+GROUP BY period_start_date, fiscal_year
+"""
+
+_PIVOT_COLUMNS = ", ".join(
+    f"CAST(sum(net_cost_month) FILTER (WHERE ((month(period_start_date) - 10 + 12) % 12) + 1 = {i}) AS DECIMAL(38,4)) AS m{i:02d}"
+    for i in range(1, 13)
+)
+DEPARTMENT_MONTH_PIVOT = f"""
+SELECT fiscal_year, us_department_name, {_PIVOT_COLUMNS}, CAST(sum(net_cost_month) AS DECIMAL(38,4)) AS total
+FROM ({_IRMH}) GROUP BY fiscal_year, us_department_name
+"""
+
+ACCOUNT_LINE_ITEM_ROLLUP = f"""
+SELECT CAST(CASE grouping(fiscal_year, account, line_item) WHEN 0 THEN 3 WHEN 1 THEN 2 WHEN 3 THEN 1 ELSE 0 END AS INTEGER) AS level,
+       fiscal_year, account, line_item, CAST(sum(consol_cost) AS DECIMAL(38,4)) AS amount, CAST(count(*) AS BIGINT) AS rows
+FROM ({SILVER_OUTLAYS_HISTORY}) GROUP BY ROLLUP (fiscal_year, account, line_item)
+"""
+
+PERIOD_COVERAGE_GAPS = f"""
+WITH m AS (SELECT DISTINCT agency_name, CAST(date_trunc('month', date) AS DATE) AS month FROM ({SILVER_REVENUES_HISTORY})),
+b AS (SELECT agency_name, min(month) AS first_month, max(month) AS last_month, count(*) AS months_present FROM m GROUP BY ALL),
+g AS (SELECT agency_name, CAST(unnest(generate_series(first_month, last_month, INTERVAL 1 MONTH)) AS DATE) AS month FROM b),
+miss AS (SELECT g.agency_name, list(g.month ORDER BY g.month) AS missing_months FROM g
+         LEFT JOIN m ON g.agency_name = m.agency_name AND g.month = m.month WHERE m.month IS NULL GROUP BY ALL)
+SELECT b.agency_name, first_month, last_month, CAST(months_present AS BIGINT) AS months_present,
+       CAST(coalesce(len(missing_months), 0) AS BIGINT) AS months_missing,
+       coalesce(missing_months, []::DATE[]) AS missing_months
+FROM b LEFT JOIN miss ON b.agency_name = miss.agency_name
+"""
+
+NET_COST_TREND_FORECAST = f"""
+WITH p AS (SELECT us_department_name, period_start_date,
+                  CAST(12 * (year(period_start_date) - 2019) + month(period_start_date) - 10 AS DOUBLE) AS x,
+                  CAST(net_cost_month AS DOUBLE) AS y FROM ({_DEPT_MONTHS})),
+f AS (SELECT us_department_name, CAST(count(*) AS BIGINT) AS months, regr_slope(y, x) AS slope,
+             regr_intercept(y, x) AS intercept, CAST(max(period_start_date) + INTERVAL 1 MONTH AS DATE) AS next_month
+      FROM p GROUP BY us_department_name HAVING count(*) >= 3)
+SELECT *, intercept + slope * CAST(12 * (year(next_month) - 2019) + month(next_month) - 10 AS DOUBLE) AS forecast FROM f
+"""
+
+
+# -- Cash positions --------------------------------------------------------------
+
+_CASH_HISTORY_WITH_ORDER = (
+    f"SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY date, fiscal_year, account, line_item "
+    f"ORDER BY _ingest_order) AS rn FROM ({_complete(CASH_BALANCE)})) WHERE rn = 1"
+)
+
+CASH_POSITION_LATEST = f"""
+SELECT account, line_item, date AS as_of_date, fiscal_year, position_amt, observations FROM (
+  SELECT *, row_number() OVER (PARTITION BY account, line_item
+                               ORDER BY date DESC, fiscal_year DESC NULLS LAST, _ingest_order) AS pick,
+         CAST(count(*) OVER (PARTITION BY account, line_item) AS BIGINT) AS observations
+  FROM ({_CASH_HISTORY_WITH_ORDER}) WHERE date IS NOT NULL)
+WHERE pick = 1
+"""
+
+CASH_MONTH_END_ASOF = f"""
+WITH c AS (SELECT * FROM ({_CASH_HISTORY_WITH_ORDER}) WHERE date IS NOT NULL),
+g AS (SELECT account, line_item, min(date_trunc('month', date)) AS first_month FROM c GROUP BY ALL),
+ends AS (SELECT account, line_item,
+                CAST(last_day(unnest(generate_series(first_month, (SELECT max(date_trunc('month', date)) FROM c),
+                                                     INTERVAL 1 MONTH))) AS DATE) AS month_end FROM g),
+ranked AS (SELECT e.account, e.line_item, e.month_end, c.position_amt, c.date AS source_date,
+                  row_number() OVER (PARTITION BY e.account, e.line_item, e.month_end
+                                     ORDER BY c.date DESC, c.fiscal_year DESC NULLS LAST, c._ingest_order) AS r
+           FROM ends e JOIN c ON e.account IS NOT DISTINCT FROM c.account AND e.line_item IS NOT DISTINCT FROM c.line_item
+            AND c.date <= e.month_end)
+SELECT account, line_item, month_end, position_amt, source_date FROM ranked WHERE r = 1
+"""
+
+CASH_BALANCE_MONTHLY = f"""
+WITH per_item AS (
+  SELECT CAST(date_trunc('month', date) AS DATE) AS period_start_date, fiscal_year, account, line_item,
+         arg_max(position_amt, (date, position_amt)) AS amt
+  FROM ({SILVER_CASH_BALANCE_HISTORY}) GROUP BY ALL)
+SELECT period_start_date, fiscal_year, account, CAST(sum(amt) AS DECIMAL(28,4)) AS position_total,
+       CAST(count(*) AS BIGINT) AS line_items
+FROM per_item GROUP BY ALL
+"""
+
+
+# -- Raw feed profiles -----------------------------------------------------------
+
+def _repeated(spec: FeedSpec, fields: str, who: str, item: str) -> str:
+    return (
+        f"SELECT '{spec.name}' AS feed, min(_ingest_order) AS first_order, max(_ingest_order) AS last_order, "
+        "CAST(count(*) AS BIGINT) AS copies, CAST(count(DISTINCT _ingested_at) AS BIGINT) AS loads, "
+        f"record_date, {who} AS agency_or_account, {item} AS line_item_desc, {spec.raw_amount} AS amount "
+        f"FROM {spec.name} GROUP BY {fields} HAVING count(*) >= 2"
+    )
+
+
+_COMMON_RAW = (
+    "record_date, record_fiscal_year, record_fiscal_quarter, record_calendar_year, record_calendar_quarter, "
+    "record_calendar_month, record_calendar_day, stmt_fiscal_year"
+)
+_TAIL_RAW = "src_line_nbr, sequence_level_nbr, restmt_flag, footnote"
+REPEATED_RECORDS = " UNION ALL ".join([
+    _repeated(REVENUES, f"{_COMMON_RAW}, agency_nm, gross_cost_bil_amt, earned_revenue_bil_amt, net_cost_bil_amt, {_TAIL_RAW}",
+              "agency_nm", "NULL"),
+    _repeated(OUTLAYS, f"{_COMMON_RAW}, account_desc, line_item_desc, gross_cost_bil_amt, earned_revenue_bil_amt, "
+              f"consolidated_bil_amt, {_TAIL_RAW}", "account_desc", "line_item_desc"),
+    _repeated(CASH_BALANCE, f"{_COMMON_RAW}, account_desc, line_item_desc, prior_position_bil_amt, position_bil_amt, "
+              f"{_TAIL_RAW}", "account_desc", "line_item_desc"),
+])
+
+
+def _restated(spec: FeedSpec, who: str, item: str) -> str:
+    keys = ", ".join(spec.history_keys)
+    amt = spec.amount_column
+    return (
+        f"SELECT '{spec.name}' AS feed, date, fiscal_year, {who} AS agency_or_account, {item} AS line_item, "
+        f"arg_min({amt}, _ingest_order) AS first_amount, arg_max({amt}, _ingest_order) AS latest_amount, "
+        f"CAST(count(DISTINCT {amt}) AS BIGINT) AS versions, arg_min(_ingested_at, _ingest_order) AS first_loaded, "
+        f"arg_max(_ingested_at, _ingest_order) AS latest_loaded FROM ({_complete(spec)}) GROUP BY {keys} "
+        f"HAVING count(DISTINCT {amt}) >= 2"
+    )
+
+
+RESTATED_AMOUNTS = " UNION ALL ".join([
+    _restated(REVENUES, "agency_name", "NULL"),
+    _restated(OUTLAYS, "account", "line_item"),
+    _restated(CASH_BALANCE, "account", "line_item"),
+])
+
+
+def _late(name: str) -> str:
+    d = _date("record_date")
+    lm = "date_trunc('month', CAST(timezone('UTC', _ingested_at) AS DATE))"
+    return (
+        f"SELECT '{name}' AS feed, _ingested_at, CAST(count(*) AS BIGINT) AS rows, "
+        f"CAST(count(*) FILTER (WHERE d >= lm - INTERVAL 1 MONTH) AS BIGINT) AS on_time, "
+        f"CAST(count(*) FILTER (WHERE d < lm - INTERVAL 1 MONTH) AS BIGINT) AS late, "
+        "CAST(max(CASE WHEN d < lm - INTERVAL 1 MONTH THEN (year(lm) * 12 + month(lm)) - (year(d) * 12 + month(d)) END) "
+        "AS INTEGER) AS max_lag_months "
+        f"FROM (SELECT _ingested_at, {d} AS d, {lm} AS lm FROM {name}) GROUP BY _ingested_at"
+    )
+
+
+LATE_ARRIVALS = " UNION ALL ".join(_late(n) for n in ("revenues", "outlays", "cash_balance"))
+
+
+def _mismatch(name: str) -> str:
+    return (
+        f"SELECT '{name}' AS feed, _ingest_order, date, stmt_year, "
+        "CAST(year(date) + CASE WHEN month(date) >= 10 THEN 1 ELSE 0 END AS BIGINT) AS implied_year, "
+        "stmt_year - CAST(year(date) + CASE WHEN month(date) >= 10 THEN 1 ELSE 0 END AS BIGINT) AS difference "
+        f"FROM (SELECT _ingest_order, {_date('record_date')} AS date, {_year('stmt_fiscal_year')} AS stmt_year FROM {name}) "
+        "WHERE date IS NOT NULL AND stmt_year IS NOT NULL "
+        "AND stmt_year <> year(date) + CASE WHEN month(date) >= 10 THEN 1 ELSE 0 END"
+    )
+
+
+FISCAL_YEAR_MISMATCH = " UNION ALL ".join(_mismatch(n) for n in ("revenues", "outlays", "cash_balance"))
+
+
+def _parse_failures(name: str, columns: list[str]) -> str:
+    unions = " UNION ALL ".join(f"SELECT '{c}' AS column_name, {c} AS raw_value FROM {name} WHERE {c} IS NOT NULL"
+                                for c in columns)
+    return (
+        f"SELECT '{name}' AS feed, column_name, raw_value, CAST(count(*) AS BIGINT) AS rows, "
+        "CAST(count(*) AS DOUBLE) / CAST(any_value(n) AS DOUBLE) AS share "
+        f"FROM (SELECT *, count(*) OVER (PARTITION BY column_name) AS n FROM ({unions})) "
+        f"WHERE ({_amount('raw_value')}) IS NULL GROUP BY column_name, raw_value"
+    )
+
+
+AMOUNT_PARSE_FAILURES = " UNION ALL ".join([
+    _parse_failures("revenues", ["gross_cost_bil_amt", "earned_revenue_bil_amt", "net_cost_bil_amt"]),
+    _parse_failures("outlays", ["gross_cost_bil_amt", "earned_revenue_bil_amt", "consolidated_bil_amt"]),
+    _parse_failures("cash_balance", ["prior_position_bil_amt", "position_bil_amt"]),
+])
+
+
+def _lineage_summary(name: str) -> str:
+    d = _date("record_date")
+    return (
+        f"SELECT '{name}' AS feed, _ingested_at, _source, CAST(count(*) AS BIGINT) AS rows, min(_ingest_order) AS min_order, "
+        f"max(_ingest_order) AS max_order, min({d}) AS min_date, max({d}) AS max_date, "
+        f"CAST(count(*) FILTER (WHERE restmt_flag = 'Y') AS BIGINT) AS restated FROM {name} GROUP BY _ingested_at, _source"
+    )
+
+
+LOAD_LINEAGE_SUMMARY = " UNION ALL ".join(_lineage_summary(n) for n in ("revenues", "outlays", "cash_balance"))
+
+
+def _conflicts(spec: FeedSpec) -> str:
+    return (
+        f"SELECT '{spec.name}' AS feed, line_item, list_sort(list(DISTINCT account)) AS accounts, "
+        "CAST(count(*) AS BIGINT) AS rows, arg_min(account, _ingest_order) AS kept_account "
+        f"FROM ({_complete(spec)}) WHERE line_item IS NOT NULL GROUP BY line_item HAVING count(DISTINCT account) >= 2"
+    )
+
+
+LINE_ITEM_ACCOUNT_CONFLICTS = f"{_conflicts(OUTLAYS)} UNION ALL {_conflicts(CASH_BALANCE)}"
+
+
+def _rejected(spec: FeedSpec) -> str:
+    keys = spec.parity_keys
+    cond = " AND ".join(f"{c} IS NOT NULL" for c in spec.required)
+    missing = ", ".join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in spec.required)
+    on = " AND ".join(f"c.{k} IS NOT DISTINCT FROM k.{k}" for k in keys)
+    return (
+        f"SELECT * FROM (WITH c AS ({_conformed(spec)}), "
+        f"k AS (SELECT {', '.join(keys)}, min(_ingest_order) AS kept FROM c WHERE {cond} GROUP BY ALL) "
+        f"SELECT '{spec.name}' AS table_name, _ingest_order, 'incomplete' AS reason, "
+        f"list_filter([{missing}], lambda x: x IS NOT NULL) AS missing_fields, NULL::BIGINT AS kept_order, "
+        f"{spec.raw_amount} AS raw_amount FROM c WHERE NOT ({cond}) "
+        f"UNION ALL SELECT '{spec.name}', c._ingest_order, 'duplicate', []::VARCHAR[], k.kept, c.{spec.raw_amount} "
+        f"FROM c JOIN k ON {on} WHERE {' AND '.join('c.' + x for x in cond.split(' AND '))} AND c._ingest_order <> k.kept)"
+    )
+
+
+REJECTED_ROWS = " UNION ALL ".join(_rejected(s) for s in (REVENUES, OUTLAYS, CASH_BALANCE))
+
+
+# -- Robust statistics --------------------------------------------------------------
+
+AMOUNT_OUTLIERS = f"""
+WITH s AS ({SILVER_OUTLAYS_HISTORY}),
+m AS (SELECT account, line_item, median(CAST(consol_cost AS DOUBLE)) AS median FROM s GROUP BY ALL HAVING count(*) >= 5),
+r AS (SELECT s.account, s.line_item, s.date, s.fiscal_year, s.consol_cost, m.median FROM s JOIN m
+      ON s.account IS NOT DISTINCT FROM m.account AND s.line_item IS NOT DISTINCT FROM m.line_item),
+d AS (SELECT account, line_item, median(abs(CAST(consol_cost AS DOUBLE) - median)) AS mad FROM r GROUP BY ALL),
+z AS (SELECT r.*, d.mad, CASE WHEN d.mad <> 0 THEN (CAST(r.consol_cost AS DOUBLE) - r.median) / (1.4826 * d.mad) END AS z
+      FROM r JOIN d ON r.account IS NOT DISTINCT FROM d.account AND r.line_item IS NOT DISTINCT FROM d.line_item)
+SELECT account, line_item, date, fiscal_year, consol_cost, median, mad, z FROM z WHERE abs(z) > 3.5
+"""
