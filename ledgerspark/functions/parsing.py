@@ -23,13 +23,6 @@ STRIP_CHARACTERS = (
 )
 
 
-def _regex_class(chars: str) -> str:
-    return "[" + "".join(f"\\x{{{ord(c):04x}}}" for c in chars) + "]"
-
-
-_WS = _regex_class(STRIP_CHARACTERS)
-STRIP_PATTERN = f"^{_WS}+|{_WS}+$"
-
 # A plain decimal number: optional sign, digits with an optional point (or a
 # leading point), optional exponent.  Nothing else is accepted, so NaN, inf,
 # currency signs, parentheses, suffixes and inner spaces fail.
@@ -45,8 +38,12 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_text(c: Column | str) -> Column:
-    """Remove leading and trailing white space of any kind; NULL stays NULL."""
-    return F.regexp_replace(_col(c), STRIP_PATTERN, "")
+    """Remove leading and trailing white space of any kind; NULL stays NULL.
+
+    ``btrim`` with a character set works on code points and runs in linear
+    time; an anchored regular expression would rescan long names.
+    """
+    return F.btrim(_col(c), F.lit(STRIP_CHARACTERS))
 
 
 def parse_amount(c: Column | str, data_type: str = AMOUNT_TYPE) -> Column:
@@ -68,7 +65,7 @@ def parse_amount(c: Column | str, data_type: str = AMOUNT_TYPE) -> Column:
 def parse_date(c: Column | str) -> Column:
     """Parse an ISO ``yyyy-MM-dd`` date naming a real day; anything else is NULL."""
     s = strip_text(c)
-    return F.when(s.rlike(ISO_DATE_PATTERN), F.try_to_date(s, "yyyy-MM-dd"))
+    return F.when(s.rlike(ISO_DATE_PATTERN), s.try_cast("date"))
 
 
 def parse_year(c: Column | str) -> Column:
