@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.operators import analysis, cash, cleaning, merges, profiling, quality, statistics
 from ledgerspark.plans import models, refresh
+from ledgerspark.sources import files
 from ledgerspark.sources import pages as pg
 from ledgerspark.sources import remote
 from ledgerspark.sources import tables
@@ -22,8 +23,8 @@ from ledgerspark.plans.specs import CASH_BALANCE, FEEDS, HISTORY, OUTLAYS, PARIT
 
 
 def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one landed table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """Read one landed table ``<data_dir>/<name>.parquet``, spread over the cluster's cores."""
+    return files.read_parquet(spark, f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def silver(spark: SparkSession, data_dir: str, feed: str, profile: str = PARITY) -> DataFrame:

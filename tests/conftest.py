@@ -56,7 +56,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -86,9 +86,33 @@ def duckdb_over(data_dir: str, tables: list[str]):
     return con
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _pair_floats(missing: Counter, extra: Counter) -> tuple[Counter, Counter]:
+    """Match leftover rows that differ only by float rounding (summation order)."""
+    missing, extra = Counter(missing), Counter(extra)
+    for row in list(extra.elements()):
+        for cand in list(missing):
+            if _close(row, cand):
+                missing[cand] -= 1
+                extra[row] -= 1
+                missing += Counter()
+                extra += Counter()
+                break
+    return missing, extra
+
+
 def assert_same_rows(actual: Counter, expected: Counter, limit: int = 5):
     missing = expected - actual
     extra = actual - expected
+    if missing and extra:
+        missing, extra = _pair_floats(missing, extra)
     assert not missing and not extra, (
         f"{sum(missing.values())} rows missing, e.g. {list(missing)[:limit]}; "
         f"{sum(extra.values())} unexpected, e.g. {list(extra)[:limit]}"
