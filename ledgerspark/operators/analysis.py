@@ -103,10 +103,11 @@ def share_of_total(fact: DataFrame, year: int | None = None) -> DataFrame:
     per_dept = src.groupBy("fiscal_year", "us_department_name").agg(
         F.sum("net_cost_current_month").cast(SUM_TYPE).alias("net_cost")
     )
-    w = Window.partitionBy("fiscal_year")
-    return per_dept.withColumn("year_total", F.sum("net_cost").over(w).cast(SUM_TYPE)).withColumn(
-        "share", _ratio(F.col("net_cost"), F.col("year_total"))
-    )
+    # One row per fiscal year: bounded by the calendar span, safe to broadcast.
+    totals = per_dept.groupBy(F.col("fiscal_year").alias("_y")).agg(F.sum("net_cost").cast(SUM_TYPE).alias("year_total"))
+    joined = per_dept.join(F.broadcast(totals), per_dept["fiscal_year"].eqNullSafe(totals["_y"])).drop("_y")
+    return joined.select("fiscal_year", "us_department_name", "net_cost", "year_total",
+                         _ratio(F.col("net_cost"), F.col("year_total")).alias("share"))
 
 
 def quarterly_department_summary(fact: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.parsing import strip_text
+from ledgerspark.operators.ordering import group_medians
 
 # Relative standard deviation of the HyperLogLog++ distinct-count sketch.
 DISTINCT_RSD = 0.01
@@ -59,27 +60,30 @@ def top_line_items(raw_outlays: DataFrame, k: int = 20) -> DataFrame:
 def amount_outliers(silver_outlays: DataFrame, min_rows: int = 5, threshold: float = OUTLIER_Z) -> DataFrame:
     """Rows whose amount is extreme for their (account, line item) by robust z-score.
 
-    Exact medians use Spark's ``median`` aggregate, whose buffer counts
-    distinct values (not rows) and merges map-side partials.  The per-group
-    statistics are joined back on the group key with NULL-safe equality.
+    Medians are exact and distributed (:func:`group_medians`), so a line item
+    holding a large share of the rows is ranked across many tasks instead of
+    being held in one.  Group statistics are joined back on the group key
+    with NULL-safe equality; AQE splits a skewed key's partition in the join.
     """
     keys = ["account", "line_item"]
-    stats = silver_outlays.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.median(F.col("consol_cost").cast("double")).alias("median")
-    ).where(F.col("_n") >= min_rows)
-    s = stats.select(*[F.col(k).alias(f"_s_{k}") for k in keys], "median")
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & silver_outlays[k].eqNullSafe(s[f"_s_{k}"])
-    rows = silver_outlays.join(s, cond).select(*keys, "date", "fiscal_year", "consol_cost", "median")
+    sizes = silver_outlays.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows)
+    rows = _attach(silver_outlays, sizes.drop("_n"), keys).select(*keys, "date", "fiscal_year", "consol_cost")
+    medians = group_medians(rows, keys, F.col("consol_cost"), "median")
+    with_median = _attach(rows, medians, keys)
     dev = F.abs(F.col("consol_cost").cast("double") - F.col("median"))
-    mads = rows.groupBy(*keys).agg(F.median(dev).alias("mad"))
-    m = mads.select(*[F.col(k).alias(f"_m_{k}") for k in keys], "mad")
-    cond2 = F.lit(True)
-    for k in keys:
-        cond2 = cond2 & rows[k].eqNullSafe(m[f"_m_{k}"])
-    scored = rows.join(m, cond2).withColumn(
+    mads = group_medians(with_median.withColumn("_dev", dev), keys, F.col("_dev"), "mad")
+    scored = _attach(with_median, mads, keys).withColumn(
         "z",
-        F.when(F.col("mad") != 0, (F.col("consol_cost").cast("double") - F.col("median")) / (F.lit(MAD_SCALE) * F.col("mad"))),
+        F.when(F.col("mad") != 0,
+               (F.col("consol_cost").cast("double") - F.col("median")) / (F.lit(MAD_SCALE) * F.col("mad"))),
     )
     return scored.where(F.abs("z") > threshold).select(*keys, "date", "fiscal_year", "consol_cost", "median", "mad", "z")
+
+
+def _attach(rows: DataFrame, stats: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner-join per-group statistics to rows on NULL-safe key equality."""
+    s = stats.select(*[F.col(k).alias(f"_s_{k}") for k in keys], *[c for c in stats.columns if c not in keys])
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & rows[k].eqNullSafe(s[f"_s_{k}"])
+    return rows.join(s, cond).drop(*[f"_s_{k}" for k in keys])

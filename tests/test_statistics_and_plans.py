@@ -117,3 +117,23 @@ def test_dimension_is_broadcast_when_its_size_is_known(spark, data_dir):
     g = jobs.gold(spark, data_dir, PARITY)
     fact = models.revenue_fact(g.int_revenues_monthly, g.dim_fiscal_period, PARITY, dimension_rows=200)
     assert "BroadcastHashJoin" in _plan(fact) or "BroadcastExchange" in _plan(fact)
+
+
+def test_group_medians_exact_with_a_hot_group(spark):
+    from statistics import median
+
+    from ledgerspark.operators.ordering import group_medians
+
+    # made-up values: one group holds most rows, groups of odd and even size, NULL key and NULL values
+    rows = [("hot", float(i % 977) / 7) for i in range(6000)]
+    rows += [("odd", v) for v in (5.0, 1.0, 3.0)] + [("even", v) for v in (4.0, 1.0, 3.0, 2.0)]
+    rows += [(None, 2.0), (None, 8.0), ("odd", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: r["median"] for r in group_medians(df, ["g"], F.col("v")).collect()}
+    groups = {}
+    for g, v in rows:
+        if v is not None:
+            groups.setdefault(g, []).append(v)
+    assert got.keys() == groups.keys()
+    for g, vals in groups.items():
+        assert got[g] == pytest.approx(median(vals))
