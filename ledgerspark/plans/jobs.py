@@ -83,34 +83,50 @@ def row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw row the parity cleanings drop, with the reason."""
-    parts = [cleaning.rejected_rows(read_landed(spark, data_dir, s.name), s, PARITY) for s in (REVENUES, OUTLAYS, CASH_BALANCE)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Every raw row the parity cleanings drop, with the reason.
+
+    The quarantined rows, with all their raw columns, are written to one
+    table per feed (``rejected_<feed>``) in the session warehouse; the result
+    is read back from those tables.
+    """
+    store = tables.TableStore(spark, f"{_warehouse(spark)}/quarantine")
+    run = tables.new_run_id()
+    parts = []
+    for spec in (REVENUES, OUTLAYS, CASH_BALANCE):
+        q = cleaning.rejected_rows(read_landed(spark, data_dir, spec.name), spec, PARITY, raw_columns=True)
+        store.write(q, f"rejected_{spec.name}", run)
+        parts.append(store.read(f"rejected_{spec.name}", run).select(*REJECTED_COLUMNS))
+    return _union(parts)
+
+
+REJECTED_COLUMNS = ["table_name", "_ingest_order", "reason", "missing_fields", "kept_order", "raw_amount"]
 
 
 # -- Gold, parity -----------------------------------------------------------
 
 def stg_revenues(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold(spark, data_dir).stg_revenues
+    """The parity ``stg_revenues`` model, published as a view of that name."""
+    return tables.publish_view(gold(spark, data_dir).stg_revenues, "stg_revenues")
 
 
 def stg_outlays(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold(spark, data_dir).stg_outlays
+    """The parity ``stg_outlays`` model, published as a view of that name."""
+    return tables.publish_view(gold(spark, data_dir).stg_outlays, "stg_outlays")
 
 
 def stg_cash_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold(spark, data_dir).stg_cash_balance
+    """The parity ``stg_cash_balance`` model, published as a view of that name."""
+    return tables.publish_view(gold(spark, data_dir).stg_cash_balance, "stg_cash_balance")
 
 
 def int_revenues_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold(spark, data_dir).int_revenues_monthly
+    """The parity ``int_revenues_monthly`` model, published as a view of that name."""
+    return tables.publish_view(gold(spark, data_dir).int_revenues_monthly, "int_revenues_monthly")
 
 
 def int_outlays_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold(spark, data_dir).int_outlays_by_category
+    """The parity ``int_outlays_by_category`` model, published as a view of that name."""
+    return tables.publish_view(gold(spark, data_dir).int_outlays_by_category, "int_outlays_by_category")
 
 
 def dim_fiscal_period(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,8 +175,10 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-table gate verdicts; use :func:`ledgerspark.operators.quality.enforce_gate` to stop a run."""
-    return quality.gate_verdicts(validation_report(spark, data_dir))
+    """Per-table gate verdicts; raises :class:`~ledgerspark.operators.quality.QualityGateError`
+    naming the failed tables after logging the verdicts."""
+    rows = quality.enforce_gate(quality.gate_verdicts(validation_report(spark, data_dir)))
+    return spark.createDataFrame(rows, "table_name string, passed boolean, failed_rules bigint")
 
 
 def model_checks(spark: SparkSession, data_dir: str) -> DataFrame:
