@@ -1,48 +1,82 @@
-"""Streaming first-seen deduplication backed by Spark's state store.
-
-Spark's built-in ``dropDuplicates`` keeps an arbitrary row when one
-micro-batch holds several rows of a key.  Here the earliest row must win (the
-smallest load position), so the dedup is a small stateful operator:
-``applyInPandasWithState`` groups each batch by key, drops the group if the
-key was seen in an earlier batch, otherwise emits the group's row with the
-smallest order and marks the key as seen.  The state lives in the checkpointed
-state store (per key, a single long), so a restart continues exactly where the
-last committed batch ended and no key is counted twice.
+"""Streaming first-seen deduplication across micro-batches, in the JVM.
+
+Spark's built-in streaming ``dropDuplicates`` keeps an arbitrary row when one
+micro-batch holds several rows of a key, but here the earliest row (smallest
+load position) must win.  Inside ``foreachBatch`` each batch is a static
+DataFrame, so:
+
+1. the batch keeps its first row per key (``row_number() = 1``, limited
+   before the shuffle);
+2. keys already seen in earlier batches are removed with an anti-join
+   against the stored seen-keys table.  That table is partitioned by the
+   statement month of the key, and only the months present in the batch are
+   read (partition pruning), so the lookup costs the touched months, not the
+   whole history;
+3. the new keys are written to ``seen/batch_id=<n>/``.  A replayed batch
+   (same id after a crash) ignores its own earlier output and overwrites it,
+   so no key is lost or counted twice.
+
+Rows must arrive in load order across batches, which a stream read in load
+order guarantees.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-
-def first_seen(stream: DataFrame, keys: list[str], order: str) -> DataFrame:
-    """Keep, across the whole stream, only the first row of each key.
-
-    Rows of one key must arrive in ``order`` across batches (a stream read in
-    load order does); within a batch the smallest ``order`` wins.
-    """
-    schema = stream.schema
-    order_pos = schema.fieldNames().index(order)
-
-    def keep_first(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            return
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        rows = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
-        first = rows.loc[[rows.iloc[:, order_pos].idxmin()]]
-        state.update((int(first.iloc[0, order_pos]),))
-        yield first
-
-    return stream.groupBy(*keys).applyInPandasWithState(
-        keep_first,
-        outputStructType=schema,
-        stateStructType="first_order long",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from ledgerspark.sources.tables import TableStore
+
+SEEN = "seen_keys"
+_NO_MONTH = "none"
+
+
+def _month_key(date_col: str) -> F.Column:
+    return F.coalesce(F.date_format(F.col(date_col), "yyyy-MM"), F.lit(_NO_MONTH))
+
+
+@dataclass
+class SeenKeys:
+    """The keys already emitted by a stream, stored by statement month."""
+
+    store: TableStore
+    keys: list[str]
+    order: str
+    date_col: str = "date"
+
+    @property
+    def path(self) -> str:
+        return self.store.table_path(SEEN)
+
+    def _earlier(self, batch_id: int, months: list[str]) -> DataFrame | None:
+        spark = self.store.spark
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(p) or not months:
+            return None
+        seen = spark.read.parquet(self.path)
+        return seen.where((F.col("batch_id") < batch_id) & F.col("_month").isin(months)).select(*self.keys)
+
+    def first_seen(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Rows of ``batch`` whose key has not been seen before, first row per key.
+
+        The returned DataFrame is written as the batch's seen keys before it
+        is returned, and read back, so callers get a stable, stored result.
+        """
+        w = Window.partitionBy(*self.keys).orderBy(F.col(self.order))
+        first = batch.withColumn("_k", F.row_number().over(w)).where("_k = 1").drop("_k")
+        first = first.withColumn("_month", _month_key(self.date_col))
+        months = [r["_month"] for r in first.select("_month").distinct().collect()]
+        earlier = self._earlier(batch_id, months)
+        if earlier is not None:
+            e = earlier.select(*[F.col(k).alias(f"_e_{k}") for k in self.keys])
+            cond = F.lit(True)
+            for k in self.keys:
+                cond = cond & first[k].eqNullSafe(e[f"_e_{k}"])
+            first = first.join(e, cond, "left_anti")
+        out = f"{self.path}/batch_id={batch_id}"
+        first.write.mode("overwrite").partitionBy("_month").parquet(out)
+        return self.store.spark.read.parquet(out).drop("_month")

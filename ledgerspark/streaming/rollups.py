@@ -1,10 +1,10 @@
 """Streaming monthly rollups over the raw feeds.
 
 ``revenues`` and ``outlays`` are read as file streams (new Parquet files in
-the landing folder become micro-batches).  Each stream is cleaned with the
-history rules, deduplicated across all batches with :func:`first_seen`, and
-handed to ``foreachBatch``, which folds the batch into a stored rollup:
+the landing folder become micro-batches) and handed to ``foreachBatch``:
 
+* the batch is cleaned and reduced to keys never seen before
+  (:class:`~ledgerspark.streaming.dedup.SeenKeys`, all in the JVM);
 * the batch's partial sums are unioned with the stored rollup and reduced
   per group, then written as a new run named after the batch id;
 * a batch whose run already exists is skipped, so a batch replayed after a
@@ -25,7 +25,7 @@ from ledgerspark.functions.parsing import month_start
 from ledgerspark.operators import cleaning
 from ledgerspark.plans.specs import ORDER_COLUMN, FeedSpec
 from ledgerspark.sources.tables import TableStore
-from ledgerspark.streaming.dedup import first_seen
+from ledgerspark.streaming.dedup import SeenKeys
 
 # A kept row is late when it lands more than this many days after the end of
 # its statement month.
@@ -83,14 +83,14 @@ class RollupSink:
 
 def monthly_net_cost_stream(stream: DataFrame, spec: FeedSpec, store: TableStore) -> tuple[DataFrame, RollupSink]:
     """Wire the net-cost stream: clean, dedup, split late rows, fold per month and agency."""
-    keys = list(spec.history_keys)
-    rows = cleaning.complete_rows(stream, spec).select(*spec.silver_columns, ORDER_COLUMN)
-    kept = first_seen(rows, keys, ORDER_COLUMN)
+    seen = SeenKeys(store, list(spec.history_keys), ORDER_COLUMN)
     sink = RollupSink(store, "monthly_net_cost", ["period_start_date", "agency_name"],
                       {"net_cost": "decimal(28,4)"}, ["rows", "late_rows"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        flagged = batch.withColumn("_late", is_late()).withColumn("period_start_date", month_start("date"))
+        rows = cleaning.complete_rows(batch, spec).select(*spec.silver_columns, ORDER_COLUMN)
+        kept = seen.first_seen(rows, batch_id)
+        flagged = kept.withColumn("_late", is_late()).withColumn("period_start_date", month_start("date"))
         late_path = f"{store.table_path('late_rows')}/{batch_run_id(batch_id)}"
         flagged.where("_late").drop("_late").write.mode("overwrite").parquet(late_path)
         partial = flagged.groupBy("period_start_date", "agency_name").agg(
@@ -100,19 +100,19 @@ def monthly_net_cost_stream(stream: DataFrame, spec: FeedSpec, store: TableStore
         )
         sink.fold(partial, batch_id)
 
-    return kept.writeStream.foreachBatch(handle), sink
+    return stream.writeStream.foreachBatch(handle), sink
 
 
 def outlays_rollup_stream(stream: DataFrame, spec: FeedSpec, store: TableStore) -> tuple[DataFrame, RollupSink]:
     """Wire the operations stream: clean, dedup, fold per month, year, account and line item."""
-    keys = list(spec.history_keys)
-    rows = cleaning.complete_rows(stream, spec).select(*spec.silver_columns, ORDER_COLUMN)
-    kept = first_seen(rows, keys, ORDER_COLUMN)
+    seen = SeenKeys(store, list(spec.history_keys), ORDER_COLUMN)
     group = ["period_start_date", "fiscal_year", "account_name", "line_item"]
     sink = RollupSink(store, "outlays_rollup", group, {"consol_cost_amount": "decimal(28,4)"}, ["account_name_count"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        partial = batch.select(
+        rows = cleaning.complete_rows(batch, spec).select(*spec.silver_columns, ORDER_COLUMN)
+        kept = seen.first_seen(rows, batch_id)
+        partial = kept.select(
             month_start("date").alias("period_start_date"), "fiscal_year", F.col("account").alias("account_name"),
             "line_item", "consol_cost",
         ).groupBy(*group).agg(
@@ -120,7 +120,7 @@ def outlays_rollup_stream(stream: DataFrame, spec: FeedSpec, store: TableStore)
         )
         sink.fold(partial, batch_id)
 
-    return kept.writeStream.foreachBatch(handle), sink
+    return stream.writeStream.foreachBatch(handle), sink
 
 
 def run_to_end(writer, checkpoint: str) -> None:
