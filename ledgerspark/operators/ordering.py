@@ -42,7 +42,8 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_numbe
     )
 
 
-def group_medians(df: DataFrame, keys: list[str], value: Column, name: str = "median") -> DataFrame:
+def group_medians(df: DataFrame, keys: list[str], value: Column, name: str = "median",
+                  count_name: str | None = None) -> DataFrame:
     """Exact median of ``value`` per group, without gathering a group in one task.
 
     Rows are numbered in (group, value) order with :func:`global_row_number`;
@@ -51,6 +52,7 @@ def group_medians(df: DataFrame, keys: list[str], value: Column, name: str = "me
     of its middle value(s), which are fetched by an equi-join on the (unique,
     evenly spread) position and averaged, so an even count yields the mean of
     the two middle values.  NULL values are ignored; NULL keys are a group.
+    With ``count_name`` the group's number of non-NULL values is returned too.
     """
     v = df.select(*keys, value.cast("double").alias("_v")).where(F.col("_v").isNotNull())
     order = [F.col(k).asc_nulls_first() for k in keys] + [F.col("_v").asc()]
@@ -58,7 +60,8 @@ def group_medians(df: DataFrame, keys: list[str], value: Column, name: str = "me
     bounds = numbered.groupBy(*keys).agg(F.min("_rank").alias("_first"), F.count(F.lit(1)).alias("_n"))
     lo = (F.col("_first") + F.floor((F.col("_n") - 1) / 2)).cast("bigint")
     hi = (F.col("_first") + F.floor(F.col("_n") / 2)).cast("bigint")
-    picks = bounds.select(*[F.col(k).alias(f"_g_{k}") for k in keys],
+    picks = bounds.select(*[F.col(k).alias(f"_g_{k}") for k in keys], "_n",
                           F.explode(F.array_distinct(F.array(lo, hi))).alias("_pick"))
     middle = picks.join(numbered.select("_rank", "_v"), picks["_pick"] == numbered["_rank"])
-    return middle.groupBy(*[F.col(f"_g_{k}").alias(k) for k in keys]).agg(F.avg("_v").alias(name))
+    aggs = [F.avg("_v").alias(name)] + ([F.first("_n").alias(count_name)] if count_name else [])
+    return middle.groupBy(*[F.col(f"_g_{k}").alias(k) for k in keys]).agg(*aggs)

@@ -66,10 +66,9 @@ def amount_outliers(silver_outlays: DataFrame, min_rows: int = 5, threshold: flo
     with NULL-safe equality; AQE splits a skewed key's partition in the join.
     """
     keys = ["account", "line_item"]
-    sizes = silver_outlays.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_rows)
-    rows = _attach(silver_outlays, sizes.drop("_n"), keys).select(*keys, "date", "fiscal_year", "consol_cost")
-    medians = group_medians(rows, keys, F.col("consol_cost"), "median")
-    with_median = _attach(rows, medians, keys)
+    rows = silver_outlays.select(*keys, "date", "fiscal_year", "consol_cost")
+    medians = group_medians(rows, keys, F.col("consol_cost"), "median", count_name="_n")
+    with_median = _attach(rows, medians.where(F.col("_n") >= min_rows).drop("_n"), keys)
     dev = F.abs(F.col("consol_cost").cast("double") - F.col("median"))
     mads = group_medians(with_median.withColumn("_dev", dev), keys, F.col("_dev"), "mad")
     scored = _attach(with_median, mads, keys).withColumn(

@@ -85,18 +85,19 @@ def row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row the parity cleanings drop, with the reason.
 
-    The quarantined rows, with all their raw columns, are written to one
-    table per feed (``rejected_<feed>``) in the session warehouse; the result
-    is read back from those tables.
+    The quarantined rows, with all their raw columns, are written to the
+    ``rejected_rows`` table in the session warehouse, partitioned by feed (so
+    each feed's rows form their own folder); the result is read back from it.
     """
     store = tables.TableStore(spark, f"{_warehouse(spark)}/quarantine")
     run = tables.new_run_id()
-    parts = []
-    for spec in (REVENUES, OUTLAYS, CASH_BALANCE):
-        q = cleaning.rejected_rows(read_landed(spark, data_dir, spec.name), spec, PARITY, raw_columns=True)
-        store.write(q, f"rejected_{spec.name}", run)
-        parts.append(store.read(f"rejected_{spec.name}", run).select(*REJECTED_COLUMNS))
-    return _union(parts)
+    parts = [cleaning.rejected_rows(read_landed(spark, data_dir, s.name), s, PARITY, raw_columns=True)
+             for s in (REVENUES, OUTLAYS, CASH_BALANCE)]
+    quarantined = parts[0]
+    for p in parts[1:]:
+        quarantined = quarantined.unionByName(p, allowMissingColumns=True)
+    store.write(quarantined, "rejected_rows", run, partition_by=["table_name"])
+    return store.read("rejected_rows", run).select(*REJECTED_COLUMNS)
 
 
 REJECTED_COLUMNS = ["table_name", "_ingest_order", "reason", "missing_fields", "kept_order", "raw_amount"]
