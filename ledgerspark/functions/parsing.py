@@ -28,6 +28,11 @@ STRIP_CHARACTERS = (
 # currency signs, parentheses, suffixes and inner spaces fail.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Common shapes that parse exactly without wide decimal arithmetic: an amount
+# with at most 14 integer and 4 fractional digits (no rounding, always below
+# the limit), and a whole year with an optional all-zero fraction.
+PLAIN_AMOUNT_PATTERN = r"^[+-]?[0-9]{1,14}(\.[0-9]{0,4})?$"
+WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]{1,15}(\.0*)?$"
 
 AMOUNT_TYPE = "decimal(18,4)"
 AMOUNT_LIMIT = 10**14
@@ -56,7 +61,7 @@ def parse_amount(c: Column | str, data_type: str = AMOUNT_TYPE) -> Column:
     s = F.replace(strip_text(c), F.lit(","), F.lit(""))
     wide = s.try_cast("decimal(38,18)")
     rounded = F.round(wide, 4)
-    return F.when(
+    return F.when(s.rlike(PLAIN_AMOUNT_PATTERN), s.try_cast(data_type)).when(
         s.rlike(NUMBER_PATTERN) & (F.abs(rounded) < F.lit(AMOUNT_LIMIT)),
         rounded.cast(data_type),
     )
@@ -75,7 +80,7 @@ def parse_year(c: Column | str) -> Column:
     """
     s = strip_text(c)
     d = s.try_cast("decimal(38,10)")
-    return F.when(
+    return F.when(s.rlike(WHOLE_NUMBER_PATTERN), F.substring_index(s, ".", 1).try_cast("bigint")).when(
         s.rlike(NUMBER_PATTERN) & (d == F.floor(d)) & (F.abs(d) < F.lit(10**15)),
         d.cast("bigint"),
     )

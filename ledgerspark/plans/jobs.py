@@ -182,9 +182,25 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, passed boolean, failed_rules bigint")
 
 
+def stored_gold(spark: SparkSession, data_dir: str, profile: str = PARITY) -> models.GoldModels:
+    """The model graph built on Silver tables that are cleaned once and stored.
+
+    Jobs that read many models (the checks, reconciliations) would otherwise
+    re-parse the raw feeds once per model; the stored Silver tables cut that
+    lineage and are read back by every model.
+    """
+    store = tables.TableStore(spark, tables.scratch_folder(spark, f"silver_{profile}"))
+    run = tables.new_run_id()
+    silver_tables = {}
+    for name in ("revenues", "outlays", "cash_balance"):
+        store.write(silver(spark, data_dir, name, profile), name, run)
+        silver_tables[name] = store.read(name, run)
+    return models.build_models(silver_tables["revenues"], silver_tables["outlays"], silver_tables["cash_balance"], profile)
+
+
 def model_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 22 declared not-null and unique checks on the parity Gold models."""
-    g = gold(spark, data_dir)
+    g = stored_gold(spark, data_dir)
     return quality.model_checks({
         "stg_revenues": g.stg_revenues,
         "stg_outlays": g.stg_outlays,
