@@ -79,8 +79,9 @@ def _batches(loads: list, loads_per_step: int | None) -> list[list]:
 class InsertOnlyMerge:
     """Insert cleaned rows whose key is absent; never update (first value wins).
 
-    Rows are appended per step (``<name>`` holds one run per step) so a step
-    costs the batch plus a key lookup, not a rewrite of the table.
+    Rows are appended per step (``<name>`` holds one run per step, partitioned
+    by statement month), so a step costs the batch plus a key lookup in the
+    months the batch touches, not a rewrite or a full read of the table.
     """
 
     def __init__(self, store: TableStore, name: str, spec: FeedSpec, keys: list[str]):
@@ -91,13 +92,19 @@ class InsertOnlyMerge:
         last = self.log.latest()
         return [r for r in self.store.runs(self.name) if last is not None and r <= last]
 
-    def table(self) -> DataFrame:
+    def _stored(self, months: list[str] | None = None) -> DataFrame | None:
         runs = self._committed_runs()
-        spark = self.store.spark
         if not runs:
-            return spark.createDataFrame([], cleaning_schema(self.spec))
+            return None
         paths = [f"{self.store.table_path(self.name)}/run={r}" for r in runs]
-        return spark.read.parquet(*paths).select(*self.spec.silver_columns)
+        df = self.store.spark.read.option("basePath", self.store.table_path(self.name)).parquet(*paths)
+        return df if months is None else df.where(F.col("_month").isin(months))
+
+    def table(self) -> DataFrame:
+        stored = self._stored()
+        if stored is None:
+            return self.store.spark.createDataFrame([], cleaning_schema(self.spec))
+        return stored.select(*self.spec.silver_columns)
 
     def apply(self, raw: DataFrame, loads_per_step: int | None = None) -> list[list]:
         """Apply all pending loads of ``raw``; returns the load batches applied."""
@@ -107,15 +114,25 @@ class InsertOnlyMerge:
             # earliest load wins, then the smallest load position within it
             w = Window.partitionBy(*self.keys).orderBy(F.col("_ingested_at"), F.col(ORDER_COLUMN))
             first = rows.withColumn("_k", F.row_number().over(w)).where("_k = 1").drop("_k")
-            existing = _renamed_keys(self.table(), self.keys, "_e_")
-            new = first.join(existing, _null_safe_on(first, existing, self.keys, "_e_"), "left_anti")
+            first = first.withColumn("_month", _month_of(F.col("date")))
+            months = [r["_month"] for r in first.select("_month").distinct().collect()]
+            stored = self._stored(months)
+            new = first
+            if stored is not None:
+                existing = _renamed_keys(stored, self.keys, "_e_")
+                new = first.join(existing, _null_safe_on(first, existing, self.keys, "_e_"), "left_anti")
             run = new_run_id()
-            self.store.write(new.select(*self.spec.silver_columns), self.name, run)
+            self.store.write(new.select(*self.spec.silver_columns, "_month"), self.name, run, partition_by=["_month"])
             self.log.commit(run, batch)
             done.append(batch)
         return done
 
 
+def _month_of(date: Column) -> Column:
+    """Partition value for a statement date: ``yyyy-MM``, or ``none`` for a NULL date."""
+    return F.coalesce(F.date_format(date, "yyyy-MM"), F.lit("none"))
+
+
 def cleaning_schema(spec: FeedSpec) -> str:
     types = {"date": "date", "fiscal_year": "bigint", spec.amount_column: "decimal(18,4)"}
     cols = [("_ingested_at", "timestamp"), ("_source", "string")] + [(c, types.get(c, "string")) for c in spec.columns]
