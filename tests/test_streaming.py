@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,9 +40,14 @@ def _run_in_two_sessions(spark, tmp_path, raw, order_col, wire):
     src.mkdir()
     store = TableStore(spark, str(tmp_path / "tables"))
     checkpoint = str(tmp_path / "checkpoint")
+    arrival = time.time() - 3600
     for stage in (files[:2], files[2:]):
         for f in stage:
-            (src / f"{f.parent.name}.parquet").write_bytes(f.read_bytes())
+            target = src / f"{f.parent.name}.parquet"
+            target.write_bytes(f.read_bytes())
+            # files are picked up in modification-time order: make arrivals distinct
+            arrival += 10
+            os.utime(target, (arrival, arrival))
         stream = sr.file_stream(spark, str(src), raw.schema, files_per_batch=1)
         writer, result = wire(stream, store)
         sr.run_to_end(writer, checkpoint)
