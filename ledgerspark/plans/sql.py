@@ -522,3 +522,91 @@ z AS (SELECT r.*, d.mad, CASE WHEN d.mad <> 0 THEN (CAST(r.consol_cost AS DOUBLE
       FROM r JOIN d ON r.account IS NOT DISTINCT FROM d.account AND r.line_item IS NOT DISTINCT FROM d.line_item)
 SELECT account, line_item, date, fiscal_year, consol_cost, median, mad, z FROM z WHERE abs(z) > 3.5
 """
+
+
+# -- Saved pages -------------------------------------------------------------------
+
+LANDED_PAGE_AUDIT = """
+WITH cfg AS (SELECT feed, endpoint, unnest(fiscal_years) AS fiscal_year FROM feed_config),
+p AS (
+  SELECT c.feed, a.*,
+         coalesce(a.http_status = 200 AND CASE WHEN json_valid(a.body) THEN json_type(a.body) = 'OBJECT'
+              AND json_type(a.body, '$.data') = 'ARRAY' END, false) AS good
+  FROM api_pages a JOIN cfg c ON a.endpoint = c.endpoint AND a.fiscal_year = c.fiscal_year),
+agg AS (
+  SELECT feed, fiscal_year, count(*) AS fetches, count(*) FILTER (WHERE http_status <> 200) AS failed_fetches,
+         count(*) FILTER (WHERE http_status = 200 AND NOT good) AS bad_bodies,
+         count(DISTINCT page_number) FILTER (WHERE good) AS pages_present,
+         max(CASE WHEN good THEN TRY_CAST(json_extract(body, '$.meta."total-pages"') AS BIGINT) END) AS total_pages
+  FROM p GROUP BY feed, fiscal_year),
+in_range AS (
+  SELECT p.feed, p.fiscal_year, count(DISTINCT p.page_number) AS n
+  FROM p JOIN agg ON p.feed = agg.feed AND p.fiscal_year = agg.fiscal_year
+  WHERE p.good AND p.page_number BETWEEN 1 AND agg.total_pages GROUP BY p.feed, p.fiscal_year),
+sel AS (
+  SELECT * FROM p WHERE good
+  QUALIFY row_number() OVER (PARTITION BY endpoint, fiscal_year, page_number ORDER BY fetched_at DESC, fetch_id DESC) = 1),
+s AS (
+  SELECT feed, fiscal_year, sum(json_array_length(body, '$.data')) AS records,
+         count(*) FILTER (WHERE json_array_length(body, '$.data') = 0) AS empty_pages
+  FROM sel GROUP BY feed, fiscal_year)
+SELECT c.feed, c.fiscal_year,
+       CAST(coalesce(agg.fetches, 0) AS BIGINT) AS fetches, CAST(coalesce(agg.failed_fetches, 0) AS BIGINT) AS failed_fetches,
+       CAST(coalesce(agg.bad_bodies, 0) AS BIGINT) AS bad_bodies, CAST(coalesce(agg.pages_present, 0) AS BIGINT) AS pages_present,
+       agg.total_pages,
+       CAST(CASE WHEN agg.total_pages IS NULL THEN 0 ELSE greatest(agg.total_pages - coalesce(in_range.n, 0), 0) END AS BIGINT)
+         AS missing_pages,
+       CAST(coalesce(s.records, 0) AS BIGINT) AS records, CAST(coalesce(s.empty_pages, 0) AS BIGINT) AS empty_pages
+FROM cfg c
+LEFT JOIN agg ON c.feed = agg.feed AND c.fiscal_year = agg.fiscal_year
+LEFT JOIN in_range ON c.feed = in_range.feed AND c.fiscal_year = in_range.fiscal_year
+LEFT JOIN s ON c.feed = s.feed AND c.fiscal_year = s.fiscal_year
+"""
+
+_RECORD_FIELDS = ", ".join(
+    f"json_extract_string(rec, '$.{c}') AS {c}"
+    for c in ("record_date", "record_fiscal_year", "stmt_fiscal_year", "agency_nm", "account_desc", "line_item_desc")
+)
+BRONZE_INGEST = f"""
+WITH cfg AS (SELECT feed, endpoint, amount_field, unnest(fiscal_years) AS fiscal_year FROM feed_config),
+sel AS (
+  SELECT c.feed, c.amount_field, a.fiscal_year, a.page_number, a.body
+  FROM api_pages a JOIN cfg c ON a.endpoint = c.endpoint AND a.fiscal_year = c.fiscal_year
+  WHERE a.http_status = 200
+  QUALIFY row_number() OVER (PARTITION BY a.endpoint, a.fiscal_year, a.page_number
+                             ORDER BY a.fetched_at DESC, a.fetch_id DESC) = 1),
+r AS (
+  SELECT feed, amount_field, fiscal_year, page_number, unnest(json_extract(body, '$.data[*]')) AS rec,
+         generate_subscripts(json_extract(body, '$.data[*]'), 1) - 1 AS pos
+  FROM sel)
+SELECT feed, fiscal_year AS fiscal_year_requested, page_number, CAST(pos AS INTEGER) AS record_pos, {_RECORD_FIELDS},
+       json_extract_string(rec, '$.' || amount_field) AS amount,
+       json_extract_string(rec, '$.src_line_nbr') AS src_line_nbr, json_extract_string(rec, '$.restmt_flag') AS restmt_flag,
+       (SELECT max(fetched_at) FROM api_pages) AS _ingested_at, 'statements_api' AS _source
+FROM r
+"""
+
+RECORD_KEY_DISCOVERY = """
+WITH cfg AS (SELECT feed, endpoint, unnest(fiscal_years) AS fiscal_year FROM feed_config),
+sel AS (
+  SELECT c.feed, a.fiscal_year, a.page_number, a.body
+  FROM api_pages a JOIN cfg c ON a.endpoint = c.endpoint AND a.fiscal_year = c.fiscal_year
+  WHERE a.http_status = 200
+  QUALIFY row_number() OVER (PARTITION BY a.endpoint, a.fiscal_year, a.page_number
+                             ORDER BY a.fetched_at DESC, a.fetch_id DESC) = 1),
+good AS (
+  SELECT * FROM sel
+  WHERE coalesce(CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' AND json_type(body, '$.data') = 'ARRAY' END,
+                 false)),
+r AS (SELECT feed, fiscal_year, page_number, unnest(json_extract(body, '$.data[*]')) AS rec FROM good),
+k AS (SELECT feed, fiscal_year, page_number, rec, unnest(json_keys(rec)) AS record_key FROM r),
+t AS (SELECT *, json_type(rec, '$."' || record_key || '"') AS kind FROM k),
+total AS (SELECT feed, count(*) AS total_records FROM r GROUP BY feed)
+SELECT t.feed, record_key, CAST(count(*) AS BIGINT) AS records_with_key,
+       CAST(count(*) FILTER (WHERE kind = 'NULL') AS BIGINT) AS null_values,
+       CAST(count(*) FILTER (WHERE kind NOT IN ('VARCHAR', 'NULL')) AS BIGINT) AS non_text_values,
+       min({'y': fiscal_year, 'p': page_number}).y AS first_fiscal_year,
+       CAST(min({'y': fiscal_year, 'p': page_number}).p AS INTEGER) AS first_page,
+       CAST(any_value(total.total_records) AS BIGINT) AS total_records
+FROM t JOIN total ON t.feed = total.feed GROUP BY t.feed, record_key
+"""

@@ -46,3 +46,37 @@ def con(data_dir):
 def test_job_matches_sql(spark, data_dir, con, name):
     job = getattr(jobs, name)
     assert_same_rows(rows_of_spark(job(spark, data_dir)), rows_of_duckdb(con, CASES[name]))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_page_audit_matches_sql(spark, scale):
+    import os
+
+    from tests.conftest import data_root
+
+    folder = os.path.join(data_root(), scale)
+    con = duckdb_over(folder, ["api_pages", "feed_config"])
+    got = rows_of_spark(jobs.landed_page_audit(spark, folder))
+    assert_same_rows(got, rows_of_duckdb(con, sql.LANDED_PAGE_AUDIT))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_bronze_ingest_matches_sql(spark, scale):
+    import os
+
+    from tests.conftest import data_root
+
+    folder = os.path.join(data_root(), scale)
+    con = duckdb_over(folder, ["api_pages", "feed_config"])
+    assert_same_rows(rows_of_spark(jobs.bronze_ingest(spark, folder)), rows_of_duckdb(con, sql.BRONZE_INGEST))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_key_discovery_matches_sql(spark, scale):
+    import os
+
+    from tests.conftest import data_root
+
+    folder = os.path.join(data_root(), scale)
+    con = duckdb_over(folder, ["api_pages", "feed_config"])
+    assert_same_rows(rows_of_spark(jobs.record_key_discovery(spark, folder)), rows_of_duckdb(con, sql.RECORD_KEY_DISCOVERY))
