@@ -7,10 +7,14 @@ This version keeps the work spread out:
    partitions and sort each partition (one shuffle);
 2. read each row's position inside its partition from
    ``monotonically_increasing_id`` (partition id in the high bits, position
-   in the low 33 bits);
+   in the low 33 bits), and write the rows once to the shared work folder;
 3. count rows per partition, turn the counts into start offsets (one row per
    partition, broadcast), and add the offset to the local position.
 
+Step 2 writes because the range bounds come from a random sample: two
+evaluations of the same plan can draw different bounds, and the counts and
+the positions must come from the same partitioning.
+
 Rows equal in every order column are interchangeable and may be numbered in
 either order.
 """
@@ -20,18 +24,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerspark.sources.tables import scratch_folder
+
 _LOW_BITS = 33
 
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "row_number",
                       partitions: int | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row in ``order``."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     ided = ranged.withColumn("_mid", F.monotonically_increasing_id())
     ided = ided.withColumn("_pid", F.shiftright("_mid", _LOW_BITS)).withColumn(
         "_pos", F.col("_mid").bitwiseAND(F.lit((1 << _LOW_BITS) - 1))
     )
+    path = scratch_folder(spark, "row_numbers")
+    ided.write.parquet(path)
+    ided = spark.read.parquet(path)
     counts = ided.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     # one row per partition: a tiny, bounded side

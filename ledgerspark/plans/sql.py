@@ -610,3 +610,68 @@ SELECT t.feed, record_key, CAST(count(*) AS BIGINT) AS records_with_key,
        CAST(any_value(total.total_records) AS BIGINT) AS total_records
 FROM t JOIN total ON t.feed = total.feed GROUP BY t.feed, record_key
 """
+
+
+# -- Incremental and streaming results (final state over the whole input) ---------
+
+INCREMENTAL_SILVER_MERGE = SILVER_REVENUES_HISTORY
+STREAMING_OUTLAYS_ROLLUP = INT_OUTLAYS_BY_CATEGORY_HISTORY
+
+LATEST_RESTATED_REVENUES = f"""
+SELECT _ingested_at, _source, date, fiscal_year, agency_name, net_cost, versions FROM (
+  SELECT *, row_number() OVER (PARTITION BY date, fiscal_year, agency_name ORDER BY _ingest_order DESC) AS pick,
+         CAST(count(*) OVER (PARTITION BY date, fiscal_year, agency_name) AS BIGINT) AS versions
+  FROM ({_complete(REVENUES)}))
+WHERE pick = 1
+"""
+
+RESTATEMENT_VERSIONS = f"""
+WITH r AS (
+  SELECT date, fiscal_year, agency_name, net_cost, _ingest_order, _ingested_at,
+         CASE WHEN lag(net_cost) OVER w IS NULL OR lag(net_cost) OVER w <> net_cost THEN 1 ELSE 0 END AS start
+  FROM ({_complete(REVENUES)}) WINDOW w AS (PARTITION BY date, fiscal_year, agency_name ORDER BY _ingest_order)),
+v AS (
+  SELECT *, sum(start) OVER (PARTITION BY date, fiscal_year, agency_name ORDER BY _ingest_order) AS version FROM r)
+SELECT date, fiscal_year, agency_name, CAST(version AS INTEGER) AS version, net_cost, _ingested_at AS valid_from,
+       lead(_ingested_at) OVER (PARTITION BY date, fiscal_year, agency_name ORDER BY version) AS valid_to,
+       lead(version) OVER (PARTITION BY date, fiscal_year, agency_name ORDER BY version) IS NULL AS is_current
+FROM v WHERE start = 1
+"""
+
+STREAMING_MONTHLY_NET_COST = f"""
+WITH k AS (
+  SELECT *, CAST(date_trunc('month', date) AS DATE) AS period_start_date,
+         epoch_us(_ingested_at) > epoch_us(CAST(CAST(date_trunc('month', date) AS DATE) + INTERVAL 1 MONTH AS TIMESTAMPTZ))
+                                  + 92 * 86400000000 AS late
+  FROM ({SILVER_REVENUES_HISTORY}))
+SELECT period_start_date, agency_name, CAST(sum(net_cost) FILTER (WHERE NOT late) AS DECIMAL(28,4)) AS net_cost,
+       CAST(count(*) FILTER (WHERE NOT late) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE late) AS BIGINT) AS late_rows
+FROM k GROUP BY period_start_date, agency_name
+"""
+
+STREAMING_PAGE_LANDING = f"""
+WITH cfg AS (SELECT feed, endpoint, amount_field, unnest(fiscal_years) AS fiscal_year FROM feed_config),
+good AS (
+  SELECT c.feed, c.amount_field, a.*
+  FROM api_pages a JOIN cfg c ON a.endpoint = c.endpoint AND a.fiscal_year = c.fiscal_year
+  WHERE a.http_status = 200 AND coalesce(CASE WHEN json_valid(a.body) THEN json_type(a.body) = 'OBJECT'
+                                              AND json_type(a.body, '$.data') = 'ARRAY' END, false)
+  QUALIFY row_number() OVER (PARTITION BY a.endpoint, a.fiscal_year, a.page_number
+                             ORDER BY a.fetched_at DESC, a.fetch_id DESC) = 1),
+r AS (
+  SELECT feed, amount_field, fiscal_year, page_number, fetched_at, unnest(json_extract(body, '$.data[*]')) AS rec,
+         generate_subscripts(json_extract(body, '$.data[*]'), 1) - 1 AS pos
+  FROM good)
+SELECT feed, fiscal_year AS fiscal_year_requested, page_number, CAST(pos AS INTEGER) AS record_pos, {_RECORD_FIELDS},
+       json_extract_string(rec, '$.' || amount_field) AS amount,
+       json_extract_string(rec, '$.src_line_nbr') AS src_line_nbr, json_extract_string(rec, '$.restmt_flag') AS restmt_flag,
+       fetched_at AS _ingested_at, 'statements_api' AS _source
+FROM r
+"""
+
+APPROX_TOP_LINE_ITEMS = f"""
+SELECT CAST(row_number() OVER (ORDER BY n DESC, line_item) AS INTEGER) AS rank, line_item, CAST(n AS BIGINT) AS approx_rows
+FROM (SELECT {_strip('line_item_desc')} AS line_item, count(*) AS n FROM outlays
+      WHERE line_item_desc IS NOT NULL GROUP BY 1)
+ORDER BY n DESC, line_item LIMIT 20
+"""

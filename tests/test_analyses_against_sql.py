@@ -80,3 +80,24 @@ def test_key_discovery_matches_sql(spark, scale):
     folder = os.path.join(data_root(), scale)
     con = duckdb_over(folder, ["api_pages", "feed_config"])
     assert_same_rows(rows_of_spark(jobs.record_key_discovery(spark, folder)), rows_of_duckdb(con, sql.RECORD_KEY_DISCOVERY))
+
+
+MORE = {
+    "incremental_silver_merge": sql.INCREMENTAL_SILVER_MERGE,
+    "latest_restated_revenues": sql.LATEST_RESTATED_REVENUES,
+    "restatement_versions": sql.RESTATEMENT_VERSIONS,
+    "streaming_outlays_rollup": sql.STREAMING_OUTLAYS_ROLLUP,
+    "streaming_monthly_net_cost": sql.STREAMING_MONTHLY_NET_COST,
+    "approx_top_line_items": sql.APPROX_TOP_LINE_ITEMS,
+}
+
+
+@pytest.mark.parametrize("name", sorted(MORE))
+def test_final_state_matches_sql(spark, data_dir, con, name):
+    assert_same_rows(rows_of_spark(getattr(jobs, name)(spark, data_dir)), rows_of_duckdb(con, MORE[name]))
+
+
+def test_page_landing_stream_matches_sql(spark, data_dir):
+    con = duckdb_over(data_dir, ["api_pages", "feed_config"])
+    got = rows_of_spark(jobs.streaming_page_landing(spark, data_dir))
+    assert_same_rows(got, rows_of_duckdb(con, sql.STREAMING_PAGE_LANDING))
