@@ -675,3 +675,82 @@ FROM (SELECT {_strip('line_item_desc')} AS line_item, count(*) AS n FROM outlays
       WHERE line_item_desc IS NOT NULL GROUP BY 1)
 ORDER BY n DESC, line_item LIMIT 20
 """
+
+
+# -- Model checks ---------------------------------------------------------------------
+
+_MODEL_SQL = {
+    "stg_revenues": STG_REVENUES,
+    "stg_outlays": STG_OUTLAYS,
+    "stg_cash_balance": STG_CASH_BALANCE,
+    "int_revenues_monthly": INT_REVENUES_MONTHLY,
+    "int_outlays_by_category": INT_OUTLAYS_BY_CATEGORY,
+    "dim_fiscal_period": DIM_FISCAL_PERIOD,
+    "fct_revenue": FCT_REVENUE,
+    "fct_outlays": FCT_OUTLAYS,
+}
+# The declared not-null checks per model, in declaration order.
+_NOT_NULL_CHECKS = {
+    "stg_revenues": ["cost_date", "us_department_name", "fiscal_year"],
+    "stg_outlays": ["operations_date", "account_name", "fiscal_year"],
+    "stg_cash_balance": ["cash_balance_date", "account_name", "fiscal_year"],
+    "int_revenues_monthly": ["period_start_date", "us_department_name"],
+    "int_outlays_by_category": ["period_start_date", "account_name"],
+    "dim_fiscal_period": ["period_id", "period_start_date", "fiscal_year_label", "fiscal_quarter_label"],
+    "fct_revenue": ["period_id", "us_department_name"],
+    "fct_outlays": ["period_id", "account_name"],
+}
+_CHECKS = [
+    f"SELECT '{m}' AS model, 'not_null' AS \"check\", '{c}' AS column_name, "
+    f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS violations FROM ({_MODEL_SQL[m]})"
+    for m, cols in _NOT_NULL_CHECKS.items() for c in cols
+] + [
+    "SELECT 'dim_fiscal_period', 'unique', 'period_id', CAST(count(*) AS BIGINT) FROM ("
+    f"SELECT period_id FROM ({DIM_FISCAL_PERIOD}) WHERE period_id IS NOT NULL GROUP BY period_id HAVING count(*) > 1)"
+]
+MODEL_CHECKS = f"SELECT *, violations = 0 AS success FROM ({' UNION ALL '.join(_CHECKS)})"
+
+
+# -- End-to-end refresh row counts ---------------------------------------------------
+
+_LANDED_KEYS = ("record_date", "stmt_fiscal_year", "agency_nm", "account_desc", "line_item_desc",
+                "net_cost_bil_amt", "consolidated_bil_amt", "position_bil_amt")
+# Feed tables rebuilt from the pages; the load order packs (year position,
+# page, record position) as 20 bits of position under 24 bits of page.
+_PAGE_FEEDS = f"""
+cfg AS (SELECT feed, endpoint, unnest(fiscal_years) AS fiscal_year,
+               generate_subscripts(fiscal_years, 1) - 1 AS year_index FROM feed_config),
+sel AS (
+  SELECT c.feed, c.year_index, a.page_number, a.body
+  FROM api_pages a JOIN cfg c ON a.endpoint = c.endpoint AND a.fiscal_year = c.fiscal_year
+  WHERE a.http_status = 200
+  QUALIFY row_number() OVER (PARTITION BY a.endpoint, a.fiscal_year, a.page_number
+                             ORDER BY a.fetched_at DESC, a.fetch_id DESC) = 1),
+recs AS (
+  SELECT feed, year_index, page_number, unnest(json_extract(body, '$.data[*]')) AS rec,
+         generate_subscripts(json_extract(body, '$.data[*]'), 1) - 1 AS pos FROM sel),
+landed AS (
+  SELECT feed, CAST(year_index AS BIGINT) * 17592186044416 + CAST(page_number AS BIGINT) * 1048576 + pos AS _ingest_order,
+         {", ".join(f"json_extract_string(rec, '$.{k}') AS {k}" for k in _LANDED_KEYS)},
+         (SELECT max(fetched_at) FROM api_pages) AS _ingested_at, 'statements_api' AS _source
+  FROM recs),
+revenues AS (SELECT * FROM landed WHERE feed = 'revenues'),
+outlays AS (SELECT * FROM landed WHERE feed = 'outlays'),
+cash_balance AS (SELECT * FROM landed WHERE feed = 'cash_balance')"""
+
+
+def _refresh_counts(silver: tuple[str, str, str], dim: str, facts: tuple[str, str]) -> str:
+    parts = [f"SELECT 'bronze_{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {t}"
+             for t in ("revenues", "outlays", "cash_balance")]
+    parts += [f"SELECT 'silver_{t}', CAST(count(*) AS BIGINT) FROM ({q})"
+              for t, q in zip(("revenues", "outlays", "cash_balance"), silver)]
+    parts += [f"SELECT 'dim_fiscal_period', CAST(count(*) AS BIGINT) FROM ({dim})"]
+    parts += [f"SELECT '{n}', CAST(count(*) AS BIGINT) FROM ({q})" for n, q in zip(("fct_revenue", "fct_outlays"), facts)]
+    return f"WITH {_PAGE_FEEDS} " + " UNION ALL ".join(parts)
+
+
+FULL_REFRESH = _refresh_counts((SILVER_REVENUES, SILVER_OUTLAYS, SILVER_CASH_BALANCE), DIM_FISCAL_PERIOD,
+                               (FCT_REVENUE, FCT_OUTLAYS))
+FULL_REFRESH_HISTORY = _refresh_counts(
+    (SILVER_REVENUES_HISTORY, SILVER_OUTLAYS_HISTORY, SILVER_CASH_BALANCE_HISTORY), DIM_FISCAL_PERIOD_HISTORY,
+    (FCT_REVENUE_HISTORY, FCT_OUTLAYS_HISTORY))

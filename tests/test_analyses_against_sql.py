@@ -89,6 +89,7 @@ MORE = {
     "streaming_outlays_rollup": sql.STREAMING_OUTLAYS_ROLLUP,
     "streaming_monthly_net_cost": sql.STREAMING_MONTHLY_NET_COST,
     "approx_top_line_items": sql.APPROX_TOP_LINE_ITEMS,
+    "model_checks": sql.MODEL_CHECKS,
 }
 
 
@@ -101,3 +102,10 @@ def test_page_landing_stream_matches_sql(spark, data_dir):
     con = duckdb_over(data_dir, ["api_pages", "feed_config"])
     got = rows_of_spark(jobs.streaming_page_landing(spark, data_dir))
     assert_same_rows(got, rows_of_duckdb(con, sql.STREAMING_PAGE_LANDING))
+
+
+@pytest.mark.parametrize("name", ["full_refresh", "full_refresh_history"])
+def test_refresh_counts_match_sql(spark, data_dir, name):
+    con = duckdb_over(data_dir, ["api_pages", "feed_config"])
+    got = rows_of_spark(getattr(jobs, name)(spark, data_dir))
+    assert_same_rows(got, rows_of_duckdb(con, getattr(sql, name.upper())))
