@@ -44,3 +44,21 @@ def con(data_dir):
 def test_job_matches_sql(spark, data_dir, con, name):
     job = getattr(jobs, name)
     assert_same_rows(rows_of_spark(job(spark, data_dir)), rows_of_duckdb(con, CASES[name]))
+
+
+@pytest.fixture(scope="module")
+def odd_dir():
+    import os
+
+    from tests.conftest import data_root
+
+    folder = os.path.join(data_root(), "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables next to the test data")
+    return folder
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_sql_on_odd_rows(spark, odd_dir, name):
+    con = duckdb_over(odd_dir, TABLES)
+    assert_same_rows(rows_of_spark(getattr(jobs, name)(spark, odd_dir)), rows_of_duckdb(con, CASES[name]))
