@@ -43,34 +43,47 @@ def gold(spark: SparkSession, data_dir: str, profile: str = PARITY) -> models.Go
 
 # -- Silver -----------------------------------------------------------------
 
+def stored_silver(spark: SparkSession, data_dir: str, feed: str, profile: str = PARITY) -> DataFrame:
+    """Clean a landed feed, write it as a new Silver run with row counts, and read it back.
+
+    The table lives in the session warehouse under ``silver_<feed>`` (parity)
+    or ``silver_<feed>_history``; each call replaces it with a new committed run.
+    """
+    store = tables.TableStore(spark, _warehouse(spark))
+    name = f"silver_{feed}" + ("" if profile == PARITY else f"_{profile}")
+    run = tables.new_run_id()
+    refresh.clean_and_store(store, read_landed(spark, data_dir, feed), FEEDS[feed], profile, run, table=name)
+    return store.read(name, run)
+
+
 def silver_revenues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed net cost rows, first valid row per agency name."""
-    return silver(spark, data_dir, "revenues", PARITY)
+    """Typed net cost rows, first valid row per agency name (written and counted)."""
+    return stored_silver(spark, data_dir, "revenues", PARITY)
 
 
 def silver_outlays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed operations rows, first valid row per line item."""
-    return silver(spark, data_dir, "outlays", PARITY)
+    """Typed operations rows, first valid row per line item (written and counted)."""
+    return stored_silver(spark, data_dir, "outlays", PARITY)
 
 
 def silver_cash_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed cash positions, first valid row per line item."""
-    return silver(spark, data_dir, "cash_balance", PARITY)
+    """Typed cash positions, first valid row per line item (written and counted)."""
+    return stored_silver(spark, data_dir, "cash_balance", PARITY)
 
 
 def silver_revenues_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed net cost rows, first valid row per date, fiscal year and agency."""
-    return silver(spark, data_dir, "revenues", HISTORY)
+    """Typed net cost rows, first valid row per date, fiscal year and agency (written)."""
+    return stored_silver(spark, data_dir, "revenues", HISTORY)
 
 
 def silver_outlays_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed operations rows, first valid row per date, year, account and line item."""
-    return silver(spark, data_dir, "outlays", HISTORY)
+    """Typed operations rows, first valid row per date, year, account and line item (written)."""
+    return stored_silver(spark, data_dir, "outlays", HISTORY)
 
 
 def silver_cash_balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed cash positions, first valid row per date, year, account and line item."""
-    return silver(spark, data_dir, "cash_balance", HISTORY)
+    """Typed cash positions, first valid row per date, year, account and line item (written)."""
+    return stored_silver(spark, data_dir, "cash_balance", HISTORY)
 
 
 def row_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,33 +83,52 @@ def landed_bronze_rows(store: TableStore, run_id: str) -> DataFrame:
     return pg.bronze_rows(landed, F.col("_ingested_at"), F.col("_source"))
 
 
-def clean_and_audit(store: TableStore, run_id: str, profile: str = PARITY,
-                    bronze_prefix: str = "bronze_") -> tuple[dict[str, int], DataFrame]:
-    """Clean each stored Bronze table into Silver; return row counts and the audit.
+@dataclass
+class CleanCounts:
+    """Row counts of one cleaning, filled by the write of its Silver table."""
+
+    table_name: str
+    rows_in: int
+    rows_incomplete: int
+    rows_duplicate: int
+    rows_out: int
+
+
+def clean_and_store(store: TableStore, raw: DataFrame, spec, profile: str, run_id: str,
+                    table: str | None = None) -> CleanCounts:
+    """Clean one raw feed and write it as a new Silver run, counting as it writes.
 
-    One pass per feed: the write of the Silver table also fills the
-    observations that count rows in, incomplete rows and rows kept.
+    One pass: the observations on the conformed rows (rows in, incomplete)
+    and on the kept rows (rows out) are filled by the write itself.
     """
+    obs_in = Observation(f"in_{spec.name}_{run_id}")
+    obs_out = Observation(f"out_{spec.name}_{run_id}")
+    conformed = cleaning.conform(raw, spec).observe(
+        obs_in,
+        F.count(F.lit(1)).alias("rows_in"),
+        F.count_if(~F.col(cleaning.COMPLETE)).alias("rows_incomplete"),
+    )
+    kept = cleaning.keep_first(conformed.where(F.col(cleaning.COMPLETE)), spec.dedup_keys(profile))
+    silver = kept.select(*spec.silver_columns).observe(obs_out, F.count(F.lit(1)).alias("rows_out"))
+    store.write(silver, table or f"silver_{spec.name}", run_id)
+    rows_in = int(obs_in.get["rows_in"])
+    incomplete = int(obs_in.get["rows_incomplete"])
+    out = int(obs_out.get["rows_out"])
+    counts = CleanCounts(spec.name, rows_in, incomplete, rows_in - incomplete - out, out)
+    log.info("cleaned %s: in=%d incomplete=%d duplicate=%d out=%d", spec.name, rows_in, incomplete,
+             counts.rows_duplicate, out)
+    return counts
+
+
+def clean_and_audit(store: TableStore, run_id: str, profile: str = PARITY,
+                    bronze_prefix: str = "bronze_") -> tuple[dict[str, int], DataFrame]:
+    """Clean each stored Bronze table into Silver; return row counts and the audit."""
     counts: dict[str, int] = {}
     audit_rows = []
     for name, spec in FEEDS.items():
-        raw = store.read(f"{bronze_prefix}{name}", run_id)
-        obs_in = Observation(f"in_{name}")
-        obs_out = Observation(f"out_{name}")
-        conformed = cleaning.conform(raw, spec).observe(
-            obs_in,
-            F.count(F.lit(1)).alias("rows_in"),
-            F.count_if(~F.col(cleaning.COMPLETE)).alias("rows_incomplete"),
-        )
-        kept = cleaning.keep_first(conformed.where(F.col(cleaning.COMPLETE)), spec.dedup_keys(profile))
-        silver = kept.select(*spec.silver_columns).observe(obs_out, F.count(F.lit(1)).alias("rows_out"))
-        store.write(silver, f"silver_{name}", run_id)
-        rows_in = int(obs_in.get["rows_in"])
-        incomplete = int(obs_in.get["rows_incomplete"])
-        out = int(obs_out.get["rows_out"])
-        counts[f"silver_{name}"] = out
-        audit_rows.append((name, rows_in, incomplete, rows_in - incomplete - out, out))
-        log.info("cleaned %s: in=%d incomplete=%d duplicate=%d out=%d", name, *audit_rows[-1][1:])
+        c = clean_and_store(store, store.read(f"{bronze_prefix}{name}", run_id), spec, profile, run_id)
+        counts[f"silver_{name}"] = c.rows_out
+        audit_rows.append((c.table_name, c.rows_in, c.rows_incomplete, c.rows_duplicate, c.rows_out))
     audit = store.spark.createDataFrame(
         audit_rows, "table_name string, rows_in bigint, rows_incomplete bigint, rows_duplicate bigint, rows_out bigint"
     )

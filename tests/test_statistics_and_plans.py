@@ -95,18 +95,18 @@ def _plan(df) -> str:
 
 
 def test_first_row_dedup_limits_before_the_shuffle(spark, data_dir):
-    plan = _plan(jobs.silver_outlays(spark, data_dir))
+    plan = _plan(cleaning.clean_feed(jobs.read_landed(spark, data_dir, "outlays"), OUTLAYS, PARITY))
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
 def test_no_python_in_cleaning_and_gold(spark, data_dir):
-    for name in ("silver_revenues", "fct_revenue", "fct_outlays_history", "model_checks"):
+    for name in ("row_audit", "fct_revenue", "fct_outlays_history", "model_checks"):
         plan = _plan(getattr(jobs, name)(spark, data_dir))
         assert "Python" not in plan and "ArrowEval" not in plan, name
 
 
 def test_scan_reads_only_needed_columns(spark, data_dir):
-    df = jobs.silver_revenues(spark, data_dir)
+    df = jobs.silver(spark, data_dir, "revenues")
     scan = df._jdf.queryExecution().executedPlan().toString()
     assert "gross_cost_bil_amt" not in scan and "footnote" not in scan
 

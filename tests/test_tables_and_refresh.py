@@ -103,3 +103,18 @@ def test_load_time_default_is_stable(spark, tiny_dir):
     pages = jobs.read_landed(spark, tiny_dir, "api_pages")
     t = pages.select(refresh.default_load_time(pages).alias("t")).limit(1).collect()[0]["t"]
     assert isinstance(t, dt.datetime)
+
+
+def test_silver_job_writes_and_counts(spark, tiny_dir, tmp_path):
+    from ledgerspark.operators import cleaning
+    from ledgerspark.plans.specs import OUTLAYS
+
+    store = TableStore(spark, str(tmp_path / "wh"))
+    raw = jobs.read_landed(spark, tiny_dir, "outlays")
+    counts = refresh.clean_and_store(store, raw, OUTLAYS, PARITY, new_run_id())
+    audit = cleaning.row_audit(raw, OUTLAYS, PARITY).collect()[0]
+    assert (counts.rows_in, counts.rows_incomplete, counts.rows_duplicate, counts.rows_out) == (
+        audit["rows_in"], audit["rows_incomplete"], audit["rows_duplicate"], audit["rows_out"])
+    assert store.read("silver_outlays").count() == counts.rows_out
+    first = jobs.silver_outlays(spark, tiny_dir).count()
+    assert first == counts.rows_out
