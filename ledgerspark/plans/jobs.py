@@ -41,6 +41,25 @@ def gold(spark: SparkSession, data_dir: str, profile: str = PARITY) -> models.Go
     )
 
 
+def stored_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a new run of table ``name`` in the session warehouse and read it back."""
+    store = tables.TableStore(spark, f"{tables.work_dir(spark)}/warehouse")
+    run = tables.new_run_id()
+    store.write(df, name, run)
+    return store.read(name, run)
+
+
+def gold_run(spark: SparkSession, data_dir: str, profile: str = PARITY) -> tuple[tables.TableStore, str]:
+    """Clean all feeds into stored Silver, then build the dimension and both facts in one run."""
+    suffix = "" if profile == PARITY else f"_{profile}"
+    store = tables.TableStore(spark, f"{tables.work_dir(spark)}/warehouse/gold{suffix}")
+    run = tables.new_run_id()
+    for feed in FEEDS:
+        refresh.clean_and_store(store, read_landed(spark, data_dir, feed), FEEDS[feed], profile, run)
+    refresh.build_gold(store, run, profile)
+    return store, run
+
+
 # -- Silver -----------------------------------------------------------------
 
 def stored_silver(spark: SparkSession, data_dir: str, feed: str, profile: str = PARITY) -> DataFrame:
@@ -144,15 +163,19 @@ def int_outlays_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_fiscal_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold(spark, data_dir).dim_fiscal_period
+    """The parity dimension, stored and rebuilt together with both facts in one run."""
+    store, run = gold_run(spark, data_dir, PARITY)
+    return store.read("dim_fiscal_period", run)
 
 
 def fct_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold(spark, data_dir).fct_revenue
+    """The parity revenue fact, stored as a table (never sum it across periods)."""
+    return stored_table(spark, gold(spark, data_dir).fct_revenue, "fct_revenue")
 
 
 def fct_outlays(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold(spark, data_dir).fct_outlays
+    """The parity operations fact, stored as a table; a multiset, never deduplicated."""
+    return stored_table(spark, gold(spark, data_dir).fct_outlays, "fct_outlays")
 
 
 # -- Gold, history ----------------------------------------------------------
@@ -166,15 +189,19 @@ def int_outlays_by_category_history(spark: SparkSession, data_dir: str) -> DataF
 
 
 def dim_fiscal_period_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold(spark, data_dir, HISTORY).dim_fiscal_period
+    """The history dimension, stored and rebuilt together with both history facts in one run."""
+    store, run = gold_run(spark, data_dir, HISTORY)
+    return store.read("dim_fiscal_period", run)
 
 
 def fct_revenue_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold(spark, data_dir, HISTORY).fct_revenue
+    """The history revenue fact (joined on year and month), stored as a table."""
+    return stored_table(spark, gold(spark, data_dir, HISTORY).fct_revenue, "fct_revenue_history")
 
 
 def fct_outlays_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return gold(spark, data_dir, HISTORY).fct_outlays
+    """The history operations fact, stored as a table."""
+    return stored_table(spark, gold(spark, data_dir, HISTORY).fct_outlays, "fct_outlays_history")
 
 
 # -- Quality ----------------------------------------------------------------

@@ -100,8 +100,14 @@ def test_first_row_dedup_limits_before_the_shuffle(spark, data_dir):
 
 
 def test_no_python_in_cleaning_and_gold(spark, data_dir):
-    for name in ("row_audit", "fct_revenue", "fct_outlays_history", "model_checks"):
-        plan = _plan(getattr(jobs, name)(spark, data_dir))
+    frames = {
+        "row_audit": jobs.row_audit(spark, data_dir),
+        "fct_revenue": jobs.gold(spark, data_dir, PARITY).fct_revenue,
+        "fct_outlays_history": jobs.gold(spark, data_dir, HISTORY).fct_outlays,
+        "model_checks": jobs.model_checks(spark, data_dir),
+    }
+    for name, df in frames.items():
+        plan = _plan(df)
         assert "Python" not in plan and "ArrowEval" not in plan, name
 
 
