@@ -20,7 +20,7 @@ from pyspark.sql import SparkSession
 from ledgerspark.plans import jobs, refresh
 from ledgerspark.plans.specs import PROFILES
 
-_HELPERS = {"read_landed", "silver", "gold", "stored_gold"}
+_HELPERS = {"read_landed", "silver", "gold", "stored_gold", "stored_table", "stored_silver", "gold_run"}
 
 
 def job_names() -> list[str]:

@@ -13,13 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.operators import analysis, cash, cleaning, merges, profiling, quality, statistics
 from ledgerspark.plans import models, refresh
+from ledgerspark.plans.specs import CASH_BALANCE, FEEDS, HISTORY, OUTLAYS, PARITY, REVENUES
 from ledgerspark.sources import files
 from ledgerspark.sources import pages as pg
-from ledgerspark.sources import remote
-from ledgerspark.sources import tables
+from ledgerspark.sources import remote, tables
 from ledgerspark.streaming import landing
 from ledgerspark.streaming import rollups as srollups
-from ledgerspark.plans.specs import CASH_BALANCE, FEEDS, HISTORY, OUTLAYS, PARITY, REVENUES
 
 
 def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
