@@ -143,3 +143,11 @@ def test_group_medians_exact_with_a_hot_group(spark):
     assert got.keys() == groups.keys()
     for g, vals in groups.items():
         assert got[g] == pytest.approx(median(vals))
+
+
+def test_command_line_lists_jobs(capsys):
+    from ledgerspark.__main__ import job_names, main
+
+    assert main(["list"]) == 0
+    listed = capsys.readouterr().out.split()
+    assert listed == job_names() and "fct_revenue" in listed and "gold" not in listed
