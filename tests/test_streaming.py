@@ -103,3 +103,31 @@ def test_page_landing_stream(spark, tiny_dir, tmp_path):
 @pytest.mark.parametrize("job", ["streaming_monthly_net_cost", "streaming_outlays_rollup"])
 def test_stream_jobs_run_on_landed_tables(spark, tiny_dir, job):
     assert getattr(jobs, job)(spark, tiny_dir).count() > 0
+
+
+def test_page_landing_quarantines_bad_bodies(spark, tmp_path):
+    from tests.test_pages import PAGES_SCHEMA, _body, _config, _t, REC_A, REC_B, REC_C
+
+    # made-up fetches: a good page, then a newer truncated fetch of it, a failed fetch and a second page
+    rows = [
+        (1, "e/rev", "2023", 1, 50, _t(1), 200, _body([REC_A, REC_B], 2)),
+        (2, "e/rev", "2023", 1, 50, _t(2), 200, '{"data":[{"record_date":'),
+        (3, "e/rev", "2023", 2, 50, _t(3), 503, None),
+        (4, "e/rev", "2023", 2, 50, _t(4), 200, _body([REC_C], 2)),
+    ]
+    pages = spark.createDataFrame(rows, PAGES_SCHEMA)
+    src = tmp_path / "src"
+    src.mkdir()
+    for i, r in enumerate(rows):
+        staged = tmp_path / "staged" / f"fetch-{i}"
+        spark.createDataFrame([r], PAGES_SCHEMA).coalesce(1).write.parquet(str(staged))
+        path = src / f"fetch-{i}.parquet"
+        path.write_bytes(next(staged.glob("*.parquet")).read_bytes())
+        os.utime(path, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
+    store = TableStore(spark, str(tmp_path / "tables"))
+    stream = sr.file_stream(spark, str(src), pages.schema, files_per_batch=1)
+    sr.run_to_end(landing.page_landing_stream(stream, _config(spark), store, "api"), str(tmp_path / "checkpoint"))
+    got = sorted((r["page_number"], r["record_pos"], r["agency_nm"]) for r in landing.current_records(store).collect())
+    assert got == [(1, 0, "Agency A"), (1, 1, None), (2, 0, "Agency C")]
+    quarantined = spark.read.parquet(store.table_path(landing.QUARANTINE)).select("fetch_id").collect()
+    assert [r["fetch_id"] for r in quarantined] == [2]
