@@ -12,9 +12,10 @@ DataFrame, so:
    statement month of the key, and only the months present in the batch are
    read (partition pruning), so the lookup costs the touched months, not the
    whole history;
-3. the new keys are written to ``seen/batch_id=<n>/``.  A replayed batch
-   (same id after a crash) ignores its own earlier output and overwrites it,
-   so no key is lost or counted twice.
+3. the new keys are written to ``seen/_month=<m>/batch_id=<n>/`` with
+   dynamic partition overwrite.  A replayed batch (same id after a crash)
+   ignores its own earlier output and overwrites exactly its partitions, so
+   no key is lost or counted twice, and a batch lists only its months.
 
 Rows must arrive in load order across batches, which a stream read in load
 order guarantees.
@@ -39,7 +40,7 @@ def _month_key(date_col: str) -> F.Column:
 
 @dataclass
 class SeenKeys:
-    """The keys already emitted by a stream, stored by statement month."""
+    """The keys already emitted by a stream, stored as ``_month=<m>/batch_id=<n>``."""
 
     store: TableStore
     keys: list[str]
@@ -50,33 +51,45 @@ class SeenKeys:
     def path(self) -> str:
         return self.store.table_path(SEEN)
 
-    def _earlier(self, batch_id: int, months: list[str]) -> DataFrame | None:
+    def _existing(self, folders: list[str]) -> list[str]:
         spark = self.store.spark
         jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(p) or not months:
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        out = []
+        for f in folders:
+            p = jvm.org.apache.hadoop.fs.Path(f)
+            if p.getFileSystem(conf).exists(p):
+                out.append(f)
+        return out
+
+    def _read(self, folders: list[str]) -> DataFrame | None:
+        found = self._existing(folders)
+        if not found:
             return None
-        seen = spark.read.parquet(self.path)
-        return seen.where((F.col("batch_id") < batch_id) & F.col("_month").isin(months)).select(*self.keys)
+        return self.store.spark.read.option("basePath", self.path).parquet(*found)
 
     def first_seen(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Rows of ``batch`` whose key has not been seen before, first row per key.
 
         The returned DataFrame is written as the batch's seen keys before it
         is returned, and read back, so callers get a stable, stored result.
+        Only the month folders the batch touches are listed and read.
         """
         w = Window.partitionBy(*self.keys).orderBy(F.col(self.order))
         first = batch.withColumn("_k", F.row_number().over(w)).where("_k = 1").drop("_k")
         first = first.withColumn("_month", _month_key(self.date_col))
         months = [r["_month"] for r in first.select("_month").distinct().collect()]
-        earlier = self._earlier(batch_id, months)
+        earlier = self._read([f"{self.path}/_month={m}" for m in months])
         if earlier is not None:
-            e = earlier.select(*[F.col(k).alias(f"_e_{k}") for k in self.keys])
+            e = earlier.where(F.col("batch_id") < batch_id).select(*[F.col(k).alias(f"_e_{k}") for k in self.keys])
             cond = F.lit(True)
             for k in self.keys:
                 cond = cond & first[k].eqNullSafe(e[f"_e_{k}"])
             first = first.join(e, cond, "left_anti")
-        out = f"{self.path}/batch_id={batch_id}"
-        first.write.mode("overwrite").partitionBy("_month").parquet(out)
-        return self.store.spark.read.parquet(out).drop("_month")
+        # dynamic overwrite replaces exactly this batch's partitions, so a replay is idempotent
+        (first.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("_month", "batch_id").parquet(self.path))
+        mine = self._read([f"{self.path}/_month={m}/batch_id={batch_id}" for m in months])
+        if mine is None:
+            return batch.sparkSession.createDataFrame([], batch.schema)
+        return mine.drop("_month", "batch_id")
