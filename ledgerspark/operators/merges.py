@@ -51,11 +51,18 @@ class LoadLog:
     def latest(self) -> str | None:
         return self.store.latest_run(f"{self.name}__{APPLIED}")
 
-    def applied(self) -> list:
+    def _entries(self) -> list[tuple]:
         run = self.latest()
         if run is None:
             return []
-        return [r["_ingested_at"] for r in self.store.read(f"{self.name}__{APPLIED}", run).collect()]
+        return [(r["_ingested_at"], r["run"]) for r in self.store.read(f"{self.name}__{APPLIED}", run).collect()]
+
+    def applied(self) -> list:
+        return [t for t, _ in self._entries()]
+
+    def committed_runs(self) -> list[str]:
+        """Runs whose step finished: their loads are in the applied list."""
+        return sorted({r for _, r in self._entries()})
 
     def pending(self, raw: DataFrame) -> list:
         """Loads present in ``raw`` and not yet applied, oldest first."""
@@ -64,9 +71,11 @@ class LoadLog:
         return sorted(t for t in loads if t not in done)
 
     def commit(self, run_id: str, loads: list) -> None:
+        """Record ``loads`` as applied by ``run_id``; written last, it commits the step."""
         spark = self.store.spark
-        rows = [(t,) for t in sorted(set(self.applied()) | set(loads))]
-        self.store.write(spark.createDataFrame(rows, "_ingested_at timestamp").coalesce(1), f"{self.name}__{APPLIED}", run_id)
+        rows = sorted(set(self._entries()) | {(t, run_id) for t in loads})
+        self.store.write(spark.createDataFrame(rows, "_ingested_at timestamp, run string").coalesce(1),
+                         f"{self.name}__{APPLIED}", run_id)
 
 
 def _batches(loads: list, loads_per_step: int | None) -> list[list]:
@@ -79,29 +88,48 @@ def _batches(loads: list, loads_per_step: int | None) -> list[list]:
 class InsertOnlyMerge:
     """Insert cleaned rows whose key is absent; never update (first value wins).
 
-    Rows are appended per step (``<name>`` holds one run per step, partitioned
-    by statement month), so a step costs the batch plus a key lookup in the
-    months the batch touches, not a rewrite or a full read of the table.
+    Rows are appended per step under ``<name>/_month=<m>/run=<id>/`` (statement
+    month first), so a step lists and reads only the months its batch touches
+    and costs the batch plus a key lookup there, not a rewrite or a full read.
+    A step's rows count once the applied-load list naming its run is
+    committed; rows of an unfinished step are never read, and the retry
+    writes under a new run.
     """
 
     def __init__(self, store: TableStore, name: str, spec: FeedSpec, keys: list[str]):
         self.store, self.name, self.spec, self.keys = store, name, spec, keys
         self.log = LoadLog(store, name)
 
-    def _committed_runs(self) -> list[str]:
-        last = self.log.latest()
-        return [r for r in self.store.runs(self.name) if last is not None and r <= last]
+    @property
+    def path(self) -> str:
+        return self.store.table_path(self.name)
 
-    def _stored(self, months: list[str] | None = None) -> DataFrame | None:
-        runs = self._committed_runs()
-        if not runs:
+    def _read(self, folders: list[str]) -> DataFrame | None:
+        last = self.log.latest()
+        if last is None:
             return None
-        paths = [f"{self.store.table_path(self.name)}/run={r}" for r in runs]
-        df = self.store.spark.read.option("basePath", self.store.table_path(self.name)).parquet(*paths)
-        return df if months is None else df.where(F.col("_month").isin(months))
+        spark = self.store.spark
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        found = [f for f in folders if jvm.org.apache.hadoop.fs.Path(f).getFileSystem(conf).exists(
+            jvm.org.apache.hadoop.fs.Path(f))]
+        if not found:
+            return None
+        df = spark.read.option("basePath", self.path).parquet(*found)
+        return df.where(F.col("run").cast("string").isin(self.log.committed_runs()))
+
+    def _months(self) -> list[str]:
+        spark = self.store.spark
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(p):
+            return []
+        return [st.getPath().getName()[len("_month="):] for st in fs.listStatus(p)
+                if st.isDirectory() and st.getPath().getName().startswith("_month=")]
 
     def table(self) -> DataFrame:
-        stored = self._stored()
+        stored = self._read([f"{self.path}/_month={m}" for m in self._months()])
         if stored is None:
             return self.store.spark.createDataFrame([], cleaning_schema(self.spec))
         return stored.select(*self.spec.silver_columns)
@@ -116,29 +144,31 @@ class InsertOnlyMerge:
             first = rows.withColumn("_k", F.row_number().over(w)).where("_k = 1").drop("_k")
             first = first.withColumn("_month", _month_of(F.col("date")))
             months = [r["_month"] for r in first.select("_month").distinct().collect()]
-            stored = self._stored(months)
+            stored = self._read([f"{self.path}/_month={m}" for m in months])
             new = first
             if stored is not None:
                 existing = _renamed_keys(stored, self.keys, "_e_")
                 new = first.join(existing, _null_safe_on(first, existing, self.keys, "_e_"), "left_anti")
             run = new_run_id()
-            self.store.write(new.select(*self.spec.silver_columns, "_month"), self.name, run, partition_by=["_month"])
+            (new.select(*self.spec.silver_columns, "_month").withColumn("run", F.lit(run))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("_month", "run").parquet(self.path))
             self.log.commit(run, batch)
             done.append(batch)
         return done
 
 
-def _month_of(date: Column) -> Column:
-    """Partition value for a statement date: ``yyyy-MM``, or ``none`` for a NULL date."""
-    return F.coalesce(F.date_format(date, "yyyy-MM"), F.lit("none"))
-
-
 def cleaning_schema(spec: FeedSpec) -> str:
     types = {"date": "date", "fiscal_year": "bigint", spec.amount_column: "decimal(18,4)"}
     cols = [("_ingested_at", "timestamp"), ("_source", "string")] + [(c, types.get(c, "string")) for c in spec.columns]
     return ", ".join(f"{n} {t}" for n, t in cols)
 
 
+def _month_of(date: Column) -> Column:
+    """Partition value for a statement date: ``yyyy-MM``, or ``none`` for a NULL date."""
+    return F.coalesce(F.date_format(date, "yyyy-MM"), F.lit("none"))
+
+
 def latest_values(rows: DataFrame, keys: list[str], payload: list[str]) -> DataFrame:
     """Per key, the payload of the row with the largest load position, and the row count."""
     g = rows.groupBy(*keys).agg(

@@ -83,3 +83,19 @@ def test_versions_close_on_change(spark, tmp_path):
     h.apply(raw, loads_per_step=1)
     got = sorted((r["version"], str(r["net_cost"]), r["valid_from"], r["valid_to"], r["is_current"]) for r in h.table().collect())
     assert got == [(1, "1.0000", t[0], t[2], False), (2, "2.0000", t[2], t[3], False), (3, "1.0000", t[3], None, True)]
+
+
+def test_unfinished_step_stays_invisible(spark, raw, loads, tmp_path):
+    store = TableStore(spark, str(tmp_path / "m"))
+    m = merges.InsertOnlyMerge(store, "silver", REVENUES, KEYS)
+    m.apply(raw.where(F.col("_ingested_at") <= loads[1]))
+    # a step that wrote its rows but stopped before committing its load log
+    real_commit = m.log.commit
+    m.log.commit = lambda run_id, batch: (_ for _ in ()).throw(RuntimeError("stopped"))
+    with pytest.raises(RuntimeError):
+        m.apply(raw.where(F.col("_ingested_at") <= loads[3]))
+    m.log.commit = real_commit
+    resumed = merges.InsertOnlyMerge(store, "silver", REVENUES, KEYS)
+    resumed.apply(raw)
+    expected = cleaning.clean_feed(raw, REVENUES, HISTORY)
+    assert_same_rows(rows_of_spark(resumed.table()), rows_of_spark(expected))
