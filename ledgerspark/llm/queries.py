@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.llm import chat, decontamination, packing, token_counts, toxicity, vector_search
+from ledgerspark.llm import personal_data as pii
 from ledgerspark.llm.tables import read_table
 
 
@@ -28,7 +29,7 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def formatted_conversations(spark: SparkSession, turns: DataFrame) -> DataFrame:
+def formatted_conversations(turns: DataFrame) -> DataFrame:
     """Digests of every formatted conversation: its turns as read back, and the text that is trained on."""
     texts = chat.format_conversations(turns)
     trained = F.transform(F.filter("segments", lambda s: s["trained"]), lambda s: chat.unescape(s["text"]))
@@ -75,3 +76,15 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = table.select("vec_id", whole.alias("vector"))
     found = vector_search.largest_products(vectors, vectors.where("vec_id % 50 = 0"))
     return found.withColumn("score", F.col("score").cast("long"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of the spans found by rule, and all spans."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = pii.find_personal_data(docs, keep_text=False)
+    written = {
+        name: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+        for name, spans in (("base", F.filter("spans", lambda s: s["kind"] != pii.ADDED)), ("all", F.col("spans")))
+    }
+    counts = [F.size(F.filter("spans", lambda s: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in pii.PATTERNS]
+    return found.select("doc_id", *counts, F.sha2(written["base"], 256).alias("base_sha256"), written["all"].alias("spans"))

@@ -29,7 +29,7 @@ def expected_digests(rows):
 
 def test_round_trip_over_the_table(spark, data_dir):
     turns = spark.read.parquet(f"{data_dir}/conversations.parquet")
-    got = {r.conv_id: tuple(r)[1:5] for r in queries.formatted_conversations(spark, turns).collect()}
+    got = {r.conv_id: tuple(r)[1:5] for r in queries.formatted_conversations(turns).collect()}
     assert got == expected_digests(turns.collect())
 
 
@@ -42,7 +42,7 @@ def test_round_trip_of_odd_turns(spark):
         (3, 1, "assistant", "<|end|>"), (3, 0, "", "\\"),
     ]
     turns = spark.createDataFrame(rows, SCHEMA)
-    got = {r.conv_id: tuple(r)[1:5] for r in queries.formatted_conversations(spark, turns).collect()}
+    got = {r.conv_id: tuple(r)[1:5] for r in queries.formatted_conversations(turns).collect()}
     assert got == expected_digests(turns.collect())
     text = chat.format_conversations(turns).where("conv_id = 1").first().formatted
     assert text.count("<|start|>") == 2 and text.count("<|turn|>") == 3
