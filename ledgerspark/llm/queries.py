@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.llm import chat, decontamination, packing, token_counts, toxicity, vector_search
 from ledgerspark.llm import personal_data as pii
+from ledgerspark.llm import similar_documents as groups
 from ledgerspark.llm.tables import read_table
 
 
@@ -88,3 +89,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     counts = [F.size(F.filter("spans", lambda s: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in pii.PATTERNS]
     return found.select("doc_id", *counts, F.sha2(written["base"], 256).alias("base_sha256"), written["all"].alias("spans"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups: documents that share nine tenths of their three-word runs."""
+    return groups.group_similar(read_table(spark, data_dir, "documents"), words=3, percent=90)
