@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import chat, decontamination, packing, token_counts, toxicity, vector_search
+from ledgerspark.llm import chat, decontamination, language_model, packing, token_counts, toxicity, vector_search
 from ledgerspark.llm import personal_data as pii
 from ledgerspark.llm import similar_documents as groups
 from ledgerspark.llm.tables import read_table
@@ -94,3 +94,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups: documents that share nine tenths of their three-word runs."""
     return groups.group_similar(read_table(spark, data_dir, "documents"), words=3, percent=90)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document, learned from four fifths of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", (fold("doc_id", 5) == 1).alias("held_out"))
+    return language_model.score_documents(docs, ~F.col("held_out"))

@@ -14,6 +14,7 @@ _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 _BYTE[_SPACE] = 0
 _BASE, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 _BLOCK = 4096
+_PART = 4_000_000  # bytes hashed at a time, which bounds the memory
 with np.errstate(over="ignore"):
     _POWERS = np.cumprod(np.full(_BLOCK, _BASE, np.uint64))
 
@@ -32,9 +33,15 @@ def word_bounds(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_hashes(raw: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The hash of each word of lower-case bytes ``raw``."""
+    """The hash of each word of lower-case bytes ``raw``; long texts go a part at a time."""
     if not len(begins):
         return np.zeros(0, np.uint64)
+    part = (begins - begins[0]) // _PART
+    cuts = np.flatnonzero(np.diff(part)) + 1
+    return np.concatenate([_hash_part(raw[:e[-1]], b, e) for b, e in zip(np.split(begins, cuts), np.split(ends, cuts))])
+
+
+def _hash_part(raw: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
     place = np.arange(begins[0], len(raw)) - np.repeat(begins, np.diff(np.append(begins, len(raw))))
     values = _BYTE[raw[begins[0]:]] * _POWERS[place % _BLOCK]
     if (ends - begins).max() > _BLOCK:
