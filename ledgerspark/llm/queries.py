@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.llm import chat, decontamination, language_model, packing, token_counts, toxicity, vector_search
 from ledgerspark.llm import personal_data as pii
+from ledgerspark.llm import repeated_text as repeats
 from ledgerspark.llm import similar_documents as groups
 from ledgerspark.llm.tables import read_table
 
@@ -100,3 +101,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability of every document, learned from four fifths of them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", (fold("doc_id", 5) == 1).alias("held_out"))
     return language_model.score_documents(docs, ~F.col("held_out"))
+
+
+def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without the passages of 100 bytes or more that appear earlier."""
+    left = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
