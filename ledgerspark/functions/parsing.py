@@ -28,14 +28,17 @@ STRIP_CHARACTERS = (
 # currency signs, parentheses, suffixes and inner spaces fail.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-# Common shapes that parse exactly without wide decimal arithmetic: an amount
-# with at most 14 integer and 4 fractional digits (no rounding, always below
-# the limit), and a whole year with an optional all-zero fraction.
+# Common shapes that a plain cast parses exactly: an amount with at most 14
+# integer and 4 fractional digits (no rounding, always below the limit), and a
+# whole number with an optional all-zero fraction.
 PLAIN_AMOUNT_PATTERN = r"^[+-]?[0-9]{1,14}(\.[0-9]{0,4})?$"
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]{1,15}(\.0*)?$"
+WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
 
 AMOUNT_TYPE = "decimal(18,4)"
 AMOUNT_LIMIT = 10**14
+# Rounding half-up to four places looks at the fifth digit only, so the rest is cut off first.
+SURPLUS_DIGITS = r"(\.[0-9]{5})[0-9]+$"
+ZERO_PATTERN = r"^[+-]?(0+\.?0*|\.0+)[eE].*$"
 
 
 def _col(c: Column | str) -> Column:
@@ -59,8 +62,8 @@ def parse_amount(c: Column | str, data_type: str = AMOUNT_TYPE) -> Column:
     to four places and becomes NULL from 1e14 in absolute value.
     """
     s = F.replace(strip_text(c), F.lit(","), F.lit(""))
-    wide = s.try_cast("decimal(38,18)")
-    rounded = F.round(wide, 4)
+    exact = F.regexp_replace(F.regexp_replace(s, SURPLUS_DIGITS, "$1"), ZERO_PATTERN, "0")
+    rounded = F.round(exact.try_cast("decimal(38,18)"), 4)
     return F.when(s.rlike(PLAIN_AMOUNT_PATTERN), s.try_cast(data_type)).when(
         s.rlike(NUMBER_PATTERN) & (F.abs(rounded) < F.lit(AMOUNT_LIMIT)),
         rounded.cast(data_type),
@@ -79,10 +82,10 @@ def parse_year(c: Column | str) -> Column:
     Commas are not removed, so ``2,023`` is NULL, as is a fractional year.
     """
     s = strip_text(c)
-    d = s.try_cast("decimal(38,10)")
+    d = F.regexp_replace(s, ZERO_PATTERN, "0").try_cast("decimal(38,10)")
     return F.when(s.rlike(WHOLE_NUMBER_PATTERN), F.substring_index(s, ".", 1).try_cast("bigint")).when(
-        s.rlike(NUMBER_PATTERN) & (d == F.floor(d)) & (F.abs(d) < F.lit(10**15)),
-        d.cast("bigint"),
+        s.rlike(NUMBER_PATTERN) & s.rlike(r"[eE]|^[+-]?\.0+$") & (d == F.floor(d)),
+        d.cast("decimal(38,0)").try_cast("bigint"),
     )
 
 

@@ -34,8 +34,10 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_numbe
     """Add ``name``: the 1-based position of each row in ``order``."""
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    ided = ranged.withColumn("_mid", F.monotonically_increasing_id())
+    # A number of its own for each row lets equal values go to several partitions.
+    order = [*order, F.col("_tie")]
+    ranged = df.withColumn("_tie", F.monotonically_increasing_id()).repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ided = ranged.drop("_tie").withColumn("_mid", F.monotonically_increasing_id())
     ided = ided.withColumn("_pid", F.shiftright("_mid", _LOW_BITS)).withColumn(
         "_pos", F.col("_mid").bitwiseAND(F.lit((1 << _LOW_BITS) - 1))
     )

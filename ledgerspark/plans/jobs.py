@@ -9,6 +9,8 @@ store tables write them under the session's shared work folder (see
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.operators import analysis, cash, cleaning, merges, profiling, quality, statistics
@@ -22,7 +24,7 @@ from ledgerspark.streaming import rollups as srollups
 
 
 def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one landed table ``<data_dir>/<name>.parquet``, spread over the cluster's cores."""
+    """Read one landed table ``<data_dir>/<name>.parquet``."""
     return files.read_parquet(spark, f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -366,15 +368,20 @@ def period_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """History fact totals against history Silver totals per feed and fiscal year."""
-    g = gold(spark, data_dir, HISTORY)
+    store, run = gold_run(spark, data_dir, HISTORY)
+    return reconcile_stored(store, run)
+
+
+def reconcile_stored(store: tables.TableStore, run: str) -> DataFrame:
+    """Compare the facts of a run as they were stored, so that a join that lost or doubled rows shows."""
     return analysis.history_reconciliation(
         {
-            "revenues": (silver(spark, data_dir, "revenues", HISTORY), "net_cost"),
-            "outlays": (silver(spark, data_dir, "outlays", HISTORY), "consol_cost"),
+            "revenues": (store.read("silver_revenues", run), "net_cost"),
+            "outlays": (store.read("silver_outlays", run), "consol_cost"),
         },
         {
-            "revenues": (g.fct_revenue, "department_count", "net_cost_current_month"),
-            "outlays": (g.fct_outlays, "account_name_count", "consol_cost_current_month"),
+            "revenues": (store.read("fct_revenue", run), "department_count", "net_cost_current_month"),
+            "outlays": (store.read("fct_outlays", run), "account_name_count", "consol_cost_current_month"),
         },
     )
 
@@ -471,13 +478,19 @@ def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- Incremental maintenance -------------------------------------------------
 
-def _merge_store(spark: SparkSession, purpose: str) -> tables.TableStore:
-    return tables.TableStore(spark, tables.scratch_folder(spark, purpose))
+def state_folder(spark: SparkSession, purpose: str, data_dir: str) -> str:
+    """Where a job keeps what it has applied of one source, from call to call."""
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{tables.work_dir(spark)}/state/{purpose}/{source}"
+
+
+def _merge_store(spark: SparkSession, purpose: str, data_dir: str) -> tables.TableStore:
+    return tables.TableStore(spark, state_folder(spark, purpose, data_dir))
 
 
 def incremental_silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """History Silver revenues kept current by inserting each load's new records."""
-    m = merges.InsertOnlyMerge(_merge_store(spark, "incremental_silver_merge"), "silver_revenues_history",
+    m = merges.InsertOnlyMerge(_merge_store(spark, "incremental_silver_merge", data_dir), "silver_revenues_history",
                                REVENUES, list(REVENUES.history_keys))
     m.apply(read_landed(spark, data_dir, "revenues"))
     return m.table()
@@ -485,7 +498,7 @@ def incremental_silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_restated_revenues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver revenues upserted by key: the latest restatement wins."""
-    m = merges.UpsertMerge(_merge_store(spark, "latest_restated_revenues"), "revenues_latest",
+    m = merges.UpsertMerge(_merge_store(spark, "latest_restated_revenues", data_dir), "revenues_latest",
                            REVENUES, list(REVENUES.history_keys))
     m.apply(read_landed(spark, data_dir, "revenues"))
     return m.table()
@@ -493,7 +506,7 @@ def latest_restated_revenues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restatement_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every amount version of each net-cost record, with validity intervals."""
-    h = merges.VersionHistory(_merge_store(spark, "restatement_versions"), "revenue_versions",
+    h = merges.VersionHistory(_merge_store(spark, "restatement_versions", data_dir), "revenue_versions",
                               REVENUES, list(REVENUES.history_keys))
     h.apply(read_landed(spark, data_dir, "revenues"))
     return h.table()
@@ -508,7 +521,7 @@ def _stream_of(spark: SparkSession, data_dir: str, name: str):
 
 def streaming_page_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land saved pages as a stream; returns the current records of every page."""
-    root = tables.scratch_folder(spark, "streaming_page_landing")
+    root = state_folder(spark, "streaming_page_landing", data_dir)
     store = tables.TableStore(spark, f"{root}/tables")
     writer = landing.page_landing_stream(_stream_of(spark, data_dir, "api_pages"),
                                          read_landed(spark, data_dir, "feed_config"), store, refresh.DEFAULT_SOURCE)
@@ -518,7 +531,7 @@ def streaming_page_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_monthly_net_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly net cost per agency maintained from the raw feed as a stream."""
-    root = tables.scratch_folder(spark, "streaming_monthly_net_cost")
+    root = state_folder(spark, "streaming_monthly_net_cost", data_dir)
     store = tables.TableStore(spark, f"{root}/tables")
     writer, sink = srollups.monthly_net_cost_stream(_stream_of(spark, data_dir, "revenues"), REVENUES, store)
     srollups.run_to_end(writer, f"{root}/checkpoint")
@@ -527,7 +540,7 @@ def streaming_monthly_net_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_outlays_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly operations rollup maintained from the raw feed as a stream."""
-    root = tables.scratch_folder(spark, "streaming_outlays_rollup")
+    root = state_folder(spark, "streaming_outlays_rollup", data_dir)
     store = tables.TableStore(spark, f"{root}/tables")
     writer, sink = srollups.outlays_rollup_stream(_stream_of(spark, data_dir, "outlays"), OUTLAYS, store)
     srollups.run_to_end(writer, f"{root}/checkpoint")

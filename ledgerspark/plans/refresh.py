@@ -66,10 +66,10 @@ def ingest(store: TableStore, api_pages: DataFrame, feed_config: DataFrame, run_
     landed = store.read(LANDING, run_id)
     keys = pg.record_keys(landed)
     counts: dict[str, int] = {}
-    for feed in sorted(r["feed"] for r in feed_config.select("feed").collect()):
-        feed_keys = keys.get(feed, [])
-        if not feed_keys:
-            raise ValueError(f"feed {feed!r} has no records; refusing to replace its raw table with an empty one")
+    amounts = {r["feed"]: r["amount_field"] for r in feed_config.select("feed", "amount_field").collect()}
+    for feed in sorted(amounts):
+        # A feed without records gets an empty table with the declared columns.
+        feed_keys = keys.get(feed) or [*pg.RECORD_COLUMNS, amounts[feed], *pg.TRAILING_COLUMNS]
         table = pg.feed_table(landed, feed, feed_keys, F.col("_ingested_at"), F.col("_source"))
         obs = Observation(f"bronze_{feed}")
         store.write(table.observe(obs, F.count(F.lit(1)).alias("rows")), f"bronze_{feed}", run_id)
@@ -153,8 +153,6 @@ def build_gold(store: TableStore, run_id: str, profile: str = PARITY) -> dict[st
     """
     silver = {name: store.read(f"silver_{name}", run_id) for name in FEEDS}
     g = models.build_models(silver["revenues"], silver["outlays"], silver["cash_balance"], profile)
-    for name, df in g.views().items():
-        publish_view(df, name)
     counts: dict[str, int] = {}
     obs = Observation("dim_fiscal_period")
     store.write(g.dim_fiscal_period.observe(obs, F.count(F.lit(1)).alias("rows")), "dim_fiscal_period", run_id)
@@ -169,6 +167,9 @@ def build_gold(store: TableStore, run_id: str, profile: str = PARITY) -> dict[st
         store.write(df.observe(o, F.count(F.lit(1)).alias("rows")), name, run_id)
         counts[name] = int(o.get["rows"])
     store.write_marker(GOLD_COMMITS, run_id, profile)
+    # Only now, so that views never mix a new run with the marts of an old one.
+    for name, df in g.views().items():
+        publish_view(df, name)
     for name in ("dim_fiscal_period", "fct_revenue", "fct_outlays"):
         publish_view(store.read(name, run_id), name)
     return counts

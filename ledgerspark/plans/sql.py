@@ -41,8 +41,8 @@ def _year(x: str) -> str:
     s = _strip(x)
     d = f"TRY_CAST({s} AS DECIMAL(38,10))"
     return (
-        f"CASE WHEN regexp_full_match({s}, '{_NUMBER}') AND {d} = floor({d}) AND abs({d}) < 1e15 "
-        f"THEN CAST({d} AS BIGINT) END"
+        f"CASE WHEN regexp_full_match({s}, '{_NUMBER}') AND {d} = floor({d}) "
+        f"THEN TRY_CAST({d} AS BIGINT) END"
     )
 
 

@@ -1,37 +1,17 @@
-"""Reading landed Parquet tables with enough parallelism for CPU-heavy parsing.
-
-A landed table that is a single small file (or one row group) scans in one
-or two tasks, and every typed column is parsed inside that scan.  When the
-scan yields fewer partitions than the cluster runs tasks at once, the rows
-are spread by a hash of their leading column first.  Large inputs already scan in many partitions
-and are returned untouched, so no shuffle is added where it is not needed.
-"""
+"""Reading landed Parquet tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-_SCAN_WIDTH: dict[tuple[str, str], int] = {}
-
-
-def scan_partitions(df: DataFrame) -> int:
-    """Number of partitions the scan produces (planning only, no job)."""
-    return df._jdf.queryExecution().executedPlan().execute().getNumPartitions()
-
-
-def read_parquet(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
-    """Read a Parquet table, spreading it when its scan is narrower than the cluster.
+def read_parquet(spark: SparkSession, path: str, spread: int | None = None) -> DataFrame:
+    """Read a Parquet table; with ``spread``, deal its rows to that many partitions first.
 
-    The scan width is measured once per path and session.
+    A table that is one small file scans in one task, and every typed column is
+    parsed in there.  Spreading it costs a shuffle of the whole table, so it is
+    off unless the caller knows that the table is small and narrow.
     """
     df = spark.read.parquet(path)
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    key = (spark.sparkContext.applicationId, path)
-    if key not in _SCAN_WIDTH:
-        _SCAN_WIDTH[key] = scan_partitions(df)
-    if _SCAN_WIDTH[key] < want:
-        # Hash on the leading column (a row key in landed tables): unlike a
-        # round-robin split it needs no sort to be repeatable on task retry.
-        return df.repartition(want, df.columns[0])
-    return df
+    # By the leading column, a row key: unlike a round-robin split this needs no sort to be repeatable.
+    return df.repartition(spread, df.columns[0]) if spread else df

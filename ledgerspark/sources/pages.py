@@ -18,7 +18,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Declared page body schema: a data array of flat records and the page count.
-PAGE_BODY_SCHEMA = "data array<map<string,string>>, meta struct<`total-pages`:bigint>"
+PAGE_BODY_SCHEMA = "page struct<data:array<map<string,string>>, meta:struct<`total-pages`:string>>, complete boolean"
+
+# What comes before the next bare number (strings are skipped whole), and that number.
+_NUMBER = r'\G((?:[^"0-9-]|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 
 # Raw record columns every Bronze row carries, in output order.
 RECORD_COLUMNS = (
@@ -39,9 +42,19 @@ _PAGE_BITS = 24
 
 
 def decode(pages: DataFrame) -> DataFrame:
-    """Add ``page`` (the parsed body) and ``decodable`` (a JSON object with a data array)."""
-    parsed = F.from_json(F.col("body"), PAGE_BODY_SCHEMA)
-    return pages.withColumn("page", parsed).withColumn("decodable", F.col("page.data").isNotNull())
+    """Add ``page`` (the parsed body) and ``decodable`` (a JSON object with a data array, and nothing behind it).
+
+    Bare numbers are quoted before parsing, so that they land digit by digit as
+    sent.  The body is parsed inside an object with a last field of its own,
+    which is reached only if the body ends where its object ends.
+    """
+    exact = F.regexp_replace("body", _NUMBER, r'$1"$2"')
+    parsed = F.from_json(F.concat(F.lit('{"page":'), exact, F.lit(',"complete":true}')), PAGE_BODY_SCHEMA)
+    decodable = F.col("_parsed.page.data").isNotNull() & F.coalesce("_parsed.complete", F.lit(False))
+    return (
+        pages.withColumn("_parsed", parsed).withColumn("page", F.col("_parsed.page"))
+        .withColumn("decodable", decodable).drop("_parsed")
+    )
 
 
 def configured_pages(api_pages: DataFrame, feed_config: DataFrame) -> DataFrame:
@@ -138,10 +151,22 @@ def record_keys(recs: DataFrame) -> dict[str, list[str]]:
 
 
 def feed_table(recs: DataFrame, feed: str, keys: list[str], ingested_at: Column, source: Column) -> DataFrame:
-    """One feed's raw table: load order, a text column per record key, lineage."""
+    """One feed's raw table: load order, a text column per record key, lineage.
+
+    Keys that differ only in case get columns of their own: the first in text
+    order keeps its name, the next ones end in ``_2``, ``_3`` and so on.
+    """
+    taken = {"_ingest_order", "_ingested_at", "_source"}
+    names = {}
+    for k in sorted(keys):
+        n = 1
+        while (name := k if n == 1 else f"{k}_{n}").lower() in taken:
+            n += 1
+        taken.add(name.lower())
+        names[k] = name
     return recs.where(F.col("feed") == feed).select(
         load_order(F.col("year_index"), F.col("page_number"), F.col("record_pos")).alias("_ingest_order"),
-        *[F.col("rec")[k].alias(k) for k in keys],
+        *[F.col("rec")[k].alias(names[k]) for k in keys],
         ingested_at.cast("timestamp").alias("_ingested_at"),
         source.cast("string").alias("_source"),
     )
@@ -163,7 +188,7 @@ def page_audit(api_pages: DataFrame, feed_config: DataFrame) -> DataFrame:
         F.count_if(F.col("http_status") != 200).alias("failed_fetches"),
         F.count_if((F.col("http_status") == 200) & ~F.col("decodable")).alias("bad_bodies"),
         F.count_distinct(F.when(good, F.col("page_number"))).alias("pages_present"),
-        F.max(F.when(good, F.col("page.meta.`total-pages`"))).alias("total_pages"),
+        F.max(F.when(good, F.col("page.meta.`total-pages`").try_cast("bigint"))).alias("total_pages"),
     )
     # Good pages inside 1..total_pages; the bound is only known per slice.
     good_pages = pages.where(good).select("feed", "fiscal_year", "page_number").distinct()

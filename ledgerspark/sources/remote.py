@@ -68,7 +68,7 @@ class _Client:
         self.base_url = options.get("base_url", "").rstrip("/")
         self.transport = options.get("transport", "http")
         self.timeout = float(options.get("timeout_seconds", "30"))
-        self.retries = int(options.get("retries", "0"))
+        self.retries = int(options.get("retries", "2"))
         self.year_filter = options.get("year_filter", "record_fiscal_year:eq:{year}")
         self.sort = options.get("sort", "record_date")
         self.size_param = options.get("page_size_param", "page[size]")
@@ -107,12 +107,13 @@ class PagedStatementsReader(DataSourceReader):
         requests = []
         for s in self.slices:
             status, body = client.get(s["endpoint"], s["fiscal_year"], 1, int(s["page_size"]))
-            total = 1
-            if status == 200 and body:
-                try:
-                    total = max(1, int(json.loads(body).get("meta", {}).get("total-pages") or 1))
-                except (ValueError, AttributeError):
-                    total = 1
+            try:
+                if status != 200:
+                    raise ValueError(f"status {status}")
+                total = max(1, int(json.loads(body)["meta"]["total-pages"]))
+            except (ValueError, KeyError, TypeError) as err:
+                # Without it the number of pages is unknown, and guessing would lose pages silently.
+                raise RuntimeError(f"no page count from page 1 of {s['endpoint']} for {s['fiscal_year']}: {err}") from err
             for page in range(1, total + 1):
                 requests.append((s["endpoint"], s["fiscal_year"], page, int(s["page_size"])))
         n = max(1, min(self.max_partitions, len(requests)))

@@ -9,9 +9,10 @@ Saved fetches arrive as Parquet files; each micro-batch is decoded and split:
 
 Batch output folders are named after the batch id and overwritten on replay,
 so a restart from the checkpoint neither loses nor repeats a fetch.  The log
-keeps every good fetch; the current records of a page are those of its
-latest good fetch (ties to the larger ``fetch_id``), which is how a newer
-fetch replaces a page's records without rewriting the log.
+keeps the records of every good fetch, and a second log the fetches themselves,
+empty ones included.  The current records of a page are those of its latest good
+fetch (ties to the larger ``fetch_id``), which is how a newer fetch replaces a
+page's records, or removes them, without rewriting the log.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from ledgerspark.sources import pages as pg
 from ledgerspark.sources.tables import TableStore
 
 RECORDS = "page_records"
+FETCHES = "good_fetches"
 QUARANTINE = "quarantined_pages"
 
 
@@ -41,6 +43,8 @@ def page_landing_stream(stream: DataFrame, feed_config: DataFrame, store: TableS
         )
         bad.write.mode("overwrite").parquet(f"{store.table_path(QUARANTINE)}/{part}")
         good = pages.where(F.col("decodable")).withColumn("records", F.col("page.data"))
+        good.select("endpoint", "fiscal_year", "page_number", "fetch_id", "fetched_at").write.mode("overwrite").parquet(
+            f"{store.table_path(FETCHES)}/{part}")
         recs = pg.records(good)
         rows = pg.bronze_rows(recs, F.col("fetched_at"), F.lit(source), extra=("fetch_id", "endpoint"))
         rows.write.mode("overwrite").partitionBy("feed").parquet(f"{store.table_path(RECORDS)}/{part}")
@@ -52,10 +56,9 @@ def current_records(store: TableStore) -> DataFrame:
     """Records of the latest good fetch of every landed page."""
     spark = store.spark
     log = spark.read.parquet(store.table_path(RECORDS))
-    fetches = log.select("endpoint", "fiscal_year_requested", "page_number", "fetch_id",
-                         F.col("_ingested_at").alias("_fetched_at")).distinct()
-    w = Window.partitionBy("endpoint", "fiscal_year_requested", "page_number").orderBy(
-        F.col("_fetched_at").desc(), F.col("fetch_id").desc()
+    fetches = spark.read.parquet(store.table_path(FETCHES))
+    w = Window.partitionBy("endpoint", "fiscal_year", "page_number").orderBy(
+        F.col("fetched_at").desc(), F.col("fetch_id").desc()
     )
     latest = fetches.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(
         F.col("fetch_id").alias("_latest_fetch")

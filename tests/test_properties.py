@@ -56,7 +56,7 @@ def py_year(s):
     if s is None or not NUMBER.fullmatch(s):
         return None
     v = Decimal(s)
-    if abs(v) >= Decimal("1e15") or v != v.to_integral_value():
+    if abs(v) >= 2**63 or v != v.to_integral_value():
         return None
     return int(v)
 
