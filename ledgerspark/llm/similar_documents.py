@@ -28,13 +28,19 @@ from ledgerspark.llm.word_hashes import mixed, shingles
 
 BAND = 3  # min-hashes in a band
 GROUP = 32  # documents in a group
+SKETCHED = 50_000  # tokens min-hashed at a time
 
 
-def signature(tokens: np.ndarray, seeds: np.ndarray) -> list[int]:
-    """One number per band of min-hashes."""
-    least = np.array([(tokens * s ^ (tokens * s >> np.uint64(32))).min() for s in seeds])
-    bands = mixed(least.reshape(-1, BAND) * np.array([1, 3, 5], np.uint64)[:BAND]).sum(axis=1, dtype=np.uint64)
-    return mixed(bands + np.arange(len(bands), dtype=np.uint64)).view(np.int64).tolist()
+def signatures(sets: list[np.ndarray], seeds: np.ndarray) -> Iterator[list[int]]:
+    """For each set, one number per band of min-hashes."""
+    tokens, begins = np.concatenate(sets), np.cumsum([0, *map(len, sets)])[:-1]
+    least = np.empty((len(sets), len(seeds)), np.uint64)
+    for k, seed in enumerate(seeds):
+        hashed = tokens * seed
+        hashed ^= hashed >> np.uint64(32)
+        least[:, k] = np.minimum.reduceat(hashed, begins)
+    bands = mixed(least.reshape(len(sets), -1, BAND) * np.array([1, 3, 5], np.uint64)[:BAND]).sum(axis=2, dtype=np.uint64)
+    yield from mixed(bands + np.arange(bands.shape[1], dtype=np.uint64)).view(np.int64).tolist()
 
 
 def linked(sets: list[np.ndarray], asking: np.ndarray, asked: np.ndarray, percent: int) -> np.ndarray:
@@ -65,7 +71,9 @@ def linked(sets: list[np.ndarray], asking: np.ndarray, asked: np.ndarray, percen
         overlap = np.add.reduceat(union[found], begins, dtype=np.int32)
         for g, members in enumerate(some):
             opened = np.flatnonzero(overlap[:, g] >= needed)
-            if not len(opened) or (len(opened) == 1 and len(members) == 1 and asking[opened[0]] == members[0]):
+            if len(np.unique(root[members])) == 1:  # documents that are joined with all members have nothing to add
+                opened = opened[root[asking[opened]] != root[members[0]]]
+            if not len(opened):
                 continue
             held = np.zeros((len(words), len(members)), np.uint8)
             for m, i in enumerate(members):
@@ -98,11 +106,19 @@ def group_similar(
 
     def sketch(batch: pa.RecordBatch) -> dict:
         made = {"n_shingles": [], "_set": [], "_bands": []}
-        for value in batch.column("_text"):
+        held: list[np.ndarray] = []
+        size = 0
+        texts = batch.column("_text")
+        for i, value in enumerate(texts, 1):
             tokens = shingles(value.as_py(), words)
             made["n_shingles"].append(len(tokens))
             made["_set"].append(mixed(tokens).sum(dtype=np.uint64).tobytes() + np.bitwise_xor.reduce(tokens).tobytes() if len(tokens) else None)
-            made["_bands"].append(signature(tokens, seeds) if len(tokens) else None)
+            held.append(tokens)
+            size += len(tokens)
+            if i == len(texts) or size > SKETCHED:
+                some = signatures([t for t in held if len(t)], seeds) if size else iter(())
+                made["_bands"].extend(next(some) if len(t) else None for t in held)
+                held, size = [], 0
         return made
 
     rows = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
