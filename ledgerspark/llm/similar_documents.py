@@ -46,6 +46,8 @@ def signatures(sets: list[np.ndarray], seeds: np.ndarray) -> Iterator[list[int]]
 def linked(sets: list[np.ndarray], asking: np.ndarray, asked: np.ndarray, percent: int) -> np.ndarray:
     """For each set, the smallest place that links lead to, over all links between ``asking`` and ``asked``."""
     root = np.arange(len(sets))
+    if not len(asking) or not len(asked):  # few, long documents leave some blocks empty
+        return root
     size = np.array([len(s) for s in sets])
     asked = asked[np.lexsort([[int(sets[i][min(k, size[i] - 1)]) for i in asked] for k in (1, 0)])]
     words = np.unique(np.concatenate([sets[i] for i in asked]))

@@ -65,6 +65,15 @@ def test_edited_copies_and_odd_rows_in_any_blocks(spark):
     assert group_similar(table.limit(0)).count() == 0
 
 
+def test_few_long_documents_in_many_blocks(spark):
+    base = [f"w{i}" for i in range(3000)]
+    rows = [(1, " ".join(base)), (2, " ".join([*base[:-5], "x"])), (3, " ".join(base[::-1]))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    for block in (4_000, 500):  # some blocks hold no document
+        got = group_similar(table, words=3, percent=90, block_tokens=block)
+        assert sorted(map(tuple, got.collect())) == compare_all(rows)
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(10, 200)] + [(500, 300), (300, 400), (7, 7)]
     got = {r.node: r.root for r in connected(spark.createDataFrame(edges, "a long, b long")).collect()}
