@@ -1,35 +1,36 @@
-"""Document scores from a probabilistic suffix tree.
-
-The tree predicts each word from the words before it.  Its symbols are the most
-frequent words and, for all others, classes by their last letter.  A context of
-one or two symbols becomes a state only if it is frequent and what follows it
-differs clearly from what follows the shorter context; its distribution is
-smoothed with that of the shorter one.  Each word is scored in the longest state
-that ends before it, times its share of its class.
-
-All counts cover the whole corpus.  The word scores that are needed most (their
-number is bounded) are looked up in memory; the rest, in which no word is
-frequent, meet their scores in a join.
+"""Document scores from a probabilistic suffix tree over words.
+
+The tree predicts each word from the words before it.  A context, the last one,
+two, three ... words, becomes a state if it is frequent and what follows it
+differs clearly from what follows the next shorter state.  A word counts in a
+state from its second occurrence on; the first ones of all words are the weight
+of the shorter state's distribution.
+
+Contexts grow by one word at a time, without a greatest length, for as long as
+a longer one could still tell something.  They are counted, judged and kept in
+tables.  A document's score is the sum of its words' values under plain word
+counts and of what each state changes about them.  The values that are needed
+most (their number is bounded) are looked up in memory; the rest meet their
+documents in a join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.tables import map_batches, stage
-from ledgerspark.llm.word_hashes import word_bounds, word_hashes
+from ledgerspark.llm.word_hashes import mixed, word_bounds, word_hashes
 
-#: Symbols: 0 before the text, then frequent words, classes of other words by last letter, and the end of the text.
-BITS, FREQUENT, CLASSES = 7, 94, 32
-FIRST_CLASS, END = FREQUENT + 1, FREQUENT + 1 + CLASSES
-SYMBOLS = 1 << BITS
+BETWEEN = 0x5BD1E995C6A4A793  # stands between texts: what follows the last word, and what is in front of the first
+MOST_SLOTS = 1 << 21  # of 64 marks each
+GROUP = 1_000_000  # words handled at a time
 
 
 def text_groups(texts: pa.Array, group_bytes: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -45,120 +46,173 @@ def text_groups(texts: pa.Array, group_bytes: int) -> Iterator[tuple[np.ndarray,
             held, size = [], 0
 
 
-@dataclass
-class SuffixTree:
-    """``state``: the longest state for each pair of symbols before a word; ``log10``: its distribution."""
+def marks(hashes: DataFrame, slots: int) -> np.ndarray:
+    """64 bits in each of ``slots`` (a power of two), of which each hash ``h`` sets one; others may share it."""
+    bit = F.shiftrightunsigned("h", 21).bitwiseAND(F.lit(63)).cast("int")
+    rows = hashes.groupBy(F.col("h").bitwiseAND(F.lit(slots - 1)).alias("slot")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits")).toArrow()
+    out = np.zeros(slots, np.uint64)
+    out[rows["slot"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+    return out
 
-    frequent: np.ndarray  # sorted hashes of the words that are symbols
-    state: np.ndarray
-    log10: np.ndarray
 
-    def score(self, symbols: np.ndarray) -> np.ndarray:
-        """log10 probability of each symbol from the third on, after the two before it."""
-        return self.log10[self.state[symbols[:-2] << BITS | symbols[1:-1]], symbols[2:]]
+def marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """False for hashes that are surely not among those that were marked."""
+    own = bits[hashes & np.uint64(len(bits) - 1)] >> (hashes >> np.uint64(21) & np.uint64(63))
+    return (own & np.uint64(1)).astype(bool)
 
 
-def as_symbols(frequent: np.ndarray, hashes: np.ndarray, last: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The words of several texts as symbols, each text with two 0 before and an END behind; and where texts begin."""
-    own = FIRST_CLASS + (last % CLASSES).astype(np.int64)
-    if len(frequent):
-        at = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
-        own = np.where(frequent[at] == hashes, at + 1, own)
-    texts = len(edges) - 1
-    out = np.zeros(len(own) + 3 * texts, np.int64)
-    begins = edges[:-1] + 3 * np.arange(texts)
-    out[np.arange(len(own)) + 2 + 3 * np.repeat(np.arange(texts), np.diff(edges))] = own
-    out[np.append(begins[1:], len(out)) - 1] = END
-    return out, begins
+def word_groups(lists: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Texts a group at a time: the hashes of their words, and where each text begins and the last one ends."""
+    edges = lists.offsets.to_numpy()
+    values = lists.values.to_numpy().view(np.uint64)
+    first = 0
+    while first < len(lists):
+        last = max(first + 1, int(np.searchsorted(edges, edges[first] + GROUP, "right")) - 1)
+        yield values[edges[first]:edges[last]], edges[first:last + 1] - edges[first]
+        first = last
 
 
-def build_tree(frequent: np.ndarray, counts: np.ndarray, state_share: float = 1e-5, least_gain: float = 60.0) -> SuffixTree:
-    """``counts``: how often each symbol follows each pair of symbols.
+def contexts(words: np.ndarray, edges: np.ndarray, growing: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For lengths 1, 2, ...: places of words, their contexts of that length, and the words in the next shorter context and in this one.
 
-    A context becomes a state if it holds at least ``state_share`` of all words
-    and knowing it makes what follows less surprising than in the next shorter
-    state, by ``least_gain`` nats over all its occurrences.
+    Goes on where the shorter context is marked in ``growing``, at most to the beginning of the text.
     """
-    possible = np.arange(SYMBOLS) > 0
-    root = (counts.sum(axis=(0, 1)) + 0.5) * possible
-    rows = [root / root.sum()]
-    state = np.zeros((SYMBOLS, SYMBOLS), np.int64)
-
-    least = max(1, state_share * counts.sum())
-
-    def grow(seen: np.ndarray, shorter: int) -> int:
-        total, there = seen.sum(), seen > 0
-        if total < least:
-            return shorter
-        gain = (seen[there] * np.log(seen[there] / total / rows[shorter][there])).sum()
-        if gain < least_gain:
-            return shorter
-        weight = there.sum()
-        rows.append((seen + weight * rows[shorter]) / (total + weight))
-        return len(rows) - 1
-
-    for last in range(SYMBOLS):
-        state[:, last] = grow(counts[:, last].sum(axis=0), 0)
-    for last in range(SYMBOLS):
-        for before in range(SYMBOLS):
-            state[before, last] = grow(counts[before, last], state[before, last])
-    with np.errstate(divide="ignore"):
-        return SuffixTree(frequent, state.ravel(), np.log10(np.array(rows)))
-
-
-def count_words(docs: DataFrame, text: str, learned: str, group_bytes: int) -> DataFrame:
-    """(h, last, n, n_learned) of every distinct word: hash, last byte, and count in all and in learned documents."""
-
-    def merged(parts: list[tuple]) -> tuple:
-        hashes, last, n, own = map(np.concatenate, zip(*parts))
-        every, at, back = np.unique(hashes, return_index=True, return_inverse=True)
-        return every, last[at], *(np.bincount(back, c, len(every)).astype(np.int64) for c in (n, own))
+    row = np.append(np.uint64(BETWEEN), words)
+    at = np.arange(1, len(row))
+    room = at - np.repeat(edges[:-1], np.diff(edges))
+    context, pair, shorter, length = np.zeros(len(words), np.uint64), words, row[:-1], 1
+    while len(at):
+        on = np.flatnonzero(marked(growing, shorter) & (room >= length))
+        at, room, above = at[on], room[on], pair[on]
+        context = mixed(context[on] * np.uint64(0x9E3779B97F4A7C15) + row[at - length] + np.uint64(length))
+        pair = context ^ above
+        yield at - 1, context, above, pair
+        shorter, length = context, length + 1
+
+
+def summed(keys: list[np.ndarray], n: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Distinct rows of ``keys`` with the sums of ``n``."""
+    order = np.lexsort(keys) if len(keys) > 1 else np.argsort(keys[0])
+    keys = [k[order] for k in keys]
+    new = np.flatnonzero(np.concatenate(([True], np.any([k[1:] != k[:-1] for k in keys], axis=0)))) if len(order) else order
+    return [k[new] for k in keys], np.add.reduceat(n[order], new, axis=0) if len(new) else n
+
+
+def count_rows(docs: DataFrame, rows_of, keys: list[str], sums: list[str]) -> DataFrame:
+    """Group and add up what ``rows_of`` makes of each batch: arrays of keys, and of numbers with one column per sum."""
+    names = [*keys, *sums]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
+        held, size = [], 0
+
+        def merged() -> tuple[list[np.ndarray], np.ndarray]:
+            return summed([np.concatenate(k) for k in zip(*(h[0] for h in held))], np.concatenate([h[1] for h in held]))
+
+        def emitted(table: tuple[list[np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
+            for a in range(0, len(table[1]), 100_000):
+                columns = [*(k[a:a + 100_000].view(np.int64) for k in table[0]), *table[1][a:a + 100_000].T]
+                yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], names=names)
+
         for batch in batches:
-            for learn in (True, False):
-                own = batch.filter(pc.equal(batch.column(learned), learn)).column(text)
-                for raw, begins, ends, _ in text_groups(own, group_bytes):
-                    hashes, first, n = np.unique(word_hashes(raw, begins, ends), return_index=True, return_counts=True)
-                    held.append((hashes, raw[ends[first] - 1], n, n * learn))
-                    if len(held) == 8:
-                        held = [merged(held)]
-                        if len(held[0][0]) > 2_000_000:
-                            yield from emitted(held.pop())
+            for found in rows_of(batch):
+                held.append(found)
+                size += len(found[1])
+                if size > 4_000_000:
+                    held = [merged()]
+                    size = len(held[0][1])
+                    if size > 2_000_000:
+                        yield from emitted(held.pop())
+                        size = 0
         if held:
-            yield from emitted(merged(held))
+            yield from emitted(merged())
 
-    def emitted(table: tuple) -> Iterator[pa.RecordBatch]:
-        hashes, last, n, own = table
-        for a in range(0, len(hashes), 100_000):
-            part = slice(a, a + 100_000)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[part].view(np.int64)), pa.array(last[part].astype(np.int32)), pa.array(n[part]), pa.array(own[part])],
-                names=["h", "last", "n", "n_learned"],
-            )
+    found = docs.mapInArrow(run, ", ".join(f"{c} long" for c in names))
+    return found.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in sums))
 
-    parts = docs.select(text, learned).mapInArrow(run, "h long, last int, n long, n_learned long")
-    return parts.groupBy("h").agg(F.first("last").alias("last"), F.sum("n").alias("n"), F.sum("n_learned").alias("n_learned"))
 
+def count_words(hashed: DataFrame) -> DataFrame:
+    """(h, n, n_learned) of every distinct word: its count in all and in learned documents."""
 
-def fit_tree(docs: DataFrame, text: str, frequent: np.ndarray, group_bytes: int) -> SuffixTree:
-    """Count, over all words of ``docs``, which symbol follows which two, and build the tree."""
+    def rows_of(batch: pa.RecordBatch) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+        for learn in (True, False):
+            for words, _ in word_groups(batch.filter(pc.equal(batch.column("_learned"), learn)).column("_words")):
+                ones = np.ones(len(words), np.int64)
+                (h,), n = summed([words], ones)
+                yield [h], np.stack([n, n * learn], axis=1)
 
-    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << 3 * BITS, np.int64)
-        for batch in batches:
-            for raw, begins, ends, edges in text_groups(batch.column(text), group_bytes):
-                own, starts = as_symbols(frequent, word_hashes(raw, begins, ends), raw[ends - 1], edges)
-                codes = np.delete(own[:-2] << 2 * BITS | own[1:-1] << BITS | own[2:], (starts[1:, None] - [2, 1]).ravel())
-                counts += np.bincount(codes, minlength=len(counts))
-        code = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(code), pa.array(counts[code])], names=["code", "n"])
+    return count_rows(hashed.select("_words", "_learned"), rows_of, ["h"], ["n", "n_learned"])
+
+
+def count_followers(learned: DataFrame, length: int, marked_before: Broadcast) -> DataFrame:
+    """(context, above, n): how often a word follows each context of ``length`` words.
+
+    ``above`` is the word in the next shorter context, or 0 for all words that follow this one only once.
+    ``marked_before`` holds marks of the shorter contexts to extend and of the words that follow those repeatedly.
+    """
 
-    seen = docs.select(text).mapInArrow(follow, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(1 << 3 * BITS)
-    counts[seen["code"].to_numpy()] = seen["n"].to_numpy()
-    return build_tree(frequent, counts.reshape(SYMBOLS, SYMBOLS, SYMBOLS))
+    def rows_of(batch: pa.RecordBatch) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+        on, again = marked_before.value
+        for words, edges in word_groups(batch.column("_words")):
+            for k, (_, context, above, _) in enumerate(contexts(words, edges, on), 1):
+                if k == length:
+                    # What came once after the shorter context comes once after this one.
+                    yield summed([np.where(marked(again, above), above, np.uint64(0)), context], np.ones((len(above), 1), np.int64))
+                    break
+
+    seen = count_rows(learned.select("_words"), rows_of, ["above", "context"], ["n"])
+    return seen.select("context", F.when(F.col("n") > 1, F.col("above")).otherwise(0).alias("above"), "n")
+
+
+def grow_tree(
+    learned: DataFrame, words: DataFrame, slots: int, least_count: int = 20, least_gain: float = 60.0, open_surprise: float = 0.1,
+) -> tuple[DataFrame | None, np.ndarray]:
+    """All states' values, and marks of the contexts that longer ones were looked for.
+
+    ``words`` has the count ``n`` and the probability ``p`` of each word ``h``.
+    A context becomes a state if it occurs ``least_count`` times and knowing it
+    makes what follows less surprising than in the next shorter state, by
+    ``least_gain`` nats over all its occurrences.  Longer contexts are looked
+    at while the words that follow repeatedly still surprise by as much, and
+    by ``open_surprise`` nats per occurrence.
+
+    The values (h, n, gain) are log10 changes: of every word after the state
+    (``h`` is the context), and of a word that followed it repeatedly.
+    """
+    growing, above = marks(words.where(F.col("n") >= least_count), slots), words.where("n > 1").select("h", "p")
+    repeated, values, length = marks(above, slots), None, 0
+    while repeated.any() and growing.any():
+        length += 1
+        shared = learned.sparkSession.sparkContext.broadcast((growing, repeated))
+        seen = stage(count_followers(learned, length, shared), "followers")
+        shared.destroy()
+        once = F.col("above") == 0
+        totals = seen.groupBy("context").agg(
+            F.sum("n").alias("total"), F.sum(F.when(once, F.col("n")).otherwise(1)).alias("kinds")).where(F.col("total") >= least_count)
+        back = F.col("kinds") / F.col("total")
+        after = (F.col("n") - 1) / F.col("total") + back * F.col("p")
+        pairs = stage(
+            seen.where(~once).join(totals, "context").join(above.withColumnRenamed("h", "above"), "above")
+            .select("context", F.col("context").bitwiseXOR(F.col("above")).alias("h"), "n", "total", back.alias("back"), "p", after.alias("after")),
+            "judged-followers")
+        n = F.col("n")
+        told = F.sum(n * F.log(F.col("after") / F.col("p") / F.col("back"))) + F.first("total") * F.log(F.first("back"))
+        judged = pairs.groupBy("context").agg(
+            F.first("total").alias("total"), F.first("back").alias("back"), (told >= least_gain).alias("state"),
+            F.sum(-n * F.log("after")).alias("left_after"), F.sum(-n * F.log("p")).alias("left_before"))
+        left = F.when(F.col("state"), F.col("left_after")).otherwise(F.col("left_before"))
+        judged = stage(judged.select("context", "total", "back", "state", (
+            left >= F.greatest(F.lit(least_gain), open_surprise * F.col("total"))).alias("open")), "judged-contexts")
+        kept = pairs.join(judged.select("context", "state", "open"), "context")
+        own = judged.where("state").select(F.col("context").alias("h"), F.col("total").alias("n"), F.log10("back").alias("gain")).unionAll(
+            kept.where("state").select("h", "n", F.log10(F.col("after") / F.col("p") / F.col("back")).alias("gain")))
+        values = own if values is None else values.unionAll(own)
+        above = kept.where("open").select("h", F.when(F.col("state"), F.col("after")).otherwise(F.col("p")).alias("p"))
+        further = marks(judged.where("open").select(F.col("context").alias("h")), slots)
+        if not further.any():
+            break
+        growing, repeated = growing | further, marks(above, slots)
+    return values, growing
 
 
 def score_documents(
@@ -171,63 +225,73 @@ def score_documents(
     ``base_score`` (log10 probability under smoothed word counts) and ``score``
     (under the suffix tree).  Null and empty texts have one token, their end.
     Rows are scored one by one; a null ``may_learn`` means no.  Words never
-    seen share the probability of one unseen word of their class.
+    seen share the probability of one unseen word.
     """
+
+    def hash_texts(batch: pa.RecordBatch) -> dict:
+        out: list[np.ndarray] = []
+        for raw, begins, ends, edges in text_groups(batch.column(text), group_bytes):
+            hashes = word_hashes(raw, begins, ends).view(np.int64)
+            out.extend(np.append(hashes[a:b], BETWEEN) for a, b in zip(edges[:-1], edges[1:]))
+        return {"_words": out}
+
     docs = docs.withColumn("_learned", F.coalesce(may_learn, F.lit(False)))
-    words = stage(count_words(docs, text, "_learned", group_bytes), "word-counts")
-    learned = docs.where("_learned")
-    ends = learned.count()
+    hashed = stage(map_batches(docs, hash_texts, "_words array<long>").drop(text), "hashed-words")
+    words = stage(count_words(hashed), "word-counts")
     sums = words.agg(F.sum("n_learned"), F.count(F.when(F.col("n_learned") > 0, 1)), F.sum("n")).first()
-    tokens, distinct, everywhere = (sums[0] or 0) + ends, sums[1] + (ends > 0), sums[2] or 0
-    top = words.where("n_learned > 0").orderBy(F.desc("n_learned"), "h").limit(FREQUENT).toArrow()["h"].to_numpy()
-    symbols = np.sort(top.view(np.uint64))
-    tree = docs.sparkSession.sparkContext.broadcast(fit_tree(learned, text, symbols, group_bytes))
-
-    kind = F.when(F.col("h").isin(top.tolist()), -1).otherwise(F.col("last") % CLASSES)
-    classes = {r.kind: r for r in words.groupBy(kind.alias("kind")).agg(
-        F.sum("n_learned").alias("n"), F.count(F.when(F.col("n_learned") > 0, 1)).alias("v")).collect()}
-    room = F.create_map(*[F.lit(x) for k, r in classes.items() for x in (k, float(r.n + 0.5 * (r.v + 1)))] or [F.lit(0), F.lit(1.0)])
-    share = F.when(kind == -1, 0.0).otherwise(F.log10((F.col("n_learned") + 0.5) / F.try_element_at(room, kind)))
-    scores = words.select(
-        "h", "n", F.log10(F.col("n_learned") + 0.5).alias("base"), (F.col("n_learned") > 0).cast("int").alias("known"), share.alias("score"))
+    tokens, distinct, everywhere = sums[0] or 0, sums[1], sums[2] or 0
+    room = tokens + 0.5 * (distinct + 1)
+    learned_words = words.where("n_learned > 0").select("h", F.col("n_learned").alias("n"), ((F.col("n_learned") + 0.5) / room).alias("p"))
+    slots = min(MOST_SLOTS, 1 << (everywhere // 64).bit_length())
+    states, growing = grow_tree(hashed.where("_learned"), learned_words, slots)
+
+    zero = F.lit(0.0)
+    values = words.select("h", "n", F.log10(F.col("n_learned") + 0.5).alias("base"), (F.col("n_learned") > 0).cast("int").alias("known"), zero.alias("gain"))
     often = F.col("n") * known_words >= everywhere  # true for ``known_words`` words at most
-    table = scores.where(often).toArrow().sort_by("h")
-    frequent = docs.sparkSession.sparkContext.broadcast([table[c].to_numpy() for c in ("h", "base", "known", "score")])
+    top, rest = values.where(often), values.where(~often)
+    stated = np.zeros(slots, np.uint64)
+    if states is not None:
+        states = stage(states.select("h", "n", zero.alias("base"), F.lit(0).alias("known"), "gain"), "states")
+        stated = marks(states, slots)
+        often = F.col("n") * known_words >= (states.agg(F.sum("n")).first()[0] or 0)
+        top, rest = top.unionAll(states.where(often)), rest.unionAll(states.where(~often))
+    table = top.drop("n").toArrow().sort_by("h")
+    shared = docs.sparkSession.sparkContext.broadcast(([table[c].to_numpy() for c in ("h", "base", "known", "gain")], growing, stated))
 
     def look_up(batch: pa.RecordBatch) -> dict:
-        known_h, *values = frequent.value
-        out = {c: [] for c in ("n_tokens", "_base", "_known", "_score", "_rare")}
-        for raw, begins, ends_, edges in text_groups(batch.column(text), group_bytes):
-            unsigned = word_hashes(raw, begins, ends_)
-            own, starts = as_symbols(tree.value.frequent, unsigned, raw[ends_ - 1], edges)
-            hashes = unsigned.view(np.int64)
-            at = np.minimum(np.searchsorted(known_h, hashes), max(0, len(known_h) - 1))
-            hit = known_h[at] == hashes if len(known_h) else np.zeros(len(hashes), bool)
-            for name, v in zip(("_base", "_known", "_score"), values):
-                run = np.concatenate(([0], np.cumsum(np.where(hit, v[at], 0) if len(v) else np.zeros(len(hashes)))))
-                out[name].append(run[edges[1:]] - run[edges[:-1]])
-            told = np.append(tree.value.score(own), [0, 0])
-            told[(starts[1:, None] - [2, 1]).ravel()] = 0  # the places that reach over into the next text
-            out["_score"][-1] += np.add.reduceat(told, starts)
-            out["n_tokens"].append(np.diff(edges) + 1)
-            rare = np.concatenate(([0], np.cumsum(~hit)))[edges]
-            out["_rare"].extend(np.split(hashes[~hit], rare[1:-1]))
+        (known_h, *known), on, some = shared.value
+        out = {c: [] for c in ("n_tokens", "_base", "_known", "_gain", "_rare")}
+        for own, edges in word_groups(batch.column("_words")):
+            places, hashes = [np.arange(len(own))], [own]
+            for at, context, _, pair in contexts(own, edges, on):
+                for h in (context, pair):
+                    there = np.flatnonzero(marked(some, h))
+                    places.append(at[there])
+                    hashes.append(h[there])
+            place, h = np.concatenate(places), np.concatenate(hashes).view(np.int64)
+            text_of = np.repeat(np.arange(len(edges) - 1), np.diff(edges))[place]
+            at = np.minimum(np.searchsorted(known_h, h), max(0, len(known_h) - 1))
+            hit = known_h[at] == h if len(known_h) else np.zeros(len(h), bool)
+            for name, v in zip(("_base", "_known", "_gain"), known):
+                out[name].append(np.bincount(text_of[hit], v[at[hit]], len(edges) - 1))
+            out["n_tokens"].append(np.diff(edges))
+            order = np.argsort(text_of[~hit], kind="stable")
+            out["_rare"].extend(np.split(h[~hit][order], np.cumsum(np.bincount(text_of[~hit], minlength=len(edges) - 1))[:-1]))
         return {c: v if c == "_rare" or not v else np.concatenate(v) for c, v in out.items()}
 
-    found = map_batches(docs, look_up, "n_tokens long, _base double, _known double, _score double, _rare array<long>")
-    rows = stage(found.drop(text, "_learned").withColumn("_row", F.monotonically_increasing_id()), "frequent-words")
+    found = map_batches(hashed, look_up, "n_tokens long, _base double, _known double, _gain double, _rare array<long>")
+    rows = stage(found.drop("_words", "_learned").withColumn("_row", F.monotonically_increasing_id()), "frequent-words")
     rare = (
-        rows.select("_row", F.explode("_rare").alias("h")).join(scores.where(~often).drop("n"), "h").groupBy("_row")
-        .agg(F.sum("base").alias("_base2"), F.sum("known").alias("_known2"), F.sum("score").alias("_score2"))
+        rows.select("_row", F.explode("_rare").alias("h")).join(rest.drop("n"), "h").groupBy("_row")
+        .agg(F.sum("base").alias("_base2"), F.sum("known").alias("_known2"), F.sum("gain").alias("_gain2"))
     )
-    zero = F.lit(0.0)
-    both = {c: F.col(f"_{c}") + F.coalesce(f"_{c}2", zero) for c in ("base", "known", "score")}
-    per_token = F.log10(F.lit(tokens + 0.5 * (distinct + 1)))
+    both = {c: F.col(f"_{c}") + F.coalesce(f"_{c}2", zero) for c in ("base", "known", "gain")}
+    base_score = both["base"] - F.col("n_tokens") * F.log10(F.lit(float(room)))
     return rows.join(rare, "_row", "left").select(
         *(c for c in rows.columns if c[0] != "_" and c not in ("n_tokens", "n_known", "train_tokens", "base_score", "score")),
         "n_tokens",
-        (both["known"].cast("long") + int(ends > 0)).alias("n_known"),
+        both["known"].cast("long").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (both["base"] + F.log10(F.lit(ends + 0.5)) - F.col("n_tokens") * per_token).alias("base_score"),
-        both["score"].alias("score"),
+        base_score.alias("base_score"),
+        (base_score + both["gain"]).alias("score"),
     )

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerspark.llm import queries
-from ledgerspark.llm.language_model import SYMBOLS, build_tree, score_documents
+from ledgerspark.llm.language_model import score_documents
 from ledgerspark.llm.word_hashes import hashed_words
 
 
@@ -54,17 +55,67 @@ def test_odd_rows_and_rare_words(spark):
     assert score_documents(docs.limit(0), F.lit(True)).count() == 0
 
 
-def test_tree_keeps_telling_contexts_and_sums_to_one():
-    rng = np.random.default_rng(2)
-    counts = np.zeros((SYMBOLS,) * 3)
-    counts[1:9, 1:9, 1:9] = 50  # these tell nothing about what follows
-    counts[9, 3, 5], counts[:, 12, 7] = 900, 40
-    counts[20, 21, 1:60] = rng.integers(0, 2, 59)
-    tree = build_tree(np.zeros(0, np.uint64), counts)
-    state = tree.state.reshape(SYMBOLS, SYMBOLS)
-    assert np.allclose((10 ** tree.log10).sum(axis=1), 1)
-    assert state[4, 4] == state[5, 4] and state[9, 3] != state[8, 3] and state[0, 12] == state[1, 12] != 0
-    assert 10 ** tree.score(np.array([9, 3, 5]))[0] > 0.9
+def plain_tree(docs, least_count=20, least_gain=60.0, open_surprise=0.1):
+    """The suffix tree in plain Python: a function from the words before and a word to its probability."""
+    texts = [[None, *words_of(t), None] for t in docs]
+    words = Counter(w for t in texts for w in t[1:])
+    room = sum(words.values()) + 0.5 * (len(words) + 1)
+    states, growing, length = {}, {()}, 0
+
+    def probability(before, word, longest=None):
+        p = (words[word] + 0.5) / room
+        for k in range(1, len(before) + 1 if longest is None else longest + 1):
+            if before[-k:] in states:
+                n = states[before[-k:]]
+                p = (max(0, n[word] - 1) + len(n) * p) / sum(n.values())
+        return p
+
+    while growing:
+        length += 1
+        seen = defaultdict(Counter)
+        for t in texts:
+            for i in range(length, len(t)):
+                if tuple(t[i - length + 1:i]) in growing:
+                    seen[tuple(t[i - length:i])][t[i]] += 1
+        growing = set()
+        for context, n in seen.items():
+            total = sum(n.values())
+            if total < least_count:
+                continue
+            old = {w: probability(context, w, length - 1) for w in n}
+            new = {w: (c - 1 + len(n) * old[w]) / total for w, c in n.items()}
+            # A word's only occurrence tells nothing about it.
+            if sum(c * math.log(new[w] / old[w] if c > 1 else len(n) / total) for w, c in n.items()) >= least_gain:
+                states[context] = n
+                old = new
+            if -sum(c * math.log(old[w]) for w, c in n.items() if c > 1) >= max(least_gain, open_surprise * total):
+                growing.add(context)
+    return states, words, probability
+
+
+def phrases(n=400, seed=3):
+    """Made-up texts: the word after a phrase of six rare words depends only on the word in front of the phrase."""
+    rng = random.Random(seed)
+    for i in range(n):
+        noise = [f"n{rng.randrange(300)}" for _ in range(30)]
+        first, last = rng.choice([("left", "red"), ("right", "blue")])
+        yield i, " ".join([*noise[:15], first, "six", "rare", "words", "in", "a", "row", last, *noise[15:]])
+
+
+def test_long_contexts_over_real_words_against_plain_tree(spark):
+    rows = [*phrases(), (1000, "left six rare words in a row red"), (1001, "left six rare words in a row blue"), (1002, "new words")]
+    learned = [t for k, t in rows if k < 1000]
+    states, words, probability = plain_tree(learned)
+    assert max(map(len, states)) == 7
+    for context in [*states][:50]:
+        unseen = probability(context, "never seen")
+        assert sum(probability(context, w) for w in words) + unseen == pytest.approx(1)
+    for known in (400_000, 1):
+        got = {r.doc_id: r for r in score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 1000, known_words=known).collect()}
+        for k, t in [*rows[:5], *rows[-3:]]:
+            t = (None, *words_of(t), None)
+            assert got[k].score == pytest.approx(sum(math.log10(probability(t[:i], t[i])) for i in range(1, len(t))), rel=1e-9)
+        assert got[1000].score > got[1001].score + 1
 
 
 def test_word_hashes_do_not_depend_on_place():
