@@ -4,17 +4,19 @@ Words are hashed to embeddings; filters over one, two and three words slide
 over the whole text, and the strongest response of each filter feeds a logistic
 output.  The network is trained in numpy on a bounded sample of labelled
 documents and then scores all documents in parallel.  Only the words of a text
-enter its score; languages get their own decision thresholds afterwards.
+enter its score; languages get their own decision thresholds afterwards, from
+all labelled documents that the network was not trained on.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.decontamination import words_of
@@ -152,37 +154,39 @@ class TextConvolution:
         change[0] = 0
         self.embedding -= rate * change
 
-    def calibrate(
-        self, scores: np.ndarray, labels: np.ndarray, languages: list[str | None], clean_weight: float = 1.0, least: int = 30
-    ) -> None:
-        """Move the best overall threshold to DECISION, then set one for each language with enough labels.
+    def calibrate(self, counts: dict[str | None, np.ndarray], clean_weight: float = 1.0, shrink: float = 30.0) -> None:
+        """Move the best overall threshold to DECISION, then set one for each language.
 
-        ``clean_weight`` is how many clean documents each one of the sample stands for, against the toxic ones.
+        ``counts`` has rows of log-odds, toxic and clean documents per language.
+        ``clean_weight`` is how many clean documents each counted one stands for,
+        against the toxic ones.  The fewer documents of its rarer label a language
+        has, the closer its threshold is to the overall one; ``shrink`` go halfway.
         """
         centre = float(np.log(DECISION / (1 - DECISION)))
-        self.shift = centre - best_threshold(scores, labels, clean_weight)
-        for language in {x for x in languages if x is not None}:
-            own = np.array([x == language for x in languages])
-            if min(labels[own].sum(), (1 - labels[own]).sum()) >= least:
-                self.thresholds[language] = float(sigmoid(best_threshold(scores[own] + self.shift, labels[own], clean_weight)))
+        overall = best_threshold(np.concatenate([*counts.values()]), clean_weight)
+        self.shift = centre - overall
+        for language, own in counts.items():
+            rarer = own[:, 1:].sum(axis=0).min()
+            if language is not None and rarer:
+                away = (best_threshold(own, clean_weight) - overall) * rarer / (rarer + shrink)
+                self.thresholds[language] = float(sigmoid(centre + away))
 
 
-def best_threshold(scores: np.ndarray, labels: np.ndarray, clean_weight: float) -> float:
+def best_threshold(counts: np.ndarray, clean_weight: float) -> float:
     """The log-odds that part the labels with the highest F1, in the middle of the gap around it."""
-    order = np.argsort(-scores, kind="stable")
-    hits = np.cumsum(labels[order])
-    chosen = np.cumsum(np.where(labels[order] == 1, 1, clean_weight))
-    f1 = 2 * hits / (chosen + max(labels.sum(), 1))
+    scores, back = np.unique(-counts[:, 0], return_inverse=True)
+    toxic, clean = (np.bincount(back, counts[:, k]) for k in (1, 2))
+    f1 = 2 * np.cumsum(toxic) / (np.cumsum(toxic + clean_weight * clean) + max(toxic.sum(), 1))
     cut = int(np.argmax(f1))
-    below = scores[order[cut + 1]] if cut + 1 < len(order) else scores[order[cut]] - 1
-    return float((scores[order[cut]] + below) / 2)
+    below = scores[cut + 1] if cut + 1 < len(scores) else scores[cut] + 1
+    return -float((scores[cut] + below) / 2)
 
 
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, may_learn: Column | None = None, key: str = "doc_id", text: str = "text",
     label: str = "toxic", language: str = "lang", sample: int = 6_000, seed: int = 7,
 ) -> TextConvolution:
-    """Train on at most ``sample`` labelled documents, up to half of them toxic.
+    """Train on at most ``sample`` labelled documents, up to half of them toxic; all others set the thresholds.
 
     ``may_learn`` filters the labels by their columns.  Labels other than 0 and
     1 and labels without a document are left out.  Without both labels the
@@ -194,41 +198,43 @@ def train_toxicity(
     usable = usable.select(key, F.col(label).alias("_label"))
     mixed = F.xxhash64(F.col(key), F.lit(seed))
     chosen = [usable.where(F.col("_label") == y).orderBy(mixed, key).limit(sample // 2) for y in (0, 1)]
-    picked = F.broadcast(chosen[0].union(chosen[1]))  # at most ``sample`` rows
+    aside = F.pmod(F.xxhash64(F.col(key), F.lit(seed + 1)), F.lit(4)) == 0  # not trained on, however few labels there are
+    picked = F.broadcast(chosen[0].union(chosen[1]).withColumn("_aside", aside))  # at most ``sample`` rows
     spoken = F.col(language) if language in docs.columns else F.lit(None)
-    rows = docs.select(key, F.col(text).alias("_text"), spoken.cast("string").alias("_lang")).join(picked, key)
+    texts_of = docs.select(key, F.col(text).alias("_text"), spoken.cast("string").alias("_lang"))
     model = TextConvolution(seed=seed)
     buckets = WordBuckets(model.buckets)
 
     def hashed(batch: pa.RecordBatch) -> dict:
         return {"_words": [buckets.of(t.as_py()) for t in batch.column("_text")]}
 
-    table = map_batches(rows, hashed, "_words array<long>").select("_words", "_lang", "_label").toArrow()
+    table = map_batches(texts_of.join(picked, key), hashed, "_words array<long>").select("_words", "_aside", "_label").toArrow()
     y = table["_label"].to_numpy().astype(int)
     if len(set(y)) < 2:
         model.shift = -20.0
         return model
     texts = [np.asarray(w.values, np.int64) for w in table["_words"]]
-    spoken_in = table["_lang"].to_pylist()
-    mixed_rows = np.random.default_rng(seed).permutation(len(y))
-    aside, learn = np.split(mixed_rows, [len(y) // 4])  # thresholds come from rows not trained on
-    if len(set(y[aside])) < 2 or len(set(y[learn])) < 2:
-        aside = learn = mixed_rows
-    model.fit([texts[i] for i in learn], y[learn])
-    scores = np.concatenate([model.score([texts[i]]) for i in aside])
+    learn = ~table["_aside"].to_numpy()
+    others = usable.join(picked.where("not _aside").select(key), key, "left_anti")
+    if len(set(y[~learn])) < 2 or len(set(y[learn])) < 2:
+        learn, others = np.ones(len(y), bool), usable
+    # The same order whatever the order of the rows.
+    order = sorted(np.flatnonzero(learn), key=lambda i: (y[i], texts[i].tobytes()))
+    model.fit([texts[i] for i in order], y[order])
+    scored = map_batches(texts_of.join(others, key), log_odds(docs.sparkSession, model, "_text", "_odds"), "_odds double")
+    seen = scored.groupBy("_lang", "_label", F.round("_odds", 2).alias("_odds")).count().collect()
+    counts: dict[str | None, list] = {}
+    for r in seen:
+        counts.setdefault(r["_lang"], []).append((r["_odds"], r["count"] * r["_label"], r["count"] * (1 - r["_label"])))
     there = {r["_label"]: r["count"] for r in usable.groupBy("_label").count().collect()}
-    clean_weight = (there[0] / (y == 0).sum()) / (there[1] / (y == 1).sum())
-    model.calibrate(scores, y[aside], [spoken_in[i] for i in aside], clean_weight)
+    left = [sum(r["count"] for r in seen if r["_label"] == k) for k in (0, 1)]
+    model.calibrate({k: np.array(v, float) for k, v in counts.items()}, (there[0] / left[0]) / (there[1] / left[1]))
     return model
 
 
-def score_toxicity(docs: DataFrame, model: TextConvolution, text: str = "text", language: str = "lang") -> DataFrame:
-    """Append ``toxicity`` (0 to 1) and ``toxic`` (at or above the threshold of the row's language).
-
-    Null and empty texts get the score of a text without telling words.
-    Languages without a threshold of their own use 0.7.
-    """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def log_odds(spark: SparkSession, model: TextConvolution, text: str, name: str) -> Callable[[pa.RecordBatch], dict]:
+    """A function that scores the texts of a batch."""
+    shared = spark.sparkContext.broadcast(model)
     ready: dict = {}
 
     def score(batch: pa.RecordBatch) -> dict:
@@ -244,7 +250,21 @@ def score_toxicity(docs: DataFrame, model: TextConvolution, text: str = "text",
                 held, size = [], 0
         if held:
             scores.append(net.score(held, ready["tables"]))
-        return {"toxicity": sigmoid(np.concatenate([*scores, np.zeros(0)]).astype(float))}
+        return {name: np.concatenate([*scores, np.zeros(0)]).astype(float)}
+
+    return score
+
+
+def score_toxicity(docs: DataFrame, model: TextConvolution, text: str = "text", language: str = "lang") -> DataFrame:
+    """Append ``toxicity`` (0 to 1) and ``toxic`` (at or above the threshold of the row's language).
+
+    Null and empty texts get the score of a text without telling words.
+    Languages without a threshold of their own use 0.7.
+    """
+    odds = log_odds(docs.sparkSession, model, text, "toxicity")
+
+    def score(batch: pa.RecordBatch) -> dict:
+        return {"toxicity": sigmoid(odds(batch)["toxicity"])}
 
     scored = map_batches(docs, score, "toxicity double")
     own = F.lit(DECISION)

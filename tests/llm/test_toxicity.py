@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from ledgerspark.llm.toxicity import score_toxicity, train_toxicity
+import numpy as np
+
+from ledgerspark.llm.toxicity import DECISION, TextConvolution, score_toxicity, train_toxicity
 
 
 def made_up_documents(n=900, seed=6):
@@ -29,3 +31,18 @@ def test_held_out_documents_and_odd_rows(spark):
     assert 0 <= got[None].toxicity == got[5000].toxicity < 0.7
     assert score_toxicity(docs, train_toxicity(docs, labels.limit(0))).where("toxic").count() == 0
     assert score_toxicity(docs.limit(0), model).count() == 0
+
+
+def test_thresholds_come_from_all_labels_not_trained_on(spark):
+    rows = list(made_up_documents())
+    docs = spark.createDataFrame([r[:3] for r in rows], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(r[0], r[3]) for r in rows], "doc_id long, toxic int")
+    assert set(train_toxicity(docs, labels, sample=120).thresholds) == {"en", "de"}
+
+
+def test_small_languages_stay_near_the_overall_threshold():
+    model = TextConvolution()
+    # Log-odds, toxic and clean documents: both small languages part at 4, the large one at 0.
+    model.calibrate({"en": np.array([[1, 9000, 0], [-1, 0, 9000]]), "de": np.array([[5, 30, 0], [3, 0, 30]]), "fr": np.array([[5, 3, 0], [3, 0, 3]])})
+    odds = {k: np.log(t / (1 - t)) - np.log(DECISION / (1 - DECISION)) for k, t in model.thresholds.items()}
+    assert np.allclose([odds["en"], odds["de"], odds["fr"]], [0, 2, 4 * 3 / 33])
