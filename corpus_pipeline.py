@@ -25,13 +25,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group (five-word runs, similarity 0.8).
+    """Keep one row of each near-duplicate group (five-word runs, similarity 0.8): the one with the smallest id.
 
-    Documents without words or without an id are no one's duplicates and stay.
+    Rows are told apart by a number of their own, so repeated and missing ids do no harm; rows with an id go
+    before those without.  Documents without words are no one's duplicates and stay.
     """
-    groups = similar_documents.group_similar(docs, words=5, percent=80)
-    others = groups.where(F.col("component_id") != F.col("doc_id")).select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    rows = stage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = similar_documents.group_similar(rows, key="_row", words=5, percent=80).select("_row", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    kept = rows.select("doc_id", "_row").join(groups, "_row").groupBy("component_id").agg(first.alias("_row")).select("_row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
