@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import chat, decontamination, language_model, packing, token_counts, toxicity, vector_search
+from ledgerspark.llm import (
+    chat,
+    collocations,
+    decontamination,
+    hard_negatives,
+    language_model,
+    large_item_packing,
+    packing,
+    token_counts,
+    toxicity,
+    vector_search,
+)
 from ledgerspark.llm import personal_data as pii
 from ledgerspark.llm import repeated_text as repeats
 from ledgerspark.llm import similar_documents as groups
@@ -107,3 +118,28 @@ def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of every document without the passages of 100 bytes or more that appear earlier."""
     left = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def matched_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every piece of every document, with its place in one of few training sequences of 1,024 tokens."""
+    pieces = large_item_packing.pack_by_matching(read_table(spark, data_dir, "documents"))
+    return pieces.select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )
+
+
+def hard_negatives_of_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, against all others.
+
+    A seventh of the labels is moved on by one, so that close rows with another label exist.
+    """
+    table = read_table(spark, data_dir, "embeddings").where(vector_search.usable(F.col("embedding")))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    vectors = table.select("vec_id", label.alias("label"), whole.alias("vector"))
+    return hard_negatives.mine_hard_negatives(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language, from phrases with at least 100 occurrences."""
+    return collocations.mine_collocations(read_table(spark, data_dir, "documents"))
