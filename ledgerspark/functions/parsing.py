@@ -36,9 +36,7 @@ WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
 
 AMOUNT_TYPE = "decimal(18,4)"
 AMOUNT_LIMIT = 10**14
-# Rounding half-up to four places looks at the fifth digit only, so the rest is cut off first.
-SURPLUS_DIGITS = r"(\.[0-9]{5})[0-9]+$"
-ZERO_PATTERN = r"^[+-]?(0+\.?0*|\.0+)[eE].*$"
+AMOUNT_DIGITS = 14
 
 
 def _col(c: Column | str) -> Column:
@@ -54,6 +52,23 @@ def strip_text(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(STRIP_CHARACTERS))
 
 
+def _digits_and_point(number: Column) -> tuple[Column, Column]:
+    """The digits of a decimal number without leading zeros, and how many of them stand before the point.
+
+    The exponent only moves the point, so nothing is rounded, however long the
+    number is.  An exponent too long for a bigint counts as one of a billion.
+    """
+    unsigned = F.regexp_replace(F.lower(number), "^[+-]", "")
+    mantissa = F.substring_index(unsigned, "e", 1)
+    power = F.when(F.contains(unsigned, F.lit("e")), F.substring_index(unsigned, "e", -1)).otherwise("0")
+    far = F.when(F.startswith(power, F.lit("-")), -(10**9)).otherwise(10**9)
+    exponent = F.greatest(F.least(F.coalesce(power.try_cast("bigint"), far), F.lit(10**9)), F.lit(-(10**9)))
+    all_digits = F.replace(mantissa, F.lit("."), F.lit(""))
+    digits = F.ltrim(all_digits, F.lit("0"))
+    point = F.length(F.substring_index(mantissa, ".", 1)) + exponent - (F.length(all_digits) - F.length(digits))
+    return digits, point
+
+
 def parse_amount(c: Column | str, data_type: str = AMOUNT_TYPE) -> Column:
     """Parse an amount text into a decimal with four places.
 
@@ -62,8 +77,14 @@ def parse_amount(c: Column | str, data_type: str = AMOUNT_TYPE) -> Column:
     to four places and becomes NULL from 1e14 in absolute value.
     """
     s = F.replace(strip_text(c), F.lit(","), F.lit(""))
-    exact = F.regexp_replace(F.regexp_replace(s, SURPLUS_DIGITS, "$1"), ZERO_PATTERN, "0")
-    rounded = F.round(exact.try_cast("decimal(38,18)"), 4)
+    digits, point = _digits_and_point(s)
+    # Rounding half-up to four places looks at the fifth digit only, and from 1e14 on there is no amount.
+    small, large = (digits == "") | (point < -4), point > AMOUNT_DIGITS
+    moved = F.rpad(F.concat(F.repeat(F.lit("0"), F.greatest(F.lit(1) - F.greatest(point, F.lit(-4)), F.lit(0)).cast("int")), digits), 40, "0")
+    before = F.greatest(point, F.lit(1)).cast("int")
+    cut = F.concat(F.substring(moved, F.lit(1), before), F.lit("."), F.substring(moved, before + 1, F.lit(5)))
+    size = F.when(small, F.lit("0")).when(~large, cut)
+    rounded = F.round(F.concat(F.when(F.startswith(s, F.lit("-")), "-").otherwise(""), size).try_cast("decimal(20,5)"), 4)
     return F.when(s.rlike(PLAIN_AMOUNT_PATTERN), s.try_cast(data_type)).when(
         s.rlike(NUMBER_PATTERN) & (F.abs(rounded) < F.lit(AMOUNT_LIMIT)),
         rounded.cast(data_type),
@@ -82,10 +103,13 @@ def parse_year(c: Column | str) -> Column:
     Commas are not removed, so ``2,023`` is NULL, as is a fractional year.
     """
     s = strip_text(c)
-    d = F.regexp_replace(s, ZERO_PATTERN, "0").try_cast("decimal(38,10)")
+    digits, point = _digits_and_point(s)
+    whole = F.length(F.rtrim(digits, F.lit("0"))) <= point
+    written = F.when(digits == "", F.lit("0")).when(
+        whole & (point <= 19), F.rpad(digits, F.least(point, F.lit(19)).cast("int"), "0"))
+    sign = F.when(F.startswith(s, F.lit("-")), "-").otherwise("")
     return F.when(s.rlike(WHOLE_NUMBER_PATTERN), F.substring_index(s, ".", 1).try_cast("bigint")).when(
-        s.rlike(NUMBER_PATTERN) & s.rlike(r"[eE]|^[+-]?\.0+$") & (d == F.floor(d)),
-        d.cast("decimal(38,0)").try_cast("bigint"),
+        s.rlike(NUMBER_PATTERN) & s.rlike(r"[eE]|^[+-]?\.0+$"), F.concat(sign, written).try_cast("bigint")
     )
 
 

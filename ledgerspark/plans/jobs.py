@@ -516,6 +516,9 @@ def restatement_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stream_of(spark: SparkSession, data_dir: str, name: str):
     schema = read_landed(spark, data_dir, name).schema
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    if files.is_folder(spark, path):
+        return srollups.file_stream(spark, path, schema)
     return srollups.file_stream(spark, data_dir, schema, file_glob=f"{name}.parquet")
 
 
@@ -562,6 +565,7 @@ def api_page_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
         transport=f"replay:{data_dir.rstrip('/')}/api_pages.parquet",
         pause_seconds="0",
         max_partitions="8",
+        failed_pages="keep",  # some pages were never saved
     )
 
 

@@ -15,3 +15,10 @@ def read_parquet(spark: SparkSession, path: str, spread: int | None = None) -> D
     df = spark.read.parquet(path)
     # By the leading column, a row key: unlike a round-robin split this needs no sort to be repeatable.
     return df.repartition(spread, df.columns[0]) if spread else df
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on whatever file system it lies."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())

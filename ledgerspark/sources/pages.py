@@ -34,13 +34,6 @@ RECORD_COLUMNS = (
 )
 TRAILING_COLUMNS = ("src_line_nbr", "restmt_flag")
 
-# The load order packs (fiscal-year position, page, record position) into a
-# bigint: 20 bits for the record position, 24 for the page, the rest for the
-# year position.  The bounds are checked when the order is built.
-_POS_BITS = 20
-_PAGE_BITS = 24
-
-
 def decode(pages: DataFrame) -> DataFrame:
     """Add ``page`` (the parsed body) and ``decodable`` (a JSON object with a data array, and nothing behind it).
 
@@ -101,14 +94,13 @@ def fail_on_undecodable(pages: DataFrame) -> DataFrame:
 
 
 def load_order(year_index: Column, page_number: Column, record_pos: Column) -> Column:
-    """Deterministic load position from (year position, page, record position)."""
-    ok = (record_pos < F.lit(1 << _POS_BITS)) & (page_number < F.lit(1 << _PAGE_BITS)) & (page_number >= 0)
-    packed = (
-        year_index.cast("bigint") * F.lit(1 << (_POS_BITS + _PAGE_BITS))
-        + page_number.cast("bigint") * F.lit(1 << _POS_BITS)
-        + record_pos.cast("bigint")
-    )
-    return F.when(ok, packed).otherwise(F.raise_error(F.lit("page or record position out of range for the load order")))
+    """Load position from (year position, page, record position), each of which may be any int.
+
+    A decimal holds all three side by side; a bigint would set limits to pages and records.
+    """
+    side = F.lit(1 << 31).cast("decimal(10,0)")
+    page = year_index.cast("decimal(10,0)") * side + page_number.cast("decimal(10,0)")
+    return (page.cast("decimal(21,0)") * side + record_pos.cast("decimal(10,0)")).cast("decimal(31,0)")
 
 
 def records(selected: DataFrame, records_col: str = "records") -> DataFrame:

@@ -13,8 +13,9 @@ fiscal year) slice:
 3. Each request becomes one row shaped like the saved-pages table
    (``fetch_id, endpoint, fiscal_year, page_number, page_size, fetched_at,
    http_status, body``), so the landing code treats live and saved pages
-   the same way.  A failed request is a row with its status and a NULL body;
-   nothing is retried unless ``retries`` is set.
+   the same way.  A page that still fails after ``retries`` further attempts
+   (none unless asked) fails the read, so that no page is lost unseen.  With
+   ``failed_pages=keep`` it becomes a row with its status and a NULL body.
 
 ``transport`` selects how requests are answered: ``http`` (the default,
 ``base_url`` + endpoint with query parameters) or ``replay:<parquet path>``,
@@ -42,6 +43,10 @@ FETCH_SCHEMA = (
 )
 
 
+# What the service calls the parts of a request, in the order in which they are sent.
+REQUEST_PARAMETERS = {"filter": "filters", "page_size": "page[size]", "page_number": "page_number", "sort": "sort"}
+
+
 class PageRequests(InputPartition):
     """The (slice, page) requests one task makes, in order."""
 
@@ -68,17 +73,17 @@ class _Client:
         self.base_url = options.get("base_url", "").rstrip("/")
         self.transport = options.get("transport", "http")
         self.timeout = float(options.get("timeout_seconds", "30"))
-        self.retries = int(options.get("retries", "2"))
+        self.retries = int(options.get("retries", "0"))
+        self.keep_failed = options.get("failed_pages", "stop") == "keep"
         self.year_filter = options.get("year_filter", "record_fiscal_year:eq:{year}")
         self.sort = options.get("sort", "record_date")
-        self.size_param = options.get("page_size_param", "page[size]")
-        self.number_param = options.get("page_number_param", "page[number]")
+        self.names = {k: options.get(f"{k}_param", name) for k, name in REQUEST_PARAMETERS.items()}
 
     def get(self, endpoint: str, fiscal_year: str, page: int, page_size: int) -> tuple[int, str | None]:
         if self.transport.startswith("replay:"):
             return _replay_answer(self.transport[len("replay:"):], endpoint, fiscal_year, page)
-        params = {"filter": self.year_filter.format(year=fiscal_year), "sort": self.sort,
-                  self.size_param: str(page_size), self.number_param: str(page)}
+        params = {self.names["filter"]: self.year_filter.format(year=fiscal_year), self.names["page_size"]: str(page_size),
+                  self.names["page_number"]: str(page), self.names["sort"]: self.sort}
         url = f"{self.base_url}/{endpoint}?{urllib.parse.urlencode(params)}"
         attempt = 0
         while True:
@@ -128,6 +133,8 @@ class PagedStatementsReader(DataSourceReader):
             if i and self.pause > 0:
                 time.sleep(self.pause)
             status, body = client.get(endpoint, year, page, size)
+            if status != 200 and not client.keep_failed:
+                raise RuntimeError(f"page {page} of {endpoint} for {year} failed with status {status}")
             yield (fetch_id, endpoint, year, page, size, _dt.datetime.now(_dt.timezone.utc), status, body)
 
 

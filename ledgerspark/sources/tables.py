@@ -14,14 +14,17 @@ so the same code works on HDFS, object stores and local disks.
 from __future__ import annotations
 
 import datetime as _dt
+import json
 import os
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SUCCESS_MARKER = "_SUCCESS"
 RUN_PREFIX = "run="
+SCHEMAS = "_schemas"
 
 
 def new_run_id() -> str:
@@ -93,8 +96,12 @@ class TableStore:
         return runs[-1] if runs else None
 
     def write(self, df: DataFrame, name: str, run_id: str, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as a new run of table ``name``; returns the run folder."""
+        """Write ``df`` as a new run of table ``name``; returns the run folder.
+
+        Its schema is kept beside the runs, because a partitioned run without rows has no file to tell it.
+        """
         path = f"{self.table_path(name)}/{RUN_PREFIX}{run_id}"
+        self.write_marker(f"{name}/{SCHEMAS}", run_id, df.schema.json())
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -108,7 +115,23 @@ class TableStore:
             raise FileNotFoundError(f"table {name!r} has no committed run under {self.root}")
         if run not in self.runs(name):
             raise FileNotFoundError(f"run {run!r} of table {name!r} is not committed")
-        return self.spark.read.parquet(f"{self.table_path(name)}/{RUN_PREFIX}{run}")
+        path = f"{self.table_path(name)}/{RUN_PREFIX}{run}"
+        schema = self._schema(name, run)
+        if schema is None:
+            return self.spark.read.parquet(path)
+        stored = self.spark.read.schema(schema).parquet(path)
+        return stored if stored.columns == schema.names else stored.select(*[stored[c] for c in schema.names])
+
+    def _schema(self, name: str, run_id: str) -> StructType | None:
+        p, fs = self._fs(f"{self.table_path(name)}/{SCHEMAS}/{run_id}")
+        if not fs.exists(p):
+            return None
+        stream = fs.open(p)
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return StructType.fromJson(json.loads(text))
 
     def exists(self, name: str) -> bool:
         return self.latest_run(name) is not None

@@ -21,11 +21,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.sources import pages as pg
+from ledgerspark.sources.files import is_folder
 from ledgerspark.sources.tables import TableStore
 
 RECORDS = "page_records"
 FETCHES = "good_fetches"
 QUARANTINE = "quarantined_pages"
+FETCH_SCHEMA = "endpoint string, fiscal_year string, page_number int, fetch_id bigint, fetched_at timestamp"
+RECORD_SCHEMA = ", ".join([
+    "fiscal_year_requested string, page_number int, record_pos int",
+    *[f"{c} string" for c in (*pg.RECORD_COLUMNS, "amount", *pg.TRAILING_COLUMNS)],
+    "_ingested_at timestamp, _source string, fetch_id bigint, endpoint string, feed string, batch_id bigint",
+])
 
 
 def page_landing_stream(stream: DataFrame, feed_config: DataFrame, store: TableStore, source: str):
@@ -55,8 +62,13 @@ def page_landing_stream(stream: DataFrame, feed_config: DataFrame, store: TableS
 def current_records(store: TableStore) -> DataFrame:
     """Records of the latest good fetch of every landed page."""
     spark = store.spark
-    log = spark.read.parquet(store.table_path(RECORDS))
-    fetches = spark.read.parquet(store.table_path(FETCHES))
+
+    def written(name: str, schema: str) -> DataFrame:
+        # Declared, because a stream without a single good record has written no file to infer it from.
+        path = store.table_path(name)
+        return spark.read.schema(schema).parquet(path) if is_folder(spark, path) else spark.createDataFrame([], schema)
+
+    log, fetches = written(RECORDS, RECORD_SCHEMA), written(FETCHES, FETCH_SCHEMA)
     w = Window.partitionBy("endpoint", "fiscal_year", "page_number").orderBy(
         F.col("fetched_at").desc(), F.col("fetch_id").desc()
     )

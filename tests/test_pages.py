@@ -86,6 +86,14 @@ def test_load_order_follows_year_page_position(spark):
     assert "restmt_flag" in table.columns and "net_cost_bil_amt" in table.columns
 
 
+def test_load_order_has_no_limits(spark):
+    largest = 2**31 - 1
+    rows = [(0, 1, 0), (0, 1, largest), (0, 2, 0), (0, largest, largest), (1, 1, 0), (largest, largest, largest)]
+    df = spark.createDataFrame(rows, "y int, p int, r int").orderBy(F.rand(3))
+    ordered = df.withColumn("o", pg.load_order(F.col("y"), F.col("p"), F.col("r"))).orderBy("o").collect()
+    assert [tuple(r)[:3] for r in ordered] == rows and len({r["o"] for r in ordered}) == len(rows)
+
+
 def test_page_audit(spark):
     rows = {r["fiscal_year"]: r.asDict() for r in pg.page_audit(_pages(spark), _config(spark)).collect()}
     assert set(rows) == {"2023", "2024", "2025"}

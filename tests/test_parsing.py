@@ -24,6 +24,10 @@ AMOUNTS = [
     ("", None), ("null", None), ("NaN", None), ("inf", None), ("(5.0)", None), ("$5", None), ("$5.00", None),
     ("5d", None), ("5.0d", None), ("0x1p3", None), ("1 000", None), ("100000000000000", None),
     ("99999999999999.99995", None), ("1E20", None), (None, None),
+    ("0.00004999999999999999999e0", Decimal(0)), ("-4.9999999999999999999999e-5", Decimal(0)), ("5e-5", Decimal("0.0001")),
+    ("0.000000000000000000000012345e25", Decimal("123.45")), ("0e999", Decimal(0)),
+    ("1e-99999999999999999999", Decimal(0)), ("1e99999999999999999999", None), ("0." + "0" * 60 + "1", Decimal(0)),
+    ("12345678901234567890e-6", Decimal("12345678901234.5679")), ("-99999999999999.9999e0", Decimal("-99999999999999.9999")),
 ]
 
 
@@ -44,7 +48,8 @@ def test_parse_date(spark):
 
 
 YEARS = [("2023", 2023), (" 2023 ", 2023), ("2023.0", 2023), ("", None), ("FY23", None), ("2,023", None),
-         ("2023.5", None), (None, None)]
+         ("2023.5", None), (None, None), ("1e-11", None), ("2023.00000000001e0", None), ("2.023e3", 2023), ("20230e-1", 2023),
+         ("-2023.000e0", -2023), ("0e5", 0), (".0", 0), ("1e30", None), ("1e18", 10**18), ("20235e-1", None), ("2e999999999999", None)]
 
 
 def test_parse_year(spark):

@@ -118,3 +118,29 @@ def test_silver_job_writes_and_counts(spark, tiny_dir, tmp_path):
     assert store.read("silver_outlays").count() == counts.rows_out
     first = jobs.silver_outlays(spark, tiny_dir).count()
     assert first == counts.rows_out
+
+
+def test_clean_feeds_have_no_rejected_rows(spark, tmp_path):
+    # Made-up feeds in which every row is complete and has a name of its own.
+    from ledgerspark.plans.specs import FEEDS
+
+    for name, spec in FEEDS.items():
+        columns = ["record_date", "stmt_fiscal_year", *(source for _, source in spec.names), spec.raw_amount]
+        rows = [(i, "2023-01-31", "2023", *[f"name {i}"] * len(spec.names), "1.0") for i in range(3)]
+        spark.createDataFrame(rows, ["_ingest_order", *columns]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert jobs.rejected_rows(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stream_without_good_pages_lands_nothing(spark, tmp_path):
+    import datetime as dt
+
+    schema = ("fetch_id bigint, endpoint string, fiscal_year string, page_number int, page_size int, fetched_at timestamp, "
+              "http_status int, body string")
+    # Made-up fetches: one failed, one cut off.
+    rows = [(1, "e", "2023", 1, 50, dt.datetime(2024, 1, 1), 500, None), (2, "e", "2023", 1, 50, dt.datetime(2024, 1, 2), 200, '{"da')]
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(str(tmp_path / "api_pages.parquet"))
+    spark.createDataFrame([("revenues", "e", "net_cost_bil_amt", ["2023"])],
+                          "feed string, endpoint string, amount_field string, fiscal_years array<string>").write.parquet(
+        str(tmp_path / "feed_config.parquet"))
+    landed = jobs.streaming_page_landing(spark, str(tmp_path))
+    assert landed.collect() == [] and landed.columns[0] == "feed"
