@@ -8,6 +8,8 @@ treat as a missing field.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,8 +37,7 @@ PLAIN_AMOUNT_PATTERN = r"^[+-]?[0-9]{1,14}(\.[0-9]{0,4})?$"
 WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
 
 AMOUNT_TYPE = "decimal(18,4)"
-AMOUNT_LIMIT = 10**14
-AMOUNT_DIGITS = 14
+AMOUNT_DIGITS = 14  # before the point
 
 
 def _col(c: Column | str) -> Column:
@@ -52,21 +53,31 @@ def strip_text(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(STRIP_CHARACTERS))
 
 
-def _digits_and_point(number: Column) -> tuple[Column, Column]:
-    """The digits of a decimal number without leading zeros, and how many of them stand before the point.
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _digits_and_point(number: Column) -> Column:
+    """The ``digits`` of a decimal number without leading zeros, and how many of them stand before the ``point``.
 
     The exponent only moves the point, so nothing is rounded, however long the
-    number is.  An exponent too long for a bigint counts as one of a billion.
+    number is.  An exponent past a billion counts as a billion.
     """
-    unsigned = F.regexp_replace(F.lower(number), "^[+-]", "")
-    mantissa = F.substring_index(unsigned, "e", 1)
-    power = F.when(F.contains(unsigned, F.lit("e")), F.substring_index(unsigned, "e", -1)).otherwise("0")
-    far = F.when(F.startswith(power, F.lit("-")), -(10**9)).otherwise(10**9)
-    exponent = F.greatest(F.least(F.coalesce(power.try_cast("bigint"), far), F.lit(10**9)), F.lit(-(10**9)))
-    all_digits = F.replace(mantissa, F.lit("."), F.lit(""))
-    digits = F.ltrim(all_digits, F.lit("0"))
-    point = F.length(F.substring_index(mantissa, ".", 1)) + exponent - (F.length(all_digits) - F.length(digits))
-    return digits, point
+    def read(parts: Column) -> Column:
+        mantissa, exponent = F.get(parts, F.lit(0)), F.get(parts, F.lit(1))
+        far = F.when(F.startswith(exponent, F.lit("-")), -(10**9)).otherwise(10**9)
+        power = F.greatest(F.least(F.coalesce(exponent.try_cast("bigint"), far), F.lit(10**9)), F.lit(-(10**9)))
+        written = F.replace(mantissa, F.lit("."), F.lit(""))
+        digits = F.ltrim(written, F.lit("0"))
+        before = F.length(F.substring_index(mantissa, ".", 1)) - F.length(written) + F.length(digits)
+        return F.struct(digits.alias("digits"), (before + F.when(exponent.isNull(), 0).otherwise(power)).alias("point"))
+
+    return _let(F.split(F.lower(F.regexp_replace(number, "^[+-]", "")), "e"), read)
+
+
+def _sign(number: Column) -> Column:
+    return F.when(F.startswith(number, F.lit("-")), "-").otherwise("")
 
 
 def parse_amount(c: Column | str, data_type: str = AMOUNT_TYPE) -> Column:
@@ -77,17 +88,18 @@ def parse_amount(c: Column | str, data_type: str = AMOUNT_TYPE) -> Column:
     to four places and becomes NULL from 1e14 in absolute value.
     """
     s = F.replace(strip_text(c), F.lit(","), F.lit(""))
-    digits, point = _digits_and_point(s)
-    # Rounding half-up to four places looks at the fifth digit only, and from 1e14 on there is no amount.
-    small, large = (digits == "") | (point < -4), point > AMOUNT_DIGITS
-    moved = F.rpad(F.concat(F.repeat(F.lit("0"), F.greatest(F.lit(1) - F.greatest(point, F.lit(-4)), F.lit(0)).cast("int")), digits), 40, "0")
-    before = F.greatest(point, F.lit(1)).cast("int")
-    cut = F.concat(F.substring(moved, F.lit(1), before), F.lit("."), F.substring(moved, before + 1, F.lit(5)))
-    size = F.when(small, F.lit("0")).when(~large, cut)
-    rounded = F.round(F.concat(F.when(F.startswith(s, F.lit("-")), "-").otherwise(""), size).try_cast("decimal(20,5)"), 4)
+
+    def cut(n: Column) -> Column:
+        """The number up to its fifth place, which is all that rounding looks at."""
+        digits, point = n["digits"], n["point"]
+        filled = F.rpad(F.concat(F.repeat(F.lit("0"), F.greatest(F.lit(1) - point, F.lit(0)).cast("int")), digits), 40, "0")
+        before = F.greatest(point, F.lit(1)).cast("int")
+        size = F.concat(F.substring(filled, F.lit(1), before), F.lit("."), F.substring(filled, before + 1, F.lit(5)))
+        return F.when((digits == "") | (point < -4), "0").when(point <= AMOUNT_DIGITS, size)
+
+    exact = F.concat(_sign(s), _let(_digits_and_point(s), cut)).try_cast("decimal(20,5)")
     return F.when(s.rlike(PLAIN_AMOUNT_PATTERN), s.try_cast(data_type)).when(
-        s.rlike(NUMBER_PATTERN) & (F.abs(rounded) < F.lit(AMOUNT_LIMIT)),
-        rounded.cast(data_type),
+        s.rlike(NUMBER_PATTERN), F.round(exact, 4).try_cast(data_type)  # 1e14, if rounded up to, does not fit
     )
 
 
@@ -103,13 +115,15 @@ def parse_year(c: Column | str) -> Column:
     Commas are not removed, so ``2,023`` is NULL, as is a fractional year.
     """
     s = strip_text(c)
-    digits, point = _digits_and_point(s)
-    whole = F.length(F.rtrim(digits, F.lit("0"))) <= point
-    written = F.when(digits == "", F.lit("0")).when(
-        whole & (point <= 19), F.rpad(digits, F.least(point, F.lit(19)).cast("int"), "0"))
-    sign = F.when(F.startswith(s, F.lit("-")), "-").otherwise("")
+
+    def whole(n: Column) -> Column:
+        digits, point = n["digits"], n["point"]
+        fits = (F.length(F.rtrim(digits, F.lit("0"))) <= point) & (point <= 19)
+        return F.when(digits == "", "0").when(fits, F.rpad(digits, point.cast("int"), "0"))
+
     return F.when(s.rlike(WHOLE_NUMBER_PATTERN), F.substring_index(s, ".", 1).try_cast("bigint")).when(
-        s.rlike(NUMBER_PATTERN) & s.rlike(r"[eE]|^[+-]?\.0+$"), F.concat(sign, written).try_cast("bigint")
+        s.rlike(NUMBER_PATTERN) & s.rlike(r"[eE]|^[+-]?\.0+$"),
+        F.concat(_sign(s), _let(_digits_and_point(s), whole)).try_cast("bigint"),
     )
 
 

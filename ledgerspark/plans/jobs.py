@@ -9,16 +9,18 @@ store tables write them under the session's shared work folder (see
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerspark.operators import analysis, cash, cleaning, merges, profiling, quality, statistics
-from ledgerspark.plans import models, refresh
+from ledgerspark.operators import analysis, cash, cleaning, merges, profiling, quality, restatements, statistics
+from ledgerspark.plans import models, monthly, publishing, refresh
 from ledgerspark.plans.specs import CASH_BALANCE, FEEDS, HISTORY, OUTLAYS, PARITY, REVENUES
 from ledgerspark.sources import files
 from ledgerspark.sources import pages as pg
-from ledgerspark.sources import remote, tables
+from ledgerspark.sources import remote, requests, tables
 from ledgerspark.streaming import landing
 from ledgerspark.streaming import rollups as srollups
 
@@ -51,12 +53,12 @@ def stored_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def gold_run(spark: SparkSession, data_dir: str, profile: str = PARITY) -> tuple[tables.TableStore, str]:
-    """Clean all feeds into stored Silver, then build the dimension and both facts in one run."""
+    """Clean the feeds that the marts read into stored Silver, then build the dimension and both facts in one run."""
     suffix = "" if profile == PARITY else f"_{profile}"
     store = tables.TableStore(spark, f"{tables.work_dir(spark)}/warehouse/gold{suffix}")
     run = tables.new_run_id()
-    for feed in FEEDS:
-        refresh.clean_and_store(store, read_landed(spark, data_dir, feed), FEEDS[feed], profile, run)
+    for spec in (REVENUES, OUTLAYS):
+        refresh.clean_and_store(store, read_landed(spark, data_dir, spec.name), spec, profile, run)
     refresh.build_gold(store, run, profile)
     return store, run
 
@@ -580,3 +582,66 @@ def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     for name in ("revenues", "outlays", "cash_balance"):
         store.write(read_landed(spark, data_dir, name), f"bronze_{name}", run)
     return store.read("bronze_revenues")
+
+
+# -- Loads and published models -----------------------------------------------
+
+def _landed_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {name: read_landed(spark, data_dir, name) for name in FEEDS}
+
+
+def publish_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build all eight models and publish them under names that outlast the session; lists what they hold."""
+    store = tables.TableStore(spark, f"{_warehouse(spark)}/models")
+    return publishing.publish_models(store, _landed_feeds(spark, data_dir))
+
+
+def monthly_load_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of every monthly load: published with its row counts, or held by the quality gate.
+
+    Loads that wait together are applied in one step, which makes a first backfill one pass over the feeds.
+    """
+    publisher = monthly.LoadPublisher(_merge_store(spark, "monthly_load_publish", data_dir))
+    publisher.publish(_landed_feeds(spark, data_dir))
+    return publisher.outcomes()
+
+
+def withdraw_load(spark: SparkSession, data_dir: str, load: dt.datetime | None = None) -> DataFrame:
+    """Monthly figures that change if one load, by default the latest, is taken out of Silver and Gold."""
+    store = tables.TableStore(spark, f"{_warehouse(spark)}/withdrawals")
+    return monthly.withdraw_load(store, read_landed(spark, data_dir, "revenues"), read_landed(spark, data_dir, "outlays"), load)
+
+
+def totals_as_of_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fiscal year's net-cost and operations total as it was known after each load."""
+    return _union([restatements.totals_as_of_load(read_landed(spark, data_dir, s.name), s) for s in (REVENUES, OUTLAYS)])
+
+
+def restatement_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far restatements moved each department's yearly net cost."""
+    return restatements.restatement_impact(read_landed(spark, data_dir, "revenues"), REVENUES)
+
+
+def conformed_department_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly net cost per department, spelling variants of its name merged."""
+    return restatements.conformed_costs(read_landed(spark, data_dir, "revenues"), REVENUES, profiling.fold_names_udf())
+
+
+def page_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page request of a full ingest, and whether saved pages already answer it."""
+    return requests.page_requests(read_landed(spark, data_dir, "api_pages"), read_landed(spark, data_dir, "feed_config"))
+
+
+def resume_ingest(spark: SparkSession, data_dir: str, stop: dt.datetime | None = None) -> DataFrame:
+    """Finish an ingest that was cut off at ``stop``, asking only for pages that were not saved.
+
+    There is no live service next to the landed tables, so the fetches saved later answer the requests.
+    """
+    api_pages, config = read_landed(spark, data_dir, "api_pages"), read_landed(spark, data_dir, "feed_config")
+    until = F.lit(stop) if stop else requests.middle_of(pg.configured_pages(api_pages, config))
+    ingest = requests.ResumedIngest(_merge_store(spark, "resume_ingest", data_dir), config)
+    ingest.save(api_pages.where(F.col("fetched_at") <= until))
+    ingest.save(api_pages.where(F.col("fetched_at") > until))  # pages saved before are left as they are
+    outcomes = requests.resume_outcomes(api_pages, config, until)
+    ingest.land(outcomes.where("outcome = 'failed'"))
+    return outcomes

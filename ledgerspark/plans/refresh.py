@@ -144,33 +144,43 @@ def gate(store: TableStore, run_id: str, rules: list[Rule] | None = None) -> Dat
     return verdicts
 
 
-def build_gold(store: TableStore, run_id: str, profile: str = PARITY) -> dict[str, int]:
-    """Build, store and publish the Gold models of a run.
+def store_marts(store: TableStore, run_id: str, profile: str, revenues: DataFrame, outlays: DataFrame) -> dict[str, int]:
+    """Write the dimension and both facts over stored Silver tables as one run; returns their row counts.
 
-    Staging and intermediate models are published as views; the dimension
-    is written first and read back, so both facts reuse the stored copy and
-    the broadcast decision uses its exact row count.
+    The dimension is written first and read back, so both facts reuse the
+    stored copy and the broadcast decision uses its exact row count.
     """
-    silver = {name: store.read(f"silver_{name}", run_id) for name in FEEDS}
-    g = models.build_models(silver["revenues"], silver["outlays"], silver["cash_balance"], profile)
+    staged = models.stg_revenues(revenues), models.stg_outlays(outlays)
     counts: dict[str, int] = {}
-    obs = Observation("dim_fiscal_period")
-    store.write(g.dim_fiscal_period.observe(obs, F.count(F.lit(1)).alias("rows")), "dim_fiscal_period", run_id)
-    counts["dim_fiscal_period"] = int(obs.get["rows"])
+
+    def write(df: DataFrame, name: str) -> None:
+        obs = Observation(name)
+        store.write(df.observe(obs, F.count(F.lit(1)).alias("rows")), name, run_id)
+        counts[name] = int(obs.get["rows"])
+
+    write(models.fiscal_periods(*staged, profile), "dim_fiscal_period")
     dim = store.read("dim_fiscal_period", run_id)
-    facts = {
-        "fct_revenue": models.revenue_fact(g.int_revenues_monthly, dim, profile, counts["dim_fiscal_period"]),
-        "fct_outlays": models.outlays_fact(g.int_outlays_by_category, dim, profile, counts["dim_fiscal_period"]),
-    }
-    for name, df in facts.items():
-        o = Observation(name)
-        store.write(df.observe(o, F.count(F.lit(1)).alias("rows")), name, run_id)
-        counts[name] = int(o.get["rows"])
+    write(models.revenue_fact(models.revenues_monthly(staged[0]), dim, profile, counts["dim_fiscal_period"]), "fct_revenue")
+    write(models.outlays_fact(models.outlays_by_category(staged[1]), dim, profile, counts["dim_fiscal_period"]), "fct_outlays")
+    return counts
+
+
+def build_gold(store: TableStore, run_id: str, profile: str = PARITY) -> dict[str, int]:
+    """Build, store and publish the Gold models of a run.
+
+    Staging and intermediate models are published as views of this session.
+    Cash positions feed no mart; their view is left out if the run has none.
+    """
+    silver = {name: store.read(f"silver_{name}", run_id) for name in FEEDS if run_id in store.runs(f"silver_{name}")}
+    counts = store_marts(store, run_id, profile, silver["revenues"], silver["outlays"])
     store.write_marker(GOLD_COMMITS, run_id, profile)
     # Only now, so that views never mix a new run with the marts of an old one.
-    for name, df in g.views().items():
+    staged = {f"stg_{name}": models.stage(df, FEEDS[name]) for name, df in silver.items()}
+    monthly = {"int_revenues_monthly": models.revenues_monthly(staged["stg_revenues"]),
+               "int_outlays_by_category": models.outlays_by_category(staged["stg_outlays"])}
+    for name, df in {**staged, **monthly}.items():
         publish_view(df, name)
-    for name in ("dim_fiscal_period", "fct_revenue", "fct_outlays"):
+    for name in counts:
         publish_view(store.read(name, run_id), name)
     return counts
 

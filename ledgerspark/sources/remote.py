@@ -35,6 +35,7 @@ import urllib.parse
 import urllib.request
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 FETCH_SCHEMA = (
@@ -175,3 +176,33 @@ def read_pages(spark: SparkSession, feed_config: DataFrame, **options: str) -> D
     for k, v in options.items():
         reader = reader.option(k, str(v))
     return reader.load()
+
+
+def fetch_pages(requests: DataFrame, max_partitions: int = 16, **options: str) -> DataFrame:
+    """Fetch given pages (``endpoint, fiscal_year, page_number, page_size``), a failed one with a NULL body.
+
+    Takes the options of the ``statements_api`` source.  The requests stay
+    distributed: each of at most ``max_partitions`` tasks asks for its own, in turn.
+    """
+    import pandas as pd
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    pause, base = float(options.get("pause_seconds", "0.5")), int(time.time() * 1000) * 1_000_000
+
+    def run(frames):
+        client, begun = _Client(options), False
+        for frame in frames:
+            rows = []
+            for fetch_id, endpoint, year, page, size in frame.itertuples(index=False):
+                if begun and pause > 0:
+                    time.sleep(pause)
+                begun = True
+                status, body = client.get(endpoint, year, int(page), int(size))
+                rows.append((fetch_id, endpoint, year, page, size, pd.Timestamp.now("UTC"), status, body))
+            yield pd.DataFrame(rows, columns=["fetch_id", "endpoint", "fiscal_year", "page_number", "page_size", "fetched_at",
+                                              "http_status", "body"])
+
+    numbered = requests.select("endpoint", "fiscal_year", "page_number", "page_size").repartition(max_partitions).select(
+        (F.lit(base) + F.monotonically_increasing_id()).alias("fetch_id"), "*")
+    return numbered.mapInPandas(run, FETCH_SCHEMA)

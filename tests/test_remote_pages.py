@@ -9,6 +9,7 @@ import urllib.parse
 import pytest
 
 from ledgerspark.sources import remote
+from ledgerspark.sources.requests import ResumedIngest
 from ledgerspark.sources.tables import TableStore
 
 
@@ -73,3 +74,26 @@ def test_an_empty_partitioned_table_keeps_its_columns(spark, tmp_path):
     assert store.read("t").collect() == [] and store.read("t").schema == df.schema
     store.write(df, "t", "2", partition_by=["month"])
     assert store.read("t").collect() == df.collect()
+
+
+def test_an_interrupted_fetch_resumes_and_loses_no_page(spark, tmp_path):
+    when = dt.datetime(2024, 1, 1)
+
+    def page(i):  # made up: one record per page
+        return json.dumps({"data": [{"record_date": f"2023-01-0{i}", "agency_nm": "A"}], "meta": {"total-pages": 4}})
+
+    def service(name, pages):
+        rows = [(i, "costs", "2023", i, 50, when, 200, page(i)) for i in pages]
+        spark.createDataFrame(rows, remote.FETCH_SCHEMA).coalesce(1).write.parquet(str(tmp_path / name))
+        return {"transport": f"replay:{tmp_path / name}", "pause_seconds": "0", "max_partitions": 2}
+
+    config = spark.createDataFrame([("revenues", "costs", "net_cost_bil_amt", ["2023"], 50)],
+                                   "feed string, endpoint string, amount_field string, fiscal_years array<string>, page_size int")
+    ingest = ResumedIngest(TableStore(spark, str(tmp_path / "store")), config)
+    failed = ingest.fetch(**service("first", [1, 3]))
+    assert sorted(r["page_number"] for r in failed.collect()) == [2, 4]
+    assert not ingest.land(failed) and not ingest.store.exists("bronze_revenues")
+    again = ResumedIngest(ingest.store, config)
+    failed = again.fetch(**service("second", [2, 4]))  # would not answer pages 1 and 3, so they are not asked for
+    assert failed.isEmpty() and again.land(failed)
+    assert sorted(r["record_date"] for r in again.store.read("bronze_revenues").collect()) == [f"2023-01-0{i}" for i in (1, 2, 3, 4)]
