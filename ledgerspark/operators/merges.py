@@ -22,9 +22,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerspark.operators import cleaning
 from ledgerspark.plans.specs import ORDER_COLUMN, FeedSpec
+from ledgerspark.sources.months import MONTH, MonthTable, month_of, months_in
 from ledgerspark.sources.tables import TableStore, new_run_id
 
 APPLIED = "applied_loads"
@@ -142,7 +144,7 @@ class InsertOnlyMerge:
             # earliest load wins, then the smallest load position within it
             w = Window.partitionBy(*self.keys).orderBy(F.col("_ingested_at"), F.col(ORDER_COLUMN))
             first = rows.withColumn("_k", F.row_number().over(w)).where("_k = 1").drop("_k")
-            first = first.withColumn("_month", _month_of(F.col("date")))
+            first = first.withColumn("_month", month_of("date"))
             months = [r["_month"] for r in first.select("_month").distinct().collect()]
             stored = self._read([f"{self.path}/_month={m}" for m in months])
             new = first
@@ -164,11 +166,6 @@ def cleaning_schema(spec: FeedSpec) -> str:
     return ", ".join(f"{n} {t}" for n, t in cols)
 
 
-def _month_of(date: Column) -> Column:
-    """Partition value for a statement date: ``yyyy-MM``, or ``none`` for a NULL date."""
-    return F.coalesce(F.date_format(date, "yyyy-MM"), F.lit("none"))
-
-
 def latest_values(rows: DataFrame, keys: list[str], payload: list[str]) -> DataFrame:
     """Per key, the payload of the row with the largest load position, and the row count."""
     g = rows.groupBy(*keys).agg(
@@ -181,49 +178,108 @@ def latest_values(rows: DataFrame, keys: list[str], payload: list[str]) -> DataF
 class UpsertMerge:
     """Update or insert by key: a later row (larger load position) replaces the value.
 
-    Each step rewrites the table as a new run (copy-on-write): the stored
-    rows and the batch's per-key latest rows are unioned and reduced per key
-    with ``max_by`` on the load position, counts summed.  That reduction is
-    associative, which is why one step over many loads equals many steps.
+    Each step rewrites the months it touches: their stored rows and the
+    batch's per-key latest rows are unioned and reduced per key with ``max_by``
+    on the load position, counts summed.  That reduction is associative, which
+    is why one step over many loads equals many steps.  ``keys`` holds ``date``.
     """
 
     def __init__(self, store: TableStore, name: str, spec: FeedSpec, keys: list[str]):
         self.store, self.name, self.spec, self.keys = store, name, spec, keys
-        self.log = LoadLog(store, name)
+        self.log, self.months = LoadLog(store, name), MonthTable(store, name)
         self.payload = [c for c in spec.silver_columns if c not in keys]
-
-    def _state(self) -> DataFrame | None:
-        run = self.log.latest()
-        return None if run is None else self.store.read(self.name, run)
+        self.schema = StructType.fromDDL(f"{cleaning_schema(spec)}, {ORDER_COLUMN} bigint, versions bigint")
 
     def table(self) -> DataFrame:
-        st = self._state()
-        cols = list(self.spec.silver_columns) + ["versions"]
-        if st is None:
-            return self.store.spark.createDataFrame([], cleaning_schema(self.spec) + ", versions bigint")
-        return st.select(*cols)
+        return self.months.read(self.log.latest(), self.schema).drop(ORDER_COLUMN)
 
     def apply(self, raw: DataFrame, loads_per_step: int | None = None) -> list[list]:
         done = []
         for batch in _batches(self.log.pending(raw), loads_per_step):
             rows = cleaning.complete_rows(raw.where(F.col("_ingested_at").isin(batch)), self.spec)
-            fresh = latest_values(rows, self.keys, self.payload)
-            st = self._state()
-            merged = fresh if st is None else st.unionByName(fresh)
+            fresh, previous = latest_values(rows, self.keys, self.payload), self.log.latest()
+            touched = months_in(rows)
+            merged = self.months.read(previous, self.schema, touched).unionByName(fresh)
             out = merged.groupBy(*self.keys).agg(
                 F.max_by(F.struct(*[F.col(c) for c in self.payload], F.col(ORDER_COLUMN)), F.col(ORDER_COLUMN)).alias("_l"),
                 F.sum("versions").cast("bigint").alias("versions"),
             ).select(*self.keys, *[F.col(f"_l.{c}").alias(c) for c in self.payload + [ORDER_COLUMN]], "versions")
             run = new_run_id()
-            self.store.write(out, self.name, run)
+            self.months.replace(out, run, previous, touched)
             self.log.commit(run, batch)
             done.append(batch)
         return done
 
 
+class MonthlyUpsert:
+    """Latest amount per record, stored by month, with every replaced row and a report per load.
+
+    A load's last row of a record is inserted if the record is new, and replaces
+    the stored row if the amount differs; else the stored row stays, lineage
+    included.  A step lines up a record's stored row and its rows of the pending
+    loads, so many loads at once leave the same rows and reports as one by one.
+    Only months with an insertion or replacement are written anew.
+    """
+
+    def __init__(self, store: TableStore, spec: FeedSpec):
+        self.store, self.spec, self.keys = store, spec, list(spec.history_keys)
+        self.name = f"latest_{spec.name}"
+        self.log, self.months = LoadLog(store, self.name), MonthTable(store, self.name)
+        self.schema = StructType.fromDDL(cleaning_schema(spec))
+
+    def table(self) -> DataFrame:
+        return self.months.read(self.log.latest(), self.schema)
+
+    def _runs(self, name: str) -> DataFrame | None:
+        parts = [self.store.read(name, run) for run in self.log.committed_runs()]
+        out = parts[0] if parts else None
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
+    def replaced(self) -> DataFrame | None:
+        """Rows that a later load replaced, with that load as ``replaced_at``; None before the first step."""
+        return self._runs(f"{self.name}__replaced")
+
+    def report(self) -> DataFrame | None:
+        """Per load and month: records inserted and updated, and by how much the month's total changed."""
+        return self._runs(f"{self.name}__report")
+
+    def apply(self, raw: DataFrame, loads_per_step: int | None = None) -> list[list]:
+        steps = _batches(self.log.pending(raw), loads_per_step)
+        for loads in steps:
+            self._step(cleaning.complete_rows(raw.where(F.col("_ingested_at").isin(loads)), self.spec), loads)
+        return steps
+
+    def _step(self, rows: DataFrame, loads: list) -> None:
+        columns, amount, previous, run = self.spec.silver_columns, self.spec.amount_column, self.log.latest(), new_run_id()
+        payload = F.struct(ORDER_COLUMN, *[c for c in columns if c not in (*self.keys, "_ingested_at")])
+        fresh = rows.groupBy(*self.keys, "_ingested_at").agg(F.max(payload).alias("_r")).select(
+            *[c if c in (*self.keys, "_ingested_at") else F.col(f"_r.{c}") for c in columns], F.lit(False).alias("_stored"))
+        stored = self.months.read(previous, self.schema, months_in(rows)).withColumn("_stored", F.lit(True))
+        along = Window.partitionBy(*self.keys).orderBy(F.desc("_stored"), "_ingested_at")
+        lined_up = stored.unionByName(fresh).withColumn("_was", F.lag(amount).over(along))
+        valid = lined_up.where("_stored or _was is null or _was <> " + amount).withColumn("replaced_at", F.lead("_ingested_at").over(along))
+        self.store.write(valid, f"{self.name}__step", run)
+        valid = self.store.read(f"{self.name}__step", run)
+        changes = valid.where("not _stored")
+        changed = months_in(changes)
+        current = valid.where(F.col("replaced_at").isNull() & month_of("date").isin(changed)).select(*columns)
+        self.months.replace(current, run, previous, changed)
+        self.store.write(valid.where("replaced_at is not null").select(*columns, "replaced_at", month_of("date").alias(MONTH)),
+                         f"{self.name}__replaced", run, partition_by=[MONTH])
+        report = changes.groupBy("_ingested_at", F.trunc("date", "month").alias("period_start_date")).agg(
+            F.count_if(F.col("_was").isNull()).alias("inserted"), F.count("_was").alias("updated"),
+            F.sum(F.col(amount) - F.coalesce("_was", F.lit(0))).cast("decimal(38,4)").alias("amount_change"))
+        self.store.write(report.coalesce(1), f"{self.name}__report", run)
+        self.log.commit(run, loads)
+
+
 # -- Versioned history (slowly changing, type 2) ----------------------------
 
 VERSION_COLUMNS = ["version", "net_cost", "valid_from", "valid_to", "is_current"]
+VERSION_TYPES = (", version int, net_cost decimal(18,4), valid_from timestamp, valid_to timestamp, is_current boolean, "
+                 "_start_order bigint")
 
 
 def amount_versions(rows: DataFrame, keys: list[str], amount: str) -> DataFrame:
@@ -256,19 +312,19 @@ class VersionHistory:
     Each step touches only the keys present in the batch: their open version
     is used as the seed for change detection, new versions are numbered on
     from it, and the open version gets its ``valid_to``.  Untouched keys are
-    carried over unchanged.  The step writes a new run (copy-on-write).
+    carried over unchanged.  The step rewrites the months of its rows only, so
+    ``keys`` must hold ``date``.
     """
 
     def __init__(self, store: TableStore, name: str, spec: FeedSpec, keys: list[str]):
         self.store, self.name, self.spec, self.keys = store, name, spec, keys
-        self.log = LoadLog(store, name)
+        self.log, self.months = LoadLog(store, name), MonthTable(store, name)
         self.amount = spec.amount_column
+        types = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(cleaning_schema(spec)).fields}
+        self.schema = StructType.fromDDL(", ".join(f"{k} {types[k]}" for k in keys) + VERSION_TYPES)
 
     def table(self) -> DataFrame:
-        run = self.log.latest()
-        if run is None:
-            raise FileNotFoundError(f"{self.name} has no committed version yet")
-        return self.store.read(self.name, run).select(*self.keys, *VERSION_COLUMNS)
+        return self.months.read(self.log.latest(), self.schema).select(*self.keys, *VERSION_COLUMNS)
 
     def apply(self, raw: DataFrame, loads_per_step: int | None = None) -> list[list]:
         done = []
@@ -276,13 +332,13 @@ class VersionHistory:
             rows = cleaning.complete_rows(raw.where(F.col("_ingested_at").isin(batch)), self.spec).select(
                 *self.keys, self.amount, ORDER_COLUMN, "_ingested_at"
             )
-            run_prev = self.log.latest()
-            if run_prev is None:
+            previous, touched = self.log.latest(), months_in(rows)
+            if previous is None:
                 out = amount_versions(rows, self.keys, self.amount)
             else:
-                out = self._merge(self.store.read(self.name, run_prev), rows)
+                out = self._merge(self.months.read(previous, self.schema, touched), rows)
             run = new_run_id()
-            self.store.write(out, self.name, run)
+            self.months.replace(out, run, previous, touched)
             self.log.commit(run, batch)
             done.append(batch)
         return done

@@ -11,17 +11,18 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerspark.operators import analysis, cash, cleaning, merges, profiling, quality, restatements, statistics
+from ledgerspark.operators import analysis, cash, cleaning, impact, merges, profiling, quality, restatements, statistics
 from ledgerspark.plans import models, monthly, publishing, refresh
 from ledgerspark.plans.specs import CASH_BALANCE, FEEDS, HISTORY, OUTLAYS, PARITY, REVENUES
 from ledgerspark.sources import files
 from ledgerspark.sources import pages as pg
 from ledgerspark.sources import remote, requests, tables
-from ledgerspark.streaming import landing
+from ledgerspark.streaming import backfill, landing
 from ledgerspark.streaming import rollups as srollups
 
 
@@ -491,10 +492,10 @@ def _merge_store(spark: SparkSession, purpose: str, data_dir: str) -> tables.Tab
 
 
 def incremental_silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History Silver revenues kept current by inserting each load's new records."""
+    """History Silver revenues kept current by inserting each load's new records, a year of loads per committed step."""
     m = merges.InsertOnlyMerge(_merge_store(spark, "incremental_silver_merge", data_dir), "silver_revenues_history",
                                REVENUES, list(REVENUES.history_keys))
-    m.apply(read_landed(spark, data_dir, "revenues"))
+    m.apply(read_landed(spark, data_dir, "revenues"), loads_per_step=12)
     return m.table()
 
 
@@ -645,3 +646,88 @@ def resume_ingest(spark: SparkSession, data_dir: str, stop: dt.datetime | None =
     outcomes = requests.resume_outcomes(api_pages, config, until)
     ingest.land(outcomes.where("outcome = 'failed'"))
     return outcomes
+
+
+def upsert_touched_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every record's latest amount by month, and report what each load inserted, updated and changed."""
+    store = _merge_store(spark, "upsert_touched_months", data_dir)
+    reports = []
+    for spec in FEEDS.values():
+        upsert = merges.MonthlyUpsert(store, spec)
+        upsert.apply(read_landed(spark, data_dir, spec.name))
+        report = upsert.report()
+        if report is not None:
+            reports.append(report.select(F.lit(spec.name).alias("feed"), "*"))
+    if reports:
+        return _union(reports)
+    return spark.createDataFrame([], "feed string, _ingested_at timestamp, period_start_date date, inserted bigint, "
+                                     "updated bigint, amount_change decimal(38,4)")
+
+
+def streaming_backfill_facts(spark: SparkSession, data_dir: str, newest_first: bool = True, deliveries: int = 3) -> DataFrame:
+    """Monthly figures from raw feeds that arrive as a stream with, by default, the newest loads first."""
+    root = state_folder(spark, "streaming_backfill_facts", data_dir)
+    store, parts = tables.TableStore(spark, f"{root}/tables"), []
+    for spec in (REVENUES, OUTLAYS):
+        raw, arrivals = read_landed(spark, data_dir, spec.name), f"arrivals_{spec.name}"
+        for _ in backfill.deliver_loads(raw, store, arrivals, deliveries, newest_first):
+            stream = srollups.file_stream(spark, store.table_path(arrivals), raw.schema)
+            srollups.run_to_end(backfill.figures_stream(stream, spec, store), f"{root}/checkpoint_{spec.name}")
+        figures = backfill.monthly_figures(spec, store).latest()
+        if figures is not None:
+            parts.append(figures.select(F.lit(spec.name).alias("feed"), *backfill.FIGURE, "amount", "records"))
+    if parts:
+        return _union(parts)
+    return spark.createDataFrame([], "feed string, period_start_date date, fiscal_year bigint, name string, line_item string, "
+                                     "amount decimal(28,4), records bigint")
+
+
+# -- What rejections, restatements and repairs change ---------------------------
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected rows per feed, load and reason."""
+    return _each_feed(spark, data_dir, impact.quarantine_summary)
+
+
+def cash_position_changes(spark: SparkSession, data_dir: str, threshold: str = "0.10") -> DataFrame:
+    """Month-over-month change of each account's cash position; changes beyond the threshold are flagged."""
+    return cash.cash_position_changes(cash.cash_month_end_asof(_cash_history(spark, data_dir)), Decimal(threshold))
+
+
+def figure_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loads and sources behind every monthly figure; the row-by-row links are stored as ``figure_rows_<feed>``."""
+    parts = []
+    for spec in (REVENUES, OUTLAYS):
+        links = stored_table(spark, impact.figure_rows(read_landed(spark, data_dir, spec.name), spec), f"figure_rows_{spec.name}")
+        parts.append(impact.figure_lineage(links))
+    return _union(parts)
+
+
+def recover_undated_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly totals that change when dates are taken from the calendar fields where ``record_date`` doesn't parse.
+
+    The repaired rows are stored as ``repaired_<feed>``.
+    """
+    parts = []
+    for spec in (REVENUES, OUTLAYS):
+        raw = read_landed(spark, data_dir, spec.name)
+        stored_table(spark, impact.repaired_rows(raw), f"repaired_{spec.name}")
+        parts.append(impact.repaired_months(raw, spec))
+    return _union(parts)
+
+
+def refresh_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a full refresh from the saved pages would add, remove and change; stores the records concerned.
+
+    The pages are landed in a folder of their own, so the stored tables stay as they are.
+    """
+    store, run, parts = tables.TableStore(spark, tables.scratch_folder(spark, "refresh_impact")), tables.new_run_id(), []
+    refresh.ingest(store, read_landed(spark, data_dir, "api_pages"), read_landed(spark, data_dir, "feed_config"), run)
+    for name, spec in FEEDS.items():
+        compared = impact.compared_records(silver(spark, data_dir, name, HISTORY),
+                                           cleaning.clean_feed(store.read(f"bronze_{name}", run), spec, HISTORY), spec)
+        store.write(compared, f"compared_{name}", run)
+        compared = store.read(f"compared_{name}", run)
+        stored_table(spark, compared.where("status <> 'unchanged'"), f"refresh_changes_{name}")
+        parts.append(impact.changes_by_year(compared, spec))
+    return _union(parts)

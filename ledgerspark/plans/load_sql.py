@@ -88,6 +88,66 @@ SELECT fiscal_year, agency_name, CAST(sum(a) AS DECIMAL(38,4)) AS first_total, C
 FROM (SELECT date, fiscal_year, agency_name, arg_min(net_cost, _ingest_order) AS a, arg_max(net_cost, _ingest_order) AS z
       FROM ({sql._complete(REVENUES)}) GROUP BY ALL) GROUP BY ALL"""
 
+UPSERT_TOUCHED_MONTHS = f"""
+WITH last AS (SELECT * FROM {_ALL} QUALIFY row_number() OVER (PARTITION BY {_KEY}, _ingested_at ORDER BY _ingest_order DESC) = 1),
+steps AS (SELECT *, lag(amount) OVER (PARTITION BY {_KEY} ORDER BY _ingested_at) AS was FROM last)
+SELECT feed, _ingested_at, period_start_date, count(*) FILTER (was IS NULL) AS inserted, count(was) AS updated,
+  CAST(sum(amount - coalesce(was, 0)) AS DECIMAL(38,4)) AS amount_change
+FROM steps WHERE was IS DISTINCT FROM amount GROUP BY ALL"""
+
+STREAMING_BACKFILL_FACTS = _figures(_BOTH)
+
+def _quarantined(spec: FeedSpec) -> str:
+    """Rejected rows counted one by one, with what the history cleaning keeps beside them."""
+    kept = (f"(SELECT _ingest_order FROM ({sql._complete(spec)}) QUALIFY row_number() OVER "
+            f"(PARTITION BY {', '.join(spec.history_keys)} ORDER BY _ingest_order) = 1)")
+    return f"""
+SELECT '{spec.name}' AS feed, l._ingested_at, reason, l.n AS load_rows,
+  count(x._ingest_order) AS rejected_rows, count(x._ingest_order) FILTER (x._ingest_order NOT IN (SELECT * FROM {kept})) AS rejected_in_history
+FROM (SELECT _ingested_at, count(*) AS n FROM {spec.name} GROUP BY ALL) l CROSS JOIN (VALUES ('incomplete'), ('duplicate')) v(reason)
+LEFT JOIN (SELECT r._ingest_order, r.reason, f._ingested_at FROM ({sql._rejected(spec)}) r JOIN {spec.name} f USING (_ingest_order)) x
+  USING (_ingested_at, reason) GROUP BY ALL"""
+
+
+QUARANTINE_SUMMARY = " UNION ALL ".join(f"({_quarantined(s)})" for s in FEEDS.values())
+
+CASH_POSITION_CHANGES = f"""
+WITH t AS (SELECT account, month_end, CAST(sum(position_amt) AS DECIMAL(28,4)) AS position_total FROM ({sql.CASH_MONTH_END_ASOF}) GROUP BY ALL),
+p AS (SELECT *, lag(position_total) OVER (PARTITION BY account ORDER BY month_end) AS previous_total FROM t)
+SELECT *, CAST(position_total - previous_total AS DECIMAL(38,4)) AS change,
+  coalesce(10 * abs(position_total - previous_total) > abs(previous_total), false) AS flagged FROM p"""
+
+FIGURE_LINEAGE = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY {_KEY} ORDER BY _ingest_order) = 1 AS counts FROM {_BOTH})
+SELECT {_GROUP}, _ingested_at, _source, count(*) FILTER (counts) AS counted_rows,
+  CAST(coalesce(sum(amount) FILTER (counts), 0) AS DECIMAL(28,4)) AS amount, count(*) FILTER (NOT counts) AS ignored_rows
+FROM r GROUP BY ALL"""
+
+
+def _repaired(spec: FeedSpec) -> str:
+    """The feed with a repaired record date in place of one that doesn't parse."""
+    y, m, d = (sql._strip(f"record_calendar_{part}") for part in ("year", "month", "day"))
+    named = (f"CASE WHEN regexp_full_match({y}, '[0-9]{{4}}') AND regexp_full_match({m}, '[0-9]{{1,2}}') "
+             f"AND regexp_full_match({d}, '[0-9]{{1,2}}') THEN strftime(TRY_CAST({y} || '-' || {m} || '-' || {d} AS DATE), '%Y-%m-%d') END")
+    return (f"(SELECT * REPLACE (coalesce(CASE WHEN ({sql._date('record_date')}) IS NOT NULL THEN record_date END, {named}) "
+            f"AS record_date) FROM {spec.name})")
+
+
+def _month_totals(repaired: bool) -> str:
+    parts = []
+    for spec in (REVENUES, OUTLAYS):
+        rows = _tagged(spec)
+        parts.append(rows.replace(f"FROM {spec.name})", f"FROM {_repaired(spec)})") if repaired else rows)
+    return f"SELECT feed, period_start_date, fiscal_year, sum(amount) AS t, sum(n) AS n FROM ({_figures(f'({" UNION ALL ".join(parts)})')}) GROUP BY ALL"
+
+
+RECOVER_UNDATED_RECORDS = f"""
+SELECT feed, period_start_date, fiscal_year, CAST(coalesce(sum(t) FILTER (side = 0), 0) AS DECIMAL(38,4)) AS total_before,
+  CAST(coalesce(sum(t) FILTER (side = 1), 0) AS DECIMAL(38,4)) AS total_after,
+  CAST(coalesce(sum(n) FILTER (side = 0), 0) AS BIGINT) AS records_before, CAST(coalesce(sum(n) FILTER (side = 1), 0) AS BIGINT) AS records_after
+FROM (SELECT 0 AS side, * FROM ({_month_totals(False)}) UNION ALL SELECT 1, * FROM ({_month_totals(True)})) GROUP BY ALL
+HAVING total_before <> total_after OR records_before <> records_after"""
+
 _PAGES = """
 cfg AS (SELECT DISTINCT feed, endpoint, page_size, unnest(fiscal_years) AS fiscal_year FROM feed_config),
 p AS (SELECT *, coalesce(http_status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT'
