@@ -74,9 +74,9 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; a third of the labels, the held-out fold, is never learned from."""
-    docs = read_table(spark, data_dir, "documents")
-    model = toxicity.train_toxicity(docs, read_table(spark, data_dir, "labels"), fold("doc_id", 3) != 1)
-    return toxicity.score_toxicity(docs.select("doc_id", "text"), model).select(
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    judged = toxicity.judge_documents(docs, read_table(spark, data_dir, "labels"), fold("doc_id", 3) != 1, keep=["doc_id"])
+    return judged.select(
         "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), F.col("toxicity").alias("score"),
         (F.col("toxicity") >= toxicity.DECISION).cast("int").alias("predicted"),
     )

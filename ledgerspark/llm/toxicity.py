@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.decontamination import words_of
-from ledgerspark.llm.tables import map_batches
+from ledgerspark.llm.tables import map_batches, stage
 
 WIDTHS = (1, 2, 3)
 DECISION = 0.7
@@ -98,7 +98,7 @@ class TextConvolution:
         """Log-odds of each text."""
         words, begins = side_by_side(texts)
         pooled = [np.maximum.reduceat(np.maximum(self.responses(words, w, tables and tables[w]), 0), begins) for w in WIDTHS]
-        return np.concatenate(pooled, axis=1) @ self.weights + self.intercept + self.shift
+        return np.concatenate(pooled, axis=1) @ self.weights + self.intercept
 
     def tables(self) -> dict:
         """Each filter's response to each bucket, so that scoring only looks up and adds."""
@@ -172,6 +172,14 @@ class TextConvolution:
                 self.thresholds[language] = float(sigmoid(centre + away))
 
 
+    def threshold(self, language: str) -> Column:
+        """The least toxicity at which a row with this language column is toxic."""
+        if not self.thresholds:
+            return F.lit(DECISION)
+        table = F.create_map(*[F.lit(x) for pair in sorted(self.thresholds.items()) for x in pair])
+        return F.coalesce(F.try_element_at(table, F.coalesce(F.col(language), F.lit(""))), F.lit(DECISION))
+
+
 def best_threshold(counts: np.ndarray, clean_weight: float) -> float:
     """The log-odds that part the labels with the highest F1, in the middle of the gap around it."""
     scores, back = np.unique(-counts[:, 0], return_inverse=True)
@@ -182,54 +190,81 @@ def best_threshold(counts: np.ndarray, clean_weight: float) -> float:
     return -float((scores[cut] + below) / 2)
 
 
-def train_toxicity(
-    docs: DataFrame, labels: DataFrame, may_learn: Column | None = None, key: str = "doc_id", text: str = "text",
-    label: str = "toxic", language: str = "lang", sample: int = 6_000, seed: int = 7,
-) -> TextConvolution:
-    """Train on at most ``sample`` labelled documents, up to half of them toxic; all others set the thresholds.
-
-    ``may_learn`` filters the labels by their columns.  Labels other than 0 and
-    1 and labels without a document are left out.  Without both labels the
-    untrained network is returned, which rejects nothing.
+def judge_documents(
+    docs: DataFrame, labels: DataFrame, may_learn: Column | None = None, keep: list[str] | None = None,
+    key: str = "doc_id", text: str = "text", label: str = "toxic", language: str = "lang", sample: int = 6_000,
+    longest: int = 100_000, seed: int = 7,
+) -> DataFrame:
+    """Learn from the labelled documents and append ``toxicity`` (0 to 1) and ``toxic`` to all of ``docs``.
+
+    At most ``sample`` labelled documents of up to ``longest`` characters, half of
+    them toxic if there are enough, train the network.  It then scores every
+    document once, where its text is read.  The scores of all labelled documents
+    that were not trained on set the thresholds, so no text is moved to its label.
+
+    ``may_learn`` filters the labels by their columns.  Labels other than 0 and 1
+    and labels without a document are left out; without both labels nothing is
+    toxic.  Null and empty texts get the score of a text without telling words,
+    repeated rows are scored alike, and a language without a threshold of its own
+    uses 0.7.  ``keep`` names the columns to return (all, if None); input columns
+    named like the two new ones are replaced.
     """
     usable = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull())
     if may_learn is not None:
         usable = usable.where(may_learn)
-    usable = usable.select(key, F.col(label).alias("_label"))
-    mixed = F.xxhash64(F.col(key), F.lit(seed))
-    chosen = [usable.where(F.col("_label") == y).orderBy(mixed, key).limit(sample // 2) for y in (0, 1)]
-    aside = F.pmod(F.xxhash64(F.col(key), F.lit(seed + 1)), F.lit(4)) == 0  # not trained on, however few labels there are
-    picked = F.broadcast(chosen[0].union(chosen[1]).withColumn("_aside", aside))  # at most ``sample`` rows
+    usable = usable.select(F.col(key).alias("_key"), F.col(label).alias("_label"))
+    model, trained = _train(docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")), usable, sample, longest, seed)
     spoken = F.col(language) if language in docs.columns else F.lit(None)
-    texts_of = docs.select(key, F.col(text).alias("_text"), spoken.cast("string").alias("_lang"))
+    columns = [c for c in keep or docs.columns if c.lower() not in ("toxicity", "toxic")]
+    score = log_odds(docs.sparkSession, model, text, "_odds")
+    scored = map_batches(docs.withColumns({"_key": F.col(key), "_lang": spoken.cast("string")}), score, "_odds double")
+    scored = stage(scored.select(*columns, "_key", "_lang", "_odds"), "toxicity")
+    if trained is None:
+        model.shift = -20.0
+    else:
+        _set_thresholds(model, scored.select("_key", "_lang", "_odds"), usable, trained)
+    toxicity = 1 / (1 + F.exp(-(F.col("_odds") + F.lit(float(model.shift)))))
+    return scored.withColumn("toxicity", toxicity).withColumn("toxic", F.col("toxicity") >= model.threshold("_lang")).select(
+        *columns, "toxicity", "toxic")
+
+
+def _train(texts: DataFrame, usable: DataFrame, sample: int, longest: int, seed: int) -> tuple[TextConvolution, DataFrame | None]:
+    """The network, and the keys it was trained on (None if it could not be)."""
+    mixed = F.xxhash64(F.col("_key"), F.lit(seed))
+    chosen = [usable.where(F.col("_label") == y).orderBy(mixed, "_key").limit(sample // 2) for y in (0, 1)]
+    aside = F.pmod(F.xxhash64(F.col("_key"), F.lit(seed + 1)), F.lit(4)) == 0  # not trained on, however few labels there are
+    picked = F.broadcast(chosen[0].union(chosen[1]).withColumn("_aside", aside))  # at most ``sample`` rows
     model = TextConvolution(seed=seed)
     buckets = WordBuckets(model.buckets)
 
     def hashed(batch: pa.RecordBatch) -> dict:
         return {"_words": [buckets.of(t.as_py()) for t in batch.column("_text")]}
 
-    table = map_batches(texts_of.join(picked, key), hashed, "_words array<long>").select("_words", "_aside", "_label").toArrow()
+    short = texts.where(F.coalesce(F.length("_text"), F.lit(0)) <= longest)
+    table = map_batches(short.join(picked, "_key"), hashed, "_words array<long>").select("_words", "_aside", "_label").toArrow()
     y = table["_label"].to_numpy().astype(int)
     if len(set(y)) < 2:
-        model.shift = -20.0
-        return model
-    texts = [np.asarray(w.values, np.int64) for w in table["_words"]]
-    learn = ~table["_aside"].to_numpy()
-    others = usable.join(picked.where("not _aside").select(key), key, "left_anti")
-    if len(set(y[~learn])) < 2 or len(set(y[learn])) < 2:
-        learn, others = np.ones(len(y), bool), usable
+        return model, None
+    words = [np.asarray(w.values, np.int64) for w in table["_words"]]
+    learn, trained = ~table["_aside"].to_numpy(), picked.where("not _aside").select("_key")
+    if len(set(y[~learn])) < 2 or len(set(y[learn])) < 2:  # too few to leave any aside
+        learn, trained = np.ones(len(y), bool), trained.limit(0)
     # The same order whatever the order of the rows.
-    order = sorted(np.flatnonzero(learn), key=lambda i: (y[i], texts[i].tobytes()))
-    model.fit([texts[i] for i in order], y[order])
-    scored = map_batches(texts_of.join(others, key), log_odds(docs.sparkSession, model, "_text", "_odds"), "_odds double")
-    seen = scored.groupBy("_lang", "_label", F.round("_odds", 2).alias("_odds")).count().collect()
+    order = sorted(np.flatnonzero(learn), key=lambda i: (y[i], words[i].tobytes()))
+    model.fit([words[i] for i in order], y[order])
+    return model, trained
+
+
+def _set_thresholds(model: TextConvolution, scored: DataFrame, usable: DataFrame, trained: DataFrame) -> None:
+    """Calibrate on the scores of all labelled documents but the ``trained`` ones."""
+    others = scored.join(usable.join(trained, "_key", "left_anti"), "_key")
+    seen = others.groupBy("_lang", "_label", F.round("_odds", 2).alias("_odds")).count().collect()
     counts: dict[str | None, list] = {}
     for r in seen:
         counts.setdefault(r["_lang"], []).append((r["_odds"], r["count"] * r["_label"], r["count"] * (1 - r["_label"])))
     there = {r["_label"]: r["count"] for r in usable.groupBy("_label").count().collect()}
     left = [sum(r["count"] for r in seen if r["_label"] == k) for k in (0, 1)]
     model.calibrate({k: np.array(v, float) for k, v in counts.items()}, (there[0] / left[0]) / (there[1] / left[1]))
-    return model
 
 
 def log_odds(spark: SparkSession, model: TextConvolution, text: str, name: str) -> Callable[[pa.RecordBatch], dict]:
@@ -253,22 +288,3 @@ def log_odds(spark: SparkSession, model: TextConvolution, text: str, name: str)
         return {name: np.concatenate([*scores, np.zeros(0)]).astype(float)}
 
     return score
-
-
-def score_toxicity(docs: DataFrame, model: TextConvolution, text: str = "text", language: str = "lang") -> DataFrame:
-    """Append ``toxicity`` (0 to 1) and ``toxic`` (at or above the threshold of the row's language).
-
-    Null and empty texts get the score of a text without telling words.
-    Languages without a threshold of their own use 0.7.
-    """
-    odds = log_odds(docs.sparkSession, model, text, "toxicity")
-
-    def score(batch: pa.RecordBatch) -> dict:
-        return {"toxicity": sigmoid(odds(batch)["toxicity"])}
-
-    scored = map_batches(docs, score, "toxicity double")
-    own = F.lit(DECISION)
-    if model.thresholds and language in docs.columns:
-        table = F.create_map(*[F.lit(x) for pair in sorted(model.thresholds.items()) for x in pair])
-        own = F.coalesce(F.try_element_at(table, F.coalesce(F.col(language).cast("string"), F.lit(""))), own)
-    return scored.withColumn("toxic", F.col("toxicity") >= own)
