@@ -8,20 +8,29 @@ before the next one starts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.llm import decontamination, packing, personal_data, similar_documents, toxicity
 from ledgerspark.llm.tables import read_table, stage
 
 
+def own_names(docs: DataFrame, *used: str) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with neutral names for all columns but the ``used`` ones, and the columns that restore it.
+
+    A stage's own columns then never meet an input column of the same name.
+    """
+    names = {c: f"_column{i}" for i, c in enumerate(docs.columns) if c not in used}
+    return docs.withColumnsRenamed(names), [F.col(names.get(c, c)).alias(c) for c in docs.columns]
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents at or above the toxicity threshold of their language.
 
     The classifier learns from the labelled ones among ``docs``; without labels nothing is rejected.
     """
-    model = toxicity.train_toxicity(docs, read_table(spark, data_dir, "labels"))
-    return toxicity.score_toxicity(docs, model).where(~F.col("toxic")).select(docs.columns)
+    renamed, columns = own_names(docs, "doc_id", "text", "lang")
+    return toxicity.judge_documents(renamed, read_table(spark, data_dir, "labels")).where(~F.col("toxic")).select(columns)
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,23 +39,28 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Rows are told apart by a number of their own, so repeated and missing ids do no harm; rows with an id go
     before those without.  Documents without words are no one's duplicates and stay.
     """
-    rows = stage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    renamed, columns = own_names(docs, "doc_id", "text")
+    rows = stage(renamed.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
     groups = similar_documents.group_similar(rows, key="_row", words=5, percent=80).select("_row", "component_id")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
     kept = rows.select("doc_id", "_row").join(groups, "_row").groupBy("component_id").agg(first.alias("_row")).select("_row")
-    return rows.join(kept, "_row", "left_semi").select(docs.columns)
+    return rows.join(kept, "_row", "left_semi").select(columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents of which at least a twentieth of the words repeats benchmark passages."""
-    found = decontamination.find_benchmark_text(docs, read_table(spark, data_dir, "benchmark"))
-    return found.where(~decontamination.is_contaminated()).select(docs.columns)
+    renamed, columns = own_names(docs, "doc_id", "text")
+    found = decontamination.find_benchmark_text(renamed, read_table(spark, data_dir, "benchmark"))
+    return found.where(~decontamination.is_contaminated()).select(columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data and secrets by their kind in brackets; all documents stay."""
-    masked = personal_data.mask_personal_data(personal_data.find_personal_data(docs))
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    renamed, columns = own_names(docs, "doc_id", "text")
+    masked = personal_data.mask_personal_data(personal_data.find_personal_data(renamed)).select(columns)
+    if "n_chars" in docs.columns:
+        masked = masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return masked
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
