@@ -31,8 +31,10 @@ PATTERNS = {
 #: A text without this character has no match of the kind.
 NEEDED = {"email": "@", "ip": ".", "phone": "+"}
 ADDED = "private"
-#: A word from its first digit or ``@`` on; what stands before that is taken from the text in front.
-CANDIDATE = r"[0-9@]\S*+"
+#: A word from its first digit or ``@`` on (what stands before that is taken from the text in front), or any
+#: longer word that a text assigns to a password or the like.
+ASSIGNED = r"(?<=[\s:=])(?<=(?i:password|passwd|pwd|passphrase|secret|token)[\"']?\s{0,2}[:=]\s{0,2})\S{8,}+"
+CANDIDATE = rf"[0-9@]\S*+|{ASSIGNED}"
 
 SECRET_STARTS = "(?i)^[\"'(]*(akia|asia|ghp_|sk-|xox|eyj|password|passwd|pwd|secret|token|key|iban)"
 PRIVATE_WORDS = r"(?i)(password|passwd|secret|token|key|login|account|iban|ssn|passport|phone|tel|call|mail|contact|card)\W{0,4}$"
@@ -63,7 +65,7 @@ def is_valid(kind: str, match: Column) -> Column:
 
 
 def with_matches(docs: DataFrame, text: str, pattern: str, name: str, needed: str | None = None) -> DataFrame:
-    """Append ``name``: the matches of ``pattern`` with start and end, in code points, and the 40 characters in front.
+    """Append ``name``: the matches of ``pattern`` with start and end, in code points, and the text since the last one.
 
     Positions are sums of the lengths of all matches and gaps before.  The sums
     are taken over blocks of about the square root of their number, so that
@@ -94,17 +96,20 @@ def with_matches(docs: DataFrame, text: str, pattern: str, name: str, needed: st
             + F.length(F.get("_gaps", i))
         )
         return F.struct(start.alias("start"), (start + F.length(match)).alias("end"), match.alias("text"),
-                        F.right(F.get("_gaps", i), F.lit(40)).alias("front"))
+                        F.get("_gaps", i).alias("gap"))
 
     return found.withColumn(name, F.transform("_matches", place)).drop("_matches", "_gaps", "_widths", "_block", "_sums")
 
 
 def whole_word(match: Column) -> Column:
-    """The match with the part of its word that stands in front of it, up to 40 characters."""
-    head = F.regexp_extract(match["front"], r"(\S*)$", 1)
+    """The match with all of its word that stands in front of it, and the 40 characters before the word."""
+    gap = match["gap"]
+    head = F.substring_index(F.translate(gap, "\t\n\x0b\f\r", " " * 5), " ", -1)
+    before = F.length(gap) - F.length(head)
     return F.struct(
         (match["start"] - F.length(head)).alias("start"), match["end"].alias("end"), F.concat(head, match["text"]).alias("text"),
-        F.left(match["front"], F.length(match["front"]) - F.length(head)).alias("front"),
+        F.substring(gap, F.greatest(before - 39, F.lit(1)), F.least(before, F.lit(40))).alias("front"),
+        (~match["text"].rlike("^[0-9@]")).alias("assigned"),
     )
 
 
@@ -150,7 +155,7 @@ def label_spans(docs: DataFrame, text: str = "text") -> DataFrame:
     out = with_matches(out, text, CANDIDATE, "_words").withColumn("_words", F.transform("_words", whole_word))
     other = F.filter("_words", lambda w: ~F.exists("_base", lambda b: (b["start"] < w["end"]) & (w["start"] < b["end"])))
     return out.withColumn("_candidates", F.transform(other, lambda w: F.struct(
-        w["start"].alias("start"), w["end"].alias("end"),
+        w["start"].alias("start"), w["end"].alias("end"), w["assigned"].alias("assigned"),
         F.struct(*(v.alias(k) for k, v in votes(w["text"], w["front"]).items())).alias("votes"),
         F.struct(*(v.alias(k) for k, v in features(w["text"], w["front"]).items())).alias("features"),
     ))).drop("_words")
@@ -223,7 +228,8 @@ def find_personal_data(docs: DataFrame, text: str = "text", keep_text: bool = Tr
     """Append ``spans``: kind, start and end (code points, end exclusive) of all personal data in each text.
 
     Kinds are email, ip, card and phone, found by rule, then private, added by
-    the classifier; spans are ordered by kind as listed, then start.  Null and
+    the classifier; spans are ordered by kind as listed, then start.  What a text
+    assigns to a password, secret or token is private in any case.  Null and
     empty texts have none.  Rows are judged one by one.  Columns named like
     ``spans`` are replaced; ``keep_text=False`` leaves the text out.
     """
@@ -231,7 +237,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", keep_text: bool = Tr
     labelled = stage(labelled if keep_text else labelled.drop(text), "labelled-spans")
     model = fit_span_model(labelled)
     added = F.transform(
-        F.filter("_candidates", lambda c: model.log_odds(c["features"]) > 0),
+        F.filter("_candidates", lambda c: c["assigned"] | (model.log_odds(c["features"]) > 0)),
         lambda c: F.struct(F.lit(ADDED).alias("kind"), c["start"].alias("start"), c["end"].alias("end")),
     )
     return labelled.withColumn("spans", F.concat("_base", added)).drop("_base", "_candidates")

@@ -81,3 +81,13 @@ def test_masking(spark):
 def test_plan_has_no_python(spark, data_dir):
     plan = queries.personal_data(spark, data_dir)._jdf.queryExecution().toString()
     assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_whole_secrets_are_masked(spark):
+    # Made-up secrets: without any digit, with one only after many letters, and ordinary words after similar names.
+    long = "QwErTyUi" * 8 + "12345678901234567890"
+    texts = ["password: correcthorsebattery ok", f"token: {long} ok", "Secret = 'abcdefgh' ok", f"say {long}", "the secret of passwords: it is\nlong",
+             "token:\tshort ok", "pwd=abcdefghij"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = [r.text for r in mask_personal_data(find_personal_data(rows)).orderBy("doc_id").collect()]
+    assert got == ["password: [private] ok", "token: [private] ok", "Secret = [private] ok", "say [private]", texts[4], texts[5], "[private]"]
