@@ -476,7 +476,8 @@ def approx_top_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def amount_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return statistics.amount_outliers(silver(spark, data_dir, "outlays", HISTORY))
+    # Several jobs go over the cleaned rows, so they are cleaned once and read back.
+    return statistics.amount_outliers(stored_silver(spark, data_dir, "outlays", HISTORY))
 
 
 # -- Incremental maintenance -------------------------------------------------
