@@ -6,17 +6,20 @@ differs clearly from what follows the next shorter state.  A word counts in a
 state from its second occurrence on; the first ones of all words are the weight
 of the shorter state's distribution.
 
-Contexts grow by one word at a time, without a greatest length, for as long as
-a longer one could still tell something.  They are counted, judged and kept in
-tables.  A document's score is the sum of its words' values under plain word
-counts and of what each state changes about them.  The values that are needed
-most (their number is bounded) are looked up in memory; the rest meet their
-documents in a join.
+Contexts grow for as long as a longer one could still pass that test, without a
+greatest length: word by word up to eight, then in four steps to each doubling,
+so that a text repeated with small changes has few contexts to judge at each of
+its places.  One pass over the texts counts the contexts of several lengths.
+Counts, tests and states are tables.  A document's score is the sum of its
+words' values under plain word counts and of what each state changes about
+them.  The values that are needed most (their number is bounded) are looked up
+in memory; the rest meet their documents in a join.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,8 @@ from ledgerspark.llm.word_hashes import mixed, word_bounds, word_hashes
 BETWEEN = 0x5BD1E995C6A4A793  # stands between texts: what follows the last word, and what is in front of the first
 MOST_SLOTS = 1 << 21  # of 64 marks each
 GROUP = 1_000_000  # words handled at a time
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 
 
 def text_groups(texts: pa.Array, group_bytes: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -73,30 +78,73 @@ def word_groups(lists: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         first = last
 
 
-def contexts(words: np.ndarray, edges: np.ndarray, growing: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """For lengths 1, 2, ...: places of words, their contexts of that length, and the words in the next shorter context and in this one.
+def length_rounds() -> Iterator[list[int]]:
+    """Lengths of contexts, in the groups that are counted together.
 
-    Goes on where the shorter context is marked in ``growing``, at most to the beginning of the text.
+    Few of the contexts that go on at four words end soon after, so that more lengths then share a pass.
     """
-    row = np.append(np.uint64(BETWEEN), words)
-    at = np.arange(1, len(row))
-    room = at - np.repeat(edges[:-1], np.diff(edges))
-    context, pair, shorter, length = np.zeros(len(words), np.uint64), words, row[:-1], 1
-    while len(at):
-        on = np.flatnonzero(marked(growing, shorter) & (room >= length))
-        at, room, above = at[on], room[on], pair[on]
-        context = mixed(context[on] * np.uint64(0x9E3779B97F4A7C15) + row[at - length] + np.uint64(length))
-        pair = context ^ above
-        yield at - 1, context, above, pair
-        shorter, length = context, length + 1
+    yield from ([1], [2], [3], [4, 5, 6, 7, 8])
+    size = 8
+    while True:
+        yield [size * k // 4 for k in (5, 6, 7, 8, 10, 12, 14, 16)]
+        size *= 4
+
+
+class Places:
+    """The places of a group of texts, and the hash of the words in front of each, for any number of words."""
+
+    def __init__(self, words: np.ndarray, edges: np.ndarray):
+        self.words = words
+        self.row = np.append(np.uint64(BETWEEN), words)
+        self.room = np.arange(1, len(self.row)) - np.repeat(edges[:-1], np.diff(edges))
+        self.inverse = np.cumprod(np.full(len(self.row), _INVERSE, np.uint64))
+        self.sums = np.append(np.uint64(0), np.cumsum(self.row * np.cumprod(np.full(len(self.row), _BASE, np.uint64)), dtype=np.uint64))
+
+    def context(self, at: np.ndarray, length: int) -> np.ndarray:
+        return mixed((self.sums[at + 1] - self.sums[at + 1 - length]) * self.inverse[at])
+
+    def growing(self, marks_of_growing: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each length: places, their contexts, and the words in these; as long as the shorter context is marked."""
+        at, pair, shorter = np.arange(len(self.words)), self.words, self.row[:-1]
+        for length in chain.from_iterable(length_rounds()):
+            on = np.flatnonzero(marked(marks_of_growing, shorter) & (self.room[at] >= length))
+            if not len(on):
+                return
+            at = at[on]
+            shorter = self.context(at, length)
+            pair = pair[on] ^ shorter
+            yield at, shorter, pair
+
+    def next_round(
+        self, judged: list[int], lengths: list[int], marks_of_growing: np.ndarray, again: np.ndarray,
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each of ``lengths``: contexts, and the words in the next shorter ones (0 for those that came only once there).
+
+        Only places whose longest ``judged`` context is marked have any.
+        """
+        at = np.flatnonzero(self.room >= lengths[0])
+        at = at[marked(marks_of_growing, self.context(at, judged[-1]) if judged else self.row[at])]
+        pair = self.words[at]
+        for length in judged:
+            pair = pair ^ self.context(at, length)
+        repeats = marked(again, pair)
+        for length in lengths:
+            on = np.flatnonzero(self.room[at] >= length)
+            at, pair, repeats = at[on], pair[on], repeats[on]
+            context = self.context(at, length)
+            yield length, context, np.where(repeats, pair, np.uint64(0))
+            pair = pair ^ context
 
 
 def summed(keys: list[np.ndarray], n: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """Distinct rows of ``keys`` with the sums of ``n``."""
-    order = np.lexsort(keys) if len(keys) > 1 else np.argsort(keys[0])
-    keys = [k[order] for k in keys]
-    new = np.flatnonzero(np.concatenate(([True], np.any([k[1:] != k[:-1] for k in keys], axis=0)))) if len(order) else order
-    return [k[new] for k in keys], np.add.reduceat(n[order], new, axis=0) if len(new) else n
+    """Distinct rows of ``keys`` with the sums of ``n``; rows are told apart by a 64-bit hash."""
+    row = keys[0]
+    for k in keys[1:]:
+        row = row * _BASE + k
+    order = np.argsort(row)
+    row = row[order]
+    first = np.flatnonzero(np.append(True, row[1:] != row[:-1])) if len(row) else order
+    return [k[order[first]] for k in keys], np.add.reduceat(n[order], first, axis=0) if len(first) else n
 
 
 def count_rows(docs: DataFrame, rows_of, keys: list[str], sums: list[str]) -> DataFrame:
@@ -144,28 +192,43 @@ def count_words(hashed: DataFrame) -> DataFrame:
     return count_rows(hashed.select("_words", "_learned"), rows_of, ["h"], ["n", "n_learned"])
 
 
-def count_followers(learned: DataFrame, length: int, marked_before: Broadcast) -> DataFrame:
-    """(context, above, n): how often a word follows each context of ``length`` words.
+def count_followers(learned: DataFrame, judged: list[int], lengths: list[int], marked_before: Broadcast) -> DataFrame:
+    """(length, context, above, n): how often a word follows each context of one of ``lengths`` words.
 
     ``above`` is the word in the next shorter context, or 0 for all words that follow this one only once.
-    ``marked_before`` holds marks of the shorter contexts to extend and of the words that follow those repeatedly.
+    ``marked_before`` holds marks of the ``judged`` contexts to extend and of the words that follow those repeatedly.
     """
 
     def rows_of(batch: pa.RecordBatch) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
-        on, again = marked_before.value
         for words, edges in word_groups(batch.column("_words")):
-            for k, (_, context, above, _) in enumerate(contexts(words, edges, on), 1):
-                if k == length:
-                    # What came once after the shorter context comes once after this one.
-                    yield summed([np.where(marked(again, above), above, np.uint64(0)), context], np.ones((len(above), 1), np.int64))
-                    break
+            for length, context, above in Places(words, edges).next_round(judged, lengths, *marked_before.value):
+                yield summed([above, context, np.full(len(above), length, np.uint64)], np.ones((len(above), 1), np.int64))
 
-    seen = count_rows(learned.select("_words"), rows_of, ["above", "context"], ["n"])
-    return seen.select("context", F.when(F.col("n") > 1, F.col("above")).otherwise(0).alias("above"), "n")
+    seen = count_rows(learned.select("_words"), rows_of, ["above", "context", "length"], ["n"])
+    return seen.groupBy("length", "context", F.when(F.col("n") > 1, F.col("above")).otherwise(0).alias("above")).agg(F.sum("n").alias("n"))
+
+
+def judge_contexts(seen: DataFrame, above: DataFrame, least_count: int, least_gain: float) -> DataFrame:
+    """The words that follow contexts of one length repeatedly, and whether these contexts are states and can grow.
+
+    ``above`` has the probability ``p`` of each word ``h`` in the next shorter contexts.
+    """
+    n, once = F.col("n"), F.col("above") == 0
+    totals = seen.groupBy("context").agg(
+        F.sum("n").alias("total"), F.sum(F.when(once, n).otherwise(1)).alias("kinds")).where(F.col("total") >= least_count)
+    back = F.col("kinds") / F.col("total")
+    pairs = seen.where(~once).join(totals, "context").join(above.withColumnRenamed("h", "above"), "above").select(
+        "context", F.col("context").bitwiseXOR(F.col("above")).alias("h"), "n", "total", back.alias("back"), "p",
+        ((n - 1) / F.col("total") + back * F.col("p")).alias("after"))
+    told = F.sum(n * F.log(F.col("after") / F.col("p") / F.col("back"))) + F.first("total") * F.log(F.first("back"))
+    judged = pairs.groupBy("context").agg(
+        (told >= least_gain).alias("state"), F.sum(-n * F.log("after")).alias("left_after"), F.sum(-n * F.log("p")).alias("left_before"))
+    left = F.when(F.col("state"), F.col("left_after")).otherwise(F.col("left_before"))
+    return pairs.join(judged.select("context", "state", (left >= least_gain).alias("open")), "context")
 
 
 def grow_tree(
-    learned: DataFrame, words: DataFrame, slots: int, least_count: int = 20, least_gain: float = 60.0, open_surprise: float = 0.1,
+    learned: DataFrame, words: DataFrame, slots: int, least_count: int = 20, least_gain: float = 60.0,
 ) -> tuple[DataFrame | None, np.ndarray]:
     """All states' values, and marks of the contexts that longer ones were looked for.
 
@@ -173,45 +236,34 @@ def grow_tree(
     A context becomes a state if it occurs ``least_count`` times and knowing it
     makes what follows less surprising than in the next shorter state, by
     ``least_gain`` nats over all its occurrences.  Longer contexts are looked
-    at while the words that follow repeatedly still surprise by as much, and
-    by ``open_surprise`` nats per occurrence.
+    at while the words that follow repeatedly still surprise by as much: no
+    longer context can gain more than that.
 
     The values (h, n, gain) are log10 changes: of every word after the state
     (``h`` is the context), and of a word that followed it repeatedly.
     """
     growing, above = marks(words.where(F.col("n") >= least_count), slots), words.where("n > 1").select("h", "p")
-    repeated, values, length = marks(above, slots), None, 0
-    while repeated.any() and growing.any():
-        length += 1
+    repeated, values, judged = marks(above, slots), None, []
+    for lengths in length_rounds():
+        if not (repeated.any() and growing.any()):
+            break
         shared = learned.sparkSession.sparkContext.broadcast((growing, repeated))
-        seen = stage(count_followers(learned, length, shared), "followers")
+        seen = stage(count_followers(learned, judged, lengths, shared), "followers")
         shared.destroy()
-        once = F.col("above") == 0
-        totals = seen.groupBy("context").agg(
-            F.sum("n").alias("total"), F.sum(F.when(once, F.col("n")).otherwise(1)).alias("kinds")).where(F.col("total") >= least_count)
-        back = F.col("kinds") / F.col("total")
-        after = (F.col("n") - 1) / F.col("total") + back * F.col("p")
-        pairs = stage(
-            seen.where(~once).join(totals, "context").join(above.withColumnRenamed("h", "above"), "above")
-            .select("context", F.col("context").bitwiseXOR(F.col("above")).alias("h"), "n", "total", back.alias("back"), "p", after.alias("after")),
-            "judged-followers")
-        n = F.col("n")
-        told = F.sum(n * F.log(F.col("after") / F.col("p") / F.col("back"))) + F.first("total") * F.log(F.first("back"))
-        judged = pairs.groupBy("context").agg(
-            F.first("total").alias("total"), F.first("back").alias("back"), (told >= least_gain).alias("state"),
-            F.sum(-n * F.log("after")).alias("left_after"), F.sum(-n * F.log("p")).alias("left_before"))
-        left = F.when(F.col("state"), F.col("left_after")).otherwise(F.col("left_before"))
-        judged = stage(judged.select("context", "total", "back", "state", (
-            left >= F.greatest(F.lit(least_gain), open_surprise * F.col("total"))).alias("open")), "judged-contexts")
-        kept = pairs.join(judged.select("context", "state", "open"), "context")
-        own = judged.where("state").select(F.col("context").alias("h"), F.col("total").alias("n"), F.log10("back").alias("gain")).unionAll(
-            kept.where("state").select("h", "n", F.log10(F.col("after") / F.col("p") / F.col("back")).alias("gain")))
-        values = own if values is None else values.unionAll(own)
-        above = kept.where("open").select("h", F.when(F.col("state"), F.col("after")).otherwise(F.col("p")).alias("p"))
-        further = marks(judged.where("open").select(F.col("context").alias("h")), slots)
-        if not further.any():
-            break
-        growing, repeated = growing | further, marks(above, slots)
+        further = None
+        for length in lengths:
+            found = stage(judge_contexts(seen.where(F.col("length") == length), above, least_count, least_gain), "judged-followers")
+            states, open_ = found.where("state"), found.where("open")
+            own = states.groupBy(F.col("context").alias("h")).agg(F.first("total").alias("n"), F.log10(F.first("back")).alias("gain")).unionAll(
+                states.select("h", "n", F.log10(F.col("after") / F.col("p") / F.col("back")).alias("gain")))
+            values = own if values is None else values.unionAll(own)
+            above = open_.select("h", F.when(F.col("state"), F.col("after")).otherwise(F.col("p")).alias("p"))
+            contexts = open_.select(F.col("context").alias("h"))
+            further = contexts if further is None else further.unionAll(contexts)
+            if above.isEmpty():
+                break
+        judged = judged + lengths
+        growing, repeated = growing | marks(further, slots), marks(above, slots)
     return values, growing
 
 
@@ -263,7 +315,7 @@ def score_documents(
         out = {c: [] for c in ("n_tokens", "_base", "_known", "_gain", "_rare")}
         for own, edges in word_groups(batch.column("_words")):
             places, hashes = [np.arange(len(own))], [own]
-            for at, context, _, pair in contexts(own, edges, on):
+            for at, context, pair in Places(own, edges).growing(on):
                 for h in (context, pair):
                     there = np.flatnonzero(marked(some, h))
                     places.append(at[there])

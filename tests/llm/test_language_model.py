@@ -55,12 +55,15 @@ def test_odd_rows_and_rare_words(spark):
     assert score_documents(docs.limit(0), F.lit(True)).count() == 0
 
 
-def plain_tree(docs, least_count=20, least_gain=60.0, open_surprise=0.1):
+LENGTHS = [1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 14, 16, 20, 24, 28, 32, 40, 48, 56, 64]
+
+
+def plain_tree(docs, least_count=20, least_gain=60.0):
     """The suffix tree in plain Python: a function from the words before and a word to its probability."""
     texts = [[None, *words_of(t), None] for t in docs]
     words = Counter(w for t in texts for w in t[1:])
     room = sum(words.values()) + 0.5 * (len(words) + 1)
-    states, growing, length = {}, {()}, 0
+    states, growing, shorter = {}, {()}, 0
 
     def probability(before, word, longest=None):
         p = (words[word] + 0.5) / room
@@ -70,14 +73,13 @@ def plain_tree(docs, least_count=20, least_gain=60.0, open_surprise=0.1):
                 p = (max(0, n[word] - 1) + len(n) * p) / sum(n.values())
         return p
 
-    while growing:
-        length += 1
+    for length in LENGTHS:
         seen = defaultdict(Counter)
         for t in texts:
             for i in range(length, len(t)):
-                if tuple(t[i - length + 1:i]) in growing:
+                if tuple(t[i - shorter:i]) in growing:
                     seen[tuple(t[i - length:i])][t[i]] += 1
-        growing = set()
+        growing, shorter = set(), length
         for context, n in seen.items():
             total = sum(n.values())
             if total < least_count:
@@ -88,18 +90,19 @@ def plain_tree(docs, least_count=20, least_gain=60.0, open_surprise=0.1):
             if sum(c * math.log(new[w] / old[w] if c > 1 else len(n) / total) for w, c in n.items()) >= least_gain:
                 states[context] = n
                 old = new
-            if -sum(c * math.log(old[w]) for w, c in n.items() if c > 1) >= max(least_gain, open_surprise * total):
+            if -sum(c * math.log(old[w]) for w, c in n.items() if c > 1) >= least_gain:
                 growing.add(context)
+    assert not growing
     return states, words, probability
 
 
-def phrases(n=400, seed=3):
-    """Made-up texts: the word after a phrase of six rare words depends only on the word in front of the phrase."""
+def phrases(n=400, seed=3, phrase="six rare words in a row"):
+    """Made-up texts: the word after a phrase of rare words depends only on the word in front of the phrase."""
     rng = random.Random(seed)
     for i in range(n):
         noise = [f"n{rng.randrange(300)}" for _ in range(30)]
         first, last = rng.choice([("left", "red"), ("right", "blue")])
-        yield i, " ".join([*noise[:15], first, "six", "rare", "words", "in", "a", "row", last, *noise[15:]])
+        yield i, " ".join([*noise[:15], first, phrase, last, *noise[15:]])
 
 
 def test_long_contexts_over_real_words_against_plain_tree(spark):
@@ -118,6 +121,16 @@ def test_long_contexts_over_real_words_against_plain_tree(spark):
         assert got[1000].score > got[1001].score + 1
 
 
+def test_contexts_beyond_eight_words_against_plain_tree(spark):
+    rows = [*phrases(phrase="eleven rare words in a row that always come like this")]
+    states, _, probability = plain_tree([t for _, t in rows])
+    assert max(map(len, states)) == 12
+    got = {r.doc_id: r.score for r in score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.lit(True)).collect()}
+    for k, t in rows[:5]:
+        t = (None, *words_of(t), None)
+        assert got[k] == pytest.approx(sum(math.log10(probability(t[:i], t[i])) for i in range(1, len(t))), rel=1e-9)
+
+
 def test_word_hashes_do_not_depend_on_place():
     long = "w" * 10_000 + " " + "ab " * 2_000_000 + "W" * 10_000
     h = hashed_words(long)
