@@ -25,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.tables import map_batches, stage
@@ -101,8 +101,18 @@ class Places:
         self.sums = np.append(np.uint64(0), np.cumsum(self.row * np.cumprod(np.full(len(self.row), _BASE, np.uint64)), dtype=np.uint64))
 
     def context(self, at: np.ndarray, length: int) -> np.ndarray:
+        """The ``length`` words in front of each place; for 0, the word in front as it is named without a context."""
+        if not length:
+            return self.row[at]
         return mixed((self.sums[at + 1] - self.sums[at + 1 - length]) * self.inverse[at])
 
+    def in_contexts(self, at: np.ndarray, lengths: list[int]) -> np.ndarray:
+        """The word at each place in its context of the last of ``lengths``."""
+        pair = self.words[at]
+        for length in lengths:
+            pair = pair ^ self.context(at, length)
+        return pair
+
     def growing(self, marks_of_growing: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For each length: places, their contexts, and the words in these; as long as the shorter context is marked."""
         at, pair, shorter = np.arange(len(self.words)), self.words, self.row[:-1]
@@ -115,18 +125,20 @@ class Places:
             pair = pair[on] ^ shorter
             yield at, shorter, pair
 
-    def next_round(
-        self, judged: list[int], lengths: list[int], marks_of_growing: np.ndarray, again: np.ndarray,
-    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def next_round(self, judged: list[list[int]], lengths: list[int], known: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each of ``lengths``: contexts, and the words in the next shorter ones (0 for those that came only once there).
 
-        Only places whose longest ``judged`` context is marked have any.
+        Only places whose longest context in the ``judged`` rounds can grow have any.  A context that ends in a
+        rarer run of words, as counted in the last round, is rare itself and left out.
         """
+        growing, again, grew, frequent = known
+        before = [length for group in judged for length in group]
         at = np.flatnonzero(self.room >= lengths[0])
-        at = at[marked(marks_of_growing, self.context(at, judged[-1]) if judged else self.row[at])]
-        pair = self.words[at]
-        for length in judged:
-            pair = pair ^ self.context(at, length)
+        at = at[marked(growing, self.context(at, before[-1] if before else 0))]
+        if before:
+            counted = marked(grew, self.context(at - 1, judged[-2][-1] if len(judged) > 1 else 0))
+            at = at[~counted | marked(frequent, self.in_contexts(at - 1, before))]
+        pair = self.in_contexts(at, before)
         repeats = marked(again, pair)
         for length in lengths:
             on = np.flatnonzero(self.room[at] >= length)
@@ -148,7 +160,10 @@ def summed(keys: list[np.ndarray], n: np.ndarray) -> tuple[list[np.ndarray], np.
 
 
 def count_rows(docs: DataFrame, rows_of, keys: list[str], sums: list[str]) -> DataFrame:
-    """Group and add up what ``rows_of`` makes of each batch: arrays of keys, and of numbers with one column per sum."""
+    """Add up what ``rows_of`` makes of each batch (arrays of keys, and of numbers with one column per sum) within each task.
+
+    Rows come sorted by their last key, so that they take less room in a shuffle by it.
+    """
     names = [*keys, *sums]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,8 +173,10 @@ def count_rows(docs: DataFrame, rows_of, keys: list[str], sums: list[str]) -> Da
             return summed([np.concatenate(k) for k in zip(*(h[0] for h in held))], np.concatenate([h[1] for h in held]))
 
         def emitted(table: tuple[list[np.ndarray], np.ndarray]) -> Iterator[pa.RecordBatch]:
-            for a in range(0, len(table[1]), 100_000):
-                columns = [*(k[a:a + 100_000].view(np.int64) for k in table[0]), *table[1][a:a + 100_000].T]
+            order = np.argsort(table[0][-1])
+            for a in range(0, len(order), 100_000):
+                part = order[a:a + 100_000]
+                columns = [*(k[part].view(np.int64) for k in table[0]), *table[1][part].T]
                 yield pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(c)) for c in columns], names=names)
 
         for batch in batches:
@@ -175,8 +192,7 @@ def count_rows(docs: DataFrame, rows_of, keys: list[str], sums: list[str]) -> Da
         if held:
             yield from emitted(merged())
 
-    found = docs.mapInArrow(run, ", ".join(f"{c} long" for c in names))
-    return found.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in sums))
+    return docs.mapInArrow(run, ", ".join(f"{c} long" for c in names))
 
 
 def count_words(hashed: DataFrame) -> DataFrame:
@@ -189,42 +205,46 @@ def count_words(hashed: DataFrame) -> DataFrame:
                 (h,), n = summed([words], ones)
                 yield [h], np.stack([n, n * learn], axis=1)
 
-    return count_rows(hashed.select("_words", "_learned"), rows_of, ["h"], ["n", "n_learned"])
+    found = count_rows(hashed.select("_words", "_learned"), rows_of, ["h"], ["n", "n_learned"])
+    return found.groupBy("h").agg(F.sum("n").alias("n"), F.sum("n_learned").alias("n_learned"))
 
 
-def count_followers(learned: DataFrame, judged: list[int], lengths: list[int], marked_before: Broadcast) -> DataFrame:
-    """(length, context, above, n): how often a word follows each context of one of ``lengths`` words.
+def count_followers(learned: DataFrame, judged: list[list[int]], lengths: list[int], known: Broadcast, least_count: int) -> DataFrame:
+    """(length, context, above, n, total, kinds): how often each word follows a context of one of ``lengths`` words.
 
-    ``above`` is the word in the next shorter context, or 0 for all words that follow this one only once.
-    ``marked_before`` holds marks of the ``judged`` contexts to extend and of the words that follow those repeatedly.
+    ``above`` is the word in the next shorter context.  Words that follow only
+    once are left out, but count in the context's ``total`` and ``kinds``.
+    ``known`` holds the marks that ``Places.next_round`` needs.
     """
 
     def rows_of(batch: pa.RecordBatch) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
         for words, edges in word_groups(batch.column("_words")):
-            for length, context, above in Places(words, edges).next_round(judged, lengths, *marked_before.value):
-                yield summed([above, context, np.full(len(above), length, np.uint64)], np.ones((len(above), 1), np.int64))
+            for length, context, above in Places(words, edges).next_round(judged, lengths, known.value):
+                yield summed([above, np.full(len(above), length, np.uint64), context], np.ones((len(above), 1), np.int64))
 
-    seen = count_rows(learned.select("_words"), rows_of, ["above", "context", "length"], ["n"])
-    return seen.groupBy("length", "context", F.when(F.col("n") > 1, F.col("above")).otherwise(0).alias("above")).agg(F.sum("n").alias("n"))
+    found = count_rows(learned.select("_words"), rows_of, ["above", "length", "context"], ["n"])
+    seen = found.repartition("context").groupBy("length", "context", "above").agg(F.sum("n").alias("n"))
+    own, once = Window.partitionBy("context"), F.col("above") == 0
+    return seen.select(
+        "*", F.sum("n").over(own).alias("total"), F.sum(F.when(once, F.col("n")).otherwise(1)).over(own).alias("kinds"),
+    ).where((F.col("total") >= least_count) & (F.col("n") > 1) & ~once)
 
 
-def judge_contexts(seen: DataFrame, above: DataFrame, least_count: int, least_gain: float) -> DataFrame:
-    """The words that follow contexts of one length repeatedly, and whether these contexts are states and can grow.
+def judge_contexts(seen: DataFrame, above: DataFrame, least_gain: float) -> DataFrame:
+    """The words that follow contexts of one length repeatedly, for contexts that are states or can grow.
 
     ``above`` has the probability ``p`` of each word ``h`` in the next shorter contexts.
     """
-    n, once = F.col("n"), F.col("above") == 0
-    totals = seen.groupBy("context").agg(
-        F.sum("n").alias("total"), F.sum(F.when(once, n).otherwise(1)).alias("kinds")).where(F.col("total") >= least_count)
-    back = F.col("kinds") / F.col("total")
-    pairs = seen.where(~once).join(totals, "context").join(above.withColumnRenamed("h", "above"), "above").select(
-        "context", F.col("context").bitwiseXOR(F.col("above")).alias("h"), "n", "total", back.alias("back"), "p",
-        ((n - 1) / F.col("total") + back * F.col("p")).alias("after"))
-    told = F.sum(n * F.log(F.col("after") / F.col("p") / F.col("back"))) + F.first("total") * F.log(F.first("back"))
-    judged = pairs.groupBy("context").agg(
-        (told >= least_gain).alias("state"), F.sum(-n * F.log("after")).alias("left_after"), F.sum(-n * F.log("p")).alias("left_before"))
+    n, own, back = F.col("n"), Window.partitionBy("context"), F.col("kinds") / F.col("total")
+    pairs = seen.join(above.withColumnRenamed("h", "above"), "above").select(
+        "context", F.col("context").bitwiseXOR(F.col("above")).alias("h"), "n", "total", back.alias("back"), "p")
+    after = (n - 1) / F.col("total") + F.col("back") * F.col("p")
+    told = F.sum(n * F.log(after / F.col("p") / F.col("back"))).over(own) + F.col("total") * F.log("back")
     left = F.when(F.col("state"), F.col("left_after")).otherwise(F.col("left_before"))
-    return pairs.join(judged.select("context", "state", (left >= least_gain).alias("open")), "context")
+    return pairs.select(
+        "*", after.alias("after"), (told >= least_gain).alias("state"),
+        F.sum(-n * F.log(after)).over(own).alias("left_after"), F.sum(-n * F.log("p")).over(own).alias("left_before"),
+    ).withColumn("open", left >= least_gain).drop("left_after", "left_before").where("state or open")
 
 
 def grow_tree(
@@ -244,15 +264,16 @@ def grow_tree(
     """
     growing, above = marks(words.where(F.col("n") >= least_count), slots), words.where("n > 1").select("h", "p")
     repeated, values, judged = marks(above, slots), None, []
+    grew = frequent = growing
     for lengths in length_rounds():
         if not (repeated.any() and growing.any()):
             break
-        shared = learned.sparkSession.sparkContext.broadcast((growing, repeated))
-        seen = stage(count_followers(learned, judged, lengths, shared), "followers")
+        shared = learned.sparkSession.sparkContext.broadcast([growing, repeated, grew, frequent])
+        seen = stage(count_followers(learned, judged, lengths, shared, least_count), "followers")
         shared.destroy()
         further = None
         for length in lengths:
-            found = stage(judge_contexts(seen.where(F.col("length") == length), above, least_count, least_gain), "judged-followers")
+            found = stage(judge_contexts(seen.where(F.col("length") == length), above, least_gain), "judged-followers")
             states, open_ = found.where("state"), found.where("open")
             own = states.groupBy(F.col("context").alias("h")).agg(F.first("total").alias("n"), F.log10(F.first("back")).alias("gain")).unionAll(
                 states.select("h", "n", F.log10(F.col("after") / F.col("p") / F.col("back")).alias("gain")))
@@ -262,8 +283,10 @@ def grow_tree(
             further = contexts if further is None else further.unionAll(contexts)
             if above.isEmpty():
                 break
-        judged = judged + lengths
-        growing, repeated = growing | marks(further, slots), marks(above, slots)
+        judged = [*judged, lengths]
+        often = seen.where((F.col("length") == lengths[-1]) & (F.col("n") >= least_count))
+        frequent = marks(often.select(F.col("context").bitwiseXOR(F.col("above")).alias("h")), slots)
+        grew, growing, repeated = growing, growing | marks(further, slots), marks(above, slots)
     return values, growing
 
 
