@@ -290,8 +290,20 @@ def grow_tree(
     return values, growing
 
 
+def needed_most(values: DataFrame, most: int) -> Column:
+    """True for the rows with the greatest ``n``, for ``most`` of them at most."""
+    size = F.floor(F.log2("n") * 16)
+    least, held = None, 0
+    for row in sorted(values.groupBy(size.alias("size")).count().collect(), reverse=True):  # 16 rows for each doubling of n
+        held += row["count"]
+        if held > most:
+            break
+        least = row["size"]
+    return F.lit(False) if least is None else size >= least
+
+
 def score_documents(
-    docs: DataFrame, may_learn: Column, text: str = "text", known_words: int = 400_000, group_bytes: int = 4_000_000,
+    docs: DataFrame, may_learn: Column, text: str = "text", known_words: int = 600_000, group_bytes: int = 4_000_000,
 ) -> DataFrame:
     """Learn from the rows where ``may_learn`` is true and score every row.
 
@@ -322,13 +334,13 @@ def score_documents(
 
     zero = F.lit(0.0)
     values = words.select("h", "n", F.log10(F.col("n_learned") + 0.5).alias("base"), (F.col("n_learned") > 0).cast("int").alias("known"), zero.alias("gain"))
-    often = F.col("n") * known_words >= everywhere  # true for ``known_words`` words at most
+    often = needed_most(words, known_words)
     top, rest = values.where(often), values.where(~often)
     stated = np.zeros(slots, np.uint64)
     if states is not None:
         states = stage(states.select("h", "n", zero.alias("base"), F.lit(0).alias("known"), "gain"), "states")
-        stated = marks(states, slots)
-        often = F.col("n") * known_words >= (states.agg(F.sum("n")).first()[0] or 0)
+        stated = marks(states, min(MOST_SLOTS, 8 * slots))  # each hash that is marked by chance costs a look-up
+        often = needed_most(states, known_words)
         top, rest = top.unionAll(states.where(often)), rest.unionAll(states.where(~often))
     table = top.drop("n").toArrow().sort_by("h")
     shared = docs.sparkSession.sparkContext.broadcast(([table[c].to_numpy() for c in ("h", "base", "known", "gain")], growing, stated))
