@@ -33,7 +33,7 @@ from ledgerspark.llm.word_hashes import mixed, word_bounds, word_hashes
 
 BETWEEN = 0x5BD1E995C6A4A793  # stands between texts: what follows the last word, and what is in front of the first
 MOST_SLOTS = 1 << 21  # of 64 marks each
-GROUP = 1_000_000  # words handled at a time
+GROUP = 500_000  # words handled at a time
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 
@@ -183,10 +183,10 @@ def count_rows(docs: DataFrame, rows_of, keys: list[str], sums: list[str]) -> Da
             for found in rows_of(batch):
                 held.append(found)
                 size += len(found[1])
-                if size > 4_000_000:
+                if size > 1_500_000:
                     held = [merged()]
                     size = len(held[0][1])
-                    if size > 2_000_000:
+                    if size > 750_000:
                         yield from emitted(held.pop())
                         size = 0
         if held:
