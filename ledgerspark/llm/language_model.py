@@ -28,12 +28,17 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.tables import map_batches, stage
+from ledgerspark.llm.tables import map_batches, settings, stage
 from ledgerspark.llm.word_hashes import mixed, word_bounds, word_hashes
 
 BETWEEN = 0x5BD1E995C6A4A793  # stands between texts: what follows the last word, and what is in front of the first
 MOST_SLOTS = 1 << 21  # of 64 marks each
 GROUP = 500_000  # words handled at a time
+WORD_STORE = {"parquet.dictionary.page.size": str(8 << 20), "compression": "zstd"}  # a million distinct words fit
+JOB_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",  # a task holds several copies of a batch
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",  # every job's result is stored, so its shuffle can go
+}
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 
@@ -322,52 +327,53 @@ def score_documents(
             out.extend(np.append(hashes[a:b], BETWEEN) for a, b in zip(edges[:-1], edges[1:]))
         return {"_words": out}
 
-    docs = docs.withColumn("_learned", F.coalesce(may_learn, F.lit(False)))
-    hashed = stage(map_batches(docs, hash_texts, "_words array<long>").drop(text), "hashed-words")
-    words = stage(count_words(hashed), "word-counts")
-    sums = words.agg(F.sum("n_learned"), F.count(F.when(F.col("n_learned") > 0, 1)), F.sum("n")).first()
-    tokens, distinct, everywhere = sums[0] or 0, sums[1], sums[2] or 0
-    room = tokens + 0.5 * (distinct + 1)
-    learned_words = words.where("n_learned > 0").select("h", F.col("n_learned").alias("n"), ((F.col("n_learned") + 0.5) / room).alias("p"))
-    slots = min(MOST_SLOTS, 1 << (everywhere // 64).bit_length())
-    states, growing = grow_tree(hashed.where("_learned"), learned_words, slots)
-
-    zero = F.lit(0.0)
-    values = words.select("h", "n", F.log10(F.col("n_learned") + 0.5).alias("base"), (F.col("n_learned") > 0).cast("int").alias("known"), zero.alias("gain"))
-    often = needed_most(words, known_words)
-    top, rest = values.where(often), values.where(~often)
-    stated = np.zeros(slots, np.uint64)
-    if states is not None:
-        states = stage(states.select("h", "n", zero.alias("base"), F.lit(0).alias("known"), "gain"), "states")
-        stated = marks(states, min(MOST_SLOTS, 8 * slots))  # each hash that is marked by chance costs a look-up
-        often = needed_most(states, known_words)
-        top, rest = top.unionAll(states.where(often)), rest.unionAll(states.where(~often))
-    table = top.drop("n").toArrow().sort_by("h")
-    shared = docs.sparkSession.sparkContext.broadcast(([table[c].to_numpy() for c in ("h", "base", "known", "gain")], growing, stated))
-
-    def look_up(batch: pa.RecordBatch) -> dict:
-        (known_h, *known), on, some = shared.value
-        out = {c: [] for c in ("n_tokens", "_base", "_known", "_gain", "_rare")}
-        for own, edges in word_groups(batch.column("_words")):
-            places, hashes = [np.arange(len(own))], [own]
-            for at, context, pair in Places(own, edges).growing(on):
-                for h in (context, pair):
-                    there = np.flatnonzero(marked(some, h))
-                    places.append(at[there])
-                    hashes.append(h[there])
-            place, h = np.concatenate(places), np.concatenate(hashes).view(np.int64)
-            text_of = np.repeat(np.arange(len(edges) - 1), np.diff(edges))[place]
-            at = np.minimum(np.searchsorted(known_h, h), max(0, len(known_h) - 1))
-            hit = known_h[at] == h if len(known_h) else np.zeros(len(h), bool)
-            for name, v in zip(("_base", "_known", "_gain"), known):
-                out[name].append(np.bincount(text_of[hit], v[at[hit]], len(edges) - 1))
-            out["n_tokens"].append(np.diff(edges))
-            order = np.argsort(text_of[~hit], kind="stable")
-            out["_rare"].extend(np.split(h[~hit][order], np.cumsum(np.bincount(text_of[~hit], minlength=len(edges) - 1))[:-1]))
-        return {c: v if c == "_rare" or not v else np.concatenate(v) for c, v in out.items()}
-
-    found = map_batches(hashed, look_up, "n_tokens long, _base double, _known double, _gain double, _rare array<long>")
-    rows = stage(found.drop("_words", "_learned").withColumn("_row", F.monotonically_increasing_id()), "frequent-words")
+    with settings(docs.sparkSession, JOB_SETTINGS):
+        docs = docs.withColumn("_learned", F.coalesce(may_learn, F.lit(False)))
+        hashed = stage(map_batches(docs, hash_texts, "_words array<long>").drop(text), "hashed-words", **WORD_STORE)
+        words = stage(count_words(hashed), "word-counts")
+        sums = words.agg(F.sum("n_learned"), F.count(F.when(F.col("n_learned") > 0, 1)), F.sum("n")).first()
+        tokens, distinct, everywhere = sums[0] or 0, sums[1], sums[2] or 0
+        room = tokens + 0.5 * (distinct + 1)
+        learned_words = words.where("n_learned > 0").select("h", F.col("n_learned").alias("n"), ((F.col("n_learned") + 0.5) / room).alias("p"))
+        slots = min(MOST_SLOTS, 1 << (everywhere // 64).bit_length())
+        states, growing = grow_tree(hashed.where("_learned"), learned_words, slots)
+
+        zero = F.lit(0.0)
+        values = words.select("h", "n", F.log10(F.col("n_learned") + 0.5).alias("base"), (F.col("n_learned") > 0).cast("int").alias("known"), zero.alias("gain"))
+        often = needed_most(words, known_words)
+        top, rest = values.where(often), values.where(~often)
+        stated = np.zeros(slots, np.uint64)
+        if states is not None:
+            states = stage(states.select("h", "n", zero.alias("base"), F.lit(0).alias("known"), "gain"), "states")
+            stated = marks(states, min(MOST_SLOTS, 8 * slots))  # each hash that is marked by chance costs a look-up
+            often = needed_most(states, known_words)
+            top, rest = top.unionAll(states.where(often)), rest.unionAll(states.where(~often))
+        table = top.drop("n").toArrow().sort_by("h")
+        shared = docs.sparkSession.sparkContext.broadcast(([table[c].to_numpy() for c in ("h", "base", "known", "gain")], growing, stated))
+
+        def look_up(batch: pa.RecordBatch) -> dict:
+            (known_h, *known), on, some = shared.value
+            out = {c: [] for c in ("n_tokens", "_base", "_known", "_gain", "_rare")}
+            for own, edges in word_groups(batch.column("_words")):
+                places, hashes = [np.arange(len(own))], [own]
+                for at, context, pair in Places(own, edges).growing(on):
+                    for h in (context, pair):
+                        there = np.flatnonzero(marked(some, h))
+                        places.append(at[there])
+                        hashes.append(h[there])
+                place, h = np.concatenate(places), np.concatenate(hashes).view(np.int64)
+                text_of = np.repeat(np.arange(len(edges) - 1), np.diff(edges))[place]
+                at = np.minimum(np.searchsorted(known_h, h), max(0, len(known_h) - 1))
+                hit = known_h[at] == h if len(known_h) else np.zeros(len(h), bool)
+                for name, v in zip(("_base", "_known", "_gain"), known):
+                    out[name].append(np.bincount(text_of[hit], v[at[hit]], len(edges) - 1))
+                out["n_tokens"].append(np.diff(edges))
+                order = np.argsort(text_of[~hit], kind="stable")
+                out["_rare"].extend(np.split(h[~hit][order], np.cumsum(np.bincount(text_of[~hit], minlength=len(edges) - 1))[:-1]))
+            return {c: v if c == "_rare" or not v else np.concatenate(v) for c, v in out.items()}
+
+        found = map_batches(hashed, look_up, "n_tokens long, _base double, _known double, _gain double, _rare array<long>")
+        rows = stage(found.drop("_words", "_learned").withColumn("_row", F.monotonically_increasing_id()), "frequent-words")
     rare = (
         rows.select("_row", F.explode("_rare").alias("h")).join(rest.drop("n"), "h").groupBy("_row")
         .agg(F.sum("base").alias("_base2"), F.sum("known").alias("_known2"), F.sum("gain").alias("_gain2"))
