@@ -59,7 +59,7 @@ def text_groups(texts: pa.Array, group_bytes: int) -> Iterator[tuple[np.ndarray,
 def marks(hashes: DataFrame, slots: int) -> np.ndarray:
     """64 bits in each of ``slots`` (a power of two), of which each hash ``h`` sets one; others may share it."""
     bit = F.shiftrightunsigned("h", 21).bitwiseAND(F.lit(63)).cast("int")
-    rows = hashes.groupBy(F.col("h").bitwiseAND(F.lit(slots - 1)).alias("slot")).agg(
+    rows = hashes.groupBy(F.col("h").bitwiseAND(F.lit(slots - 1)).cast("int").alias("slot")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits")).toArrow()
     out = np.zeros(slots, np.uint64)
     out[rows["slot"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
@@ -239,6 +239,7 @@ def judge_contexts(seen: DataFrame, above: DataFrame, least_gain: float) -> Data
     """The words that follow contexts of one length repeatedly, for contexts that are states or can grow.
 
     ``above`` has the probability ``p`` of each word ``h`` in the next shorter contexts.
+    One row of each context is its ``lead``.
     """
     n, own, back = F.col("n"), Window.partitionBy("context"), F.col("kinds") / F.col("total")
     pairs = seen.join(above.withColumnRenamed("h", "above"), "above").select(
@@ -247,7 +248,7 @@ def judge_contexts(seen: DataFrame, above: DataFrame, least_gain: float) -> Data
     told = F.sum(n * F.log(after / F.col("p") / F.col("back"))).over(own) + F.col("total") * F.log("back")
     left = F.when(F.col("state"), F.col("left_after")).otherwise(F.col("left_before"))
     return pairs.select(
-        "*", after.alias("after"), (told >= least_gain).alias("state"),
+        "*", after.alias("after"), (told >= least_gain).alias("state"), (F.col("h") == F.max("h").over(own)).alias("lead"),
         F.sum(-n * F.log(after)).over(own).alias("left_after"), F.sum(-n * F.log("p")).over(own).alias("left_before"),
     ).withColumn("open", left >= least_gain).drop("left_after", "left_before").where("state or open")
 
@@ -280,11 +281,11 @@ def grow_tree(
         for length in lengths:
             found = stage(judge_contexts(seen.where(F.col("length") == length), above, least_gain), "judged-followers")
             states, open_ = found.where("state"), found.where("open")
-            own = states.groupBy(F.col("context").alias("h")).agg(F.first("total").alias("n"), F.log10(F.first("back")).alias("gain")).unionAll(
+            own = states.where("lead").select(F.col("context").alias("h"), F.col("total").alias("n"), F.log10("back").alias("gain")).unionAll(
                 states.select("h", "n", F.log10(F.col("after") / F.col("p") / F.col("back")).alias("gain")))
             values = own if values is None else values.unionAll(own)
             above = open_.select("h", F.when(F.col("state"), F.col("after")).otherwise(F.col("p")).alias("p"))
-            contexts = open_.select(F.col("context").alias("h"))
+            contexts = open_.where("lead").select(F.col("context").alias("h"))
             further = contexts if further is None else further.unionAll(contexts)
             if above.isEmpty():
                 break
@@ -308,7 +309,7 @@ def needed_most(values: DataFrame, most: int) -> Column:
 
 
 def score_documents(
-    docs: DataFrame, may_learn: Column, text: str = "text", known_words: int = 600_000, group_bytes: int = 4_000_000,
+    docs: DataFrame, may_learn: Column, text: str = "text", known_words: int = 400_000, group_bytes: int = 4_000_000,
 ) -> DataFrame:
     """Learn from the rows where ``may_learn`` is true and score every row.
 
@@ -348,8 +349,10 @@ def score_documents(
             stated = marks(states, min(MOST_SLOTS, 8 * slots))  # each hash that is marked by chance costs a look-up
             often = needed_most(states, known_words)
             top, rest = top.unionAll(states.where(often)), rest.unionAll(states.where(~often))
-        table = top.drop("n").toArrow().sort_by("h")
-        shared = docs.sparkSession.sparkContext.broadcast(([table[c].to_numpy() for c in ("h", "base", "known", "gain")], growing, stated))
+        table = top.select("h", "base", "known", "gain").toArrow()
+        order = np.argsort(table["h"].to_numpy())
+        shared = docs.sparkSession.sparkContext.broadcast(([c.to_numpy()[order] for c in table.columns], growing, stated))
+        del table, order
 
         def look_up(batch: pa.RecordBatch) -> dict:
             (known_h, *known), on, some = shared.value
