@@ -7,14 +7,16 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerspark.llm import queries
+from ledgerspark.llm import language_model, queries
 from ledgerspark.llm.language_model import score_documents
 from ledgerspark.llm.word_hashes import hashed_words
+from ledgerspark.sources.tables import work_dir
 
 
 def words_of(text):
@@ -55,6 +57,18 @@ def test_odd_rows_and_rare_words(spark):
     assert score_documents(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_rare_values_join_in_parts_and_counts_are_removed(spark, data_dir, monkeypatch):
+    work = Path(work_dir(spark))
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    whole = {r.doc_id: r for r in score_documents(docs, F.lit(True), known_words=100).collect()}
+    monkeypatch.setattr(language_model, "PART_WORDS", 100_000)
+    parts = score_documents(docs, F.lit(True), known_words=100).collect()
+    assert len(list((work / "rare-words").iterdir())) > 1
+    assert not list((work / "suffix-tree").iterdir())
+    assert len(parts) == len(whole) and all(r.n_known == whole[r.doc_id].n_known for r in parts)
+    assert [r.score for r in parts] == pytest.approx([whole[r.doc_id].score for r in parts], rel=1e-9)
+
+
 LENGTHS = [1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 14, 16, 20, 24, 28, 32, 40, 48, 56, 64]
 
 
