@@ -33,6 +33,7 @@ import time
 import urllib.error
 import urllib.parse
 import urllib.request
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,18 +56,40 @@ class PageRequests(InputPartition):
         self.requests = requests
 
 
-def _replay_answer(path: str, endpoint: str, fiscal_year: str, page: int) -> tuple[int, str | None]:
-    import pyarrow.compute as pc
-    import pyarrow.parquet as pq
+def _saved_answers(path: str, requests: list[tuple]) -> Iterator[tuple[tuple, int, str | None]]:
+    """Answer all ``requests`` from a table of saved pages, in the table's order; those it has no page for come last.
 
-    t = pq.read_table(path, columns=["fetch_id", "endpoint", "fiscal_year", "page_number", "fetched_at",
-                                     "http_status", "body"],
-                      filters=[("endpoint", "=", endpoint), ("fiscal_year", "=", fiscal_year),
-                               ("page_number", "=", page), ("http_status", "=", 200)])
-    if t.num_rows == 0:
-        return 404, None
-    order = pc.sort_indices(t, sort_keys=[("fetched_at", "descending"), ("fetch_id", "descending")])
-    return 200, t.take(order).column("body")[0].as_py()
+    The table is read once for the latest good fetch of each page and once for
+    the bodies, a few at a time, whatever the number of requests.
+    """
+    import pyarrow.compute as pc
+    import pyarrow.dataset as ds
+
+    saved, good = ds.dataset(path, format="parquet", partitioning="hive"), pc.field("http_status") == 200
+    page = ["endpoint", "fiscal_year", "page_number"]
+    fetches = saved.to_table(columns=[*page, "fetched_at", "fetch_id"], filter=good)
+    latest_first = pc.sort_indices(fetches, sort_keys=[("fetched_at", "descending"), ("fetch_id", "descending")])
+    pages = list(zip(*(fetches.column(c).to_pylist() for c in page)))
+    asked: dict[tuple, list[tuple]] = {}
+    for request in requests:
+        asked.setdefault(request[1:4], []).append(request)
+    answered = {row: asked.pop(pages[row]) for row in latest_first.to_pylist() if pages[row] in asked}
+    row = 0
+    for batch in saved.to_batches(columns=["body"], filter=good, batch_size=64, batch_readahead=1, fragment_readahead=1):
+        for body in batch.column("body"):
+            for request in answered.get(row, ()):
+                yield request, 200, body.as_py()
+            row += 1
+    for missing in asked.values():
+        for request in missing:
+            yield request, 404, None
+
+
+def _paced(items: Iterable, pause: float) -> Iterator:
+    for i, item in enumerate(items):
+        if i and pause > 0:
+            time.sleep(pause)
+        yield item
 
 
 class _Client:
@@ -80,9 +103,15 @@ class _Client:
         self.sort = options.get("sort", "record_date")
         self.names = {k: options.get(f"{k}_param", name) for k, name in REQUEST_PARAMETERS.items()}
 
-    def get(self, endpoint: str, fiscal_year: str, page: int, page_size: int) -> tuple[int, str | None]:
+    def answers(self, requests: list[tuple], pause: float = 0) -> Iterator[tuple[tuple, int, str | None]]:
+        """Each request (``fetch_id, endpoint, fiscal_year, page_number, page_size``) with its status and body."""
         if self.transport.startswith("replay:"):
-            return _replay_answer(self.transport[len("replay:"):], endpoint, fiscal_year, page)
+            yield from _paced(_saved_answers(self.transport[len("replay:"):], requests), pause)
+        else:
+            for request in _paced(requests, pause):
+                yield request, *self.get(*request[1:])
+
+    def get(self, endpoint: str, fiscal_year: str, page: int, page_size: int) -> tuple[int, str | None]:
         params = {self.names["filter"]: self.year_filter.format(year=fiscal_year), self.names["page_size"]: str(page_size),
                   self.names["page_number"]: str(page), self.names["sort"]: self.sort}
         url = f"{self.base_url}/{endpoint}?{urllib.parse.urlencode(params)}"
@@ -109,19 +138,17 @@ class PagedStatementsReader(DataSourceReader):
         self.run_base = int(self.options.get("run_base", str(int(time.time() * 1000)))) * 1_000_000
 
     def partitions(self) -> list[InputPartition]:
-        client = _Client(self.options)
-        requests = []
-        for s in self.slices:
-            status, body = client.get(s["endpoint"], s["fiscal_year"], 1, int(s["page_size"]))
+        first_pages = [(i, s["endpoint"], s["fiscal_year"], 1, int(s["page_size"])) for i, s in enumerate(self.slices)]
+        totals = {}
+        for (i, endpoint, year, *_), status, body in _Client(self.options).answers(first_pages):
             try:
                 if status != 200:
                     raise ValueError(f"status {status}")
-                total = max(1, int(json.loads(body)["meta"]["total-pages"]))
+                totals[i] = max(1, int(json.loads(body)["meta"]["total-pages"]))
             except (ValueError, KeyError, TypeError) as err:
                 # Without it the number of pages is unknown, and guessing would lose pages silently.
-                raise RuntimeError(f"no page count from page 1 of {s['endpoint']} for {s['fiscal_year']}: {err}") from err
-            for page in range(1, total + 1):
-                requests.append((s["endpoint"], s["fiscal_year"], page, int(s["page_size"])))
+                raise RuntimeError(f"no page count from page 1 of {endpoint} for {year}: {err}") from err
+        requests = [(endpoint, year, page, size) for i, endpoint, year, _, size in first_pages for page in range(1, totals[i] + 1)]
         n = max(1, min(self.max_partitions, len(requests)))
         buckets: list[list] = [[] for _ in range(n)]
         for i, (endpoint, year, page, size) in enumerate(requests):
@@ -130,10 +157,7 @@ class PagedStatementsReader(DataSourceReader):
 
     def read(self, partition: PageRequests):
         client = _Client(self.options)
-        for i, (fetch_id, endpoint, year, page, size) in enumerate(partition.requests):
-            if i and self.pause > 0:
-                time.sleep(self.pause)
-            status, body = client.get(endpoint, year, page, size)
+        for (fetch_id, endpoint, year, page, size), status, body in client.answers(partition.requests, self.pause):
             if status != 200 and not client.keep_failed:
                 raise RuntimeError(f"page {page} of {endpoint} for {year} failed with status {status}")
             yield (fetch_id, endpoint, year, page, size, _dt.datetime.now(_dt.timezone.utc), status, body)
@@ -193,13 +217,11 @@ def fetch_pages(requests: DataFrame, max_partitions: int = 16, **options: str) -
     def run(frames):
         client, begun = _Client(options), False
         for frame in frames:
-            rows = []
-            for fetch_id, endpoint, year, page, size in frame.itertuples(index=False):
-                if begun and pause > 0:
-                    time.sleep(pause)
-                begun = True
-                status, body = client.get(endpoint, year, int(page), int(size))
-                rows.append((fetch_id, endpoint, year, page, size, pd.Timestamp.now("UTC"), status, body))
+            if begun and pause > 0:
+                time.sleep(pause)
+            begun = True
+            asked = [(i, endpoint, year, int(page), int(size)) for i, endpoint, year, page, size in frame.itertuples(index=False)]
+            rows = [(*request, pd.Timestamp.now("UTC"), status, body) for request, status, body in client.answers(asked, pause)]
             yield pd.DataFrame(rows, columns=["fetch_id", "endpoint", "fiscal_year", "page_number", "page_size", "fetched_at",
                                               "http_status", "body"])
 

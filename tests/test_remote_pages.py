@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import urllib.parse
 
+import pyarrow.dataset
 import pytest
 
 from ledgerspark.sources import remote
@@ -59,6 +60,21 @@ def saved_pages(spark, tmp_path):
     return config, {"transport": f"replay:{path}", "pause_seconds": "0"}
 
 
+def test_saved_pages_are_read_once_for_all_requests(spark, tmp_path, monkeypatch):
+    when = [dt.datetime(2024, 1, day) for day in (1, 2)]
+    fetches = [(1, 1, when[0], 200, "old"), (2, 1, when[1], 200, "tie"), (3, 1, when[1], 200, "new"), (4, 1, when[1], 500, None),
+               (5, 2, when[0], 200, "two"), (6, 3, when[0], 500, None)]  # made up: page 1 was fetched again, page 3 failed
+    rows = [(i, "costs", "2023", page, 50, at, status, body) for i, page, at, status, body in fetches]
+    spark.createDataFrame(rows, remote.FETCH_SCHEMA).repartition(3).write.parquet(str(tmp_path / "pages"))
+    opened, dataset = [], pyarrow.dataset.dataset
+    monkeypatch.setattr(pyarrow.dataset, "dataset", lambda path, **options: opened.append(path) or dataset(path, **options))
+    requests = [(i, "costs", "2023", page, 50) for i, page in enumerate((3, 2, 1, 2))]
+    answers = remote._Client({"transport": f"replay:{tmp_path / 'pages'}"}).answers(requests)
+    assert sorted((request[0], status, body) for request, status, body in answers) == [
+        (0, 404, None), (1, 200, "two"), (2, 200, "new"), (3, 200, "two")]
+    assert len(opened) == 1
+
+
 def test_a_failed_page_stops_the_read(spark, saved_pages):
     config, options = saved_pages
     with pytest.raises(Exception, match="page 2 of costs for 2023 failed with status 404"):
