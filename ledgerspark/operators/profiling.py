@@ -32,11 +32,28 @@ def _name_or_null(df: DataFrame, col: str) -> Column:
     return F.col(col) if col in df.columns else F.lit(None).cast("string")
 
 
-def repeated_records(raw: DataFrame, spec: FeedSpec) -> DataFrame:
-    """Groups of two or more raw rows equal in every feed field (NULL equals NULL)."""
-    fields = [c for c in raw.columns if c not in LINEAGE_AND_ORDER]
+def _feed_fields(raw: DataFrame) -> list[str]:
+    return [c for c in raw.columns if c not in LINEAGE_AND_ORDER]
+
+
+def repeated_hashes(raw: DataFrame) -> DataFrame:
+    """Hashes (``_hash``) of the feed fields that two or more raw rows share; rarely, such rows differ."""
+    hashes = raw.select(F.xxhash64(*_feed_fields(raw)).alias("_hash"))
+    return hashes.groupBy("_hash").count().where("count > 1").select("_hash")
+
+
+def repeated_records(raw: DataFrame, spec: FeedSpec, hashes: DataFrame | None = None) -> DataFrame:
+    """Groups of two or more raw rows equal in every feed field (NULL equals NULL).
+
+    Only rows whose hash repeats are compared field by field.  ``hashes`` takes
+    the :func:`repeated_hashes` where they are stored: their size is then known,
+    and if it is small the other rows are left out without a shuffle.
+    """
+    fields = _feed_fields(raw)
+    hashes = repeated_hashes(raw) if hashes is None else hashes
     account_col = "agency_nm" if "agency_nm" in raw.columns else "account_desc"
-    g = raw.groupBy(*fields).agg(
+    rows = raw.withColumn("_hash", F.xxhash64(*fields)).join(hashes, "_hash", "left_semi")
+    g = rows.groupBy("_hash", *fields).agg(
         F.min("_ingest_order").alias("first_order"),
         F.max("_ingest_order").alias("last_order"),
         F.count(F.lit(1)).cast("bigint").alias("copies"),

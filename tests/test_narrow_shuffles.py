@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerspark.operators import cleaning
+from ledgerspark.operators import cleaning, profiling
 from ledgerspark.plans import jobs
 from ledgerspark.plans.specs import CASH_BALANCE, REVENUES
 from tests.conftest import rows_of_spark
@@ -22,3 +22,13 @@ def test_rejected_rows_meet_stored_first_rows_in_place(spark, tiny_dir, spec):
     rejected = cleaning.rejected_rows(raw, spec, raw_columns=True, kept=kept)
     assert joins(rejected) == (True, False)
     assert rows_of_spark(rejected) == rows_of_spark(cleaning.rejected_rows(raw, spec, raw_columns=True))
+
+
+def test_only_rows_with_a_repeated_hash_are_grouped(spark, tiny_dir):
+    raw = jobs.read_landed(spark, tiny_dir, "revenues")
+    twice = raw.unionAll(raw.limit(3)).unionAll(raw.limit(3))
+    hashes = jobs.scratch_table(spark, profiling.repeated_hashes(twice), "repeated_hashes")
+    assert hashes.count() < raw.count()
+    found = profiling.repeated_records(twice, REVENUES, hashes)
+    assert joins(found) == (True, False)
+    assert sorted(r.copies for r in found.collect())[-3:] == [3, 3, 3]
