@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 
-from ledgerspark.llm import queries
+from ledgerspark.llm import queries, repeated_text
 from ledgerspark.llm.repeated_text import remove_repeats
 
 
@@ -45,3 +45,15 @@ def test_shifted_edited_and_odd_texts(spark):
     keyless = spark.createDataFrame([(None, base), (None, base)], "doc_id long, text string")
     assert [r.n_removed for r in remove_repeats(keyless).collect()] == [0, 0]
     assert remove_repeats(table.limit(0)).count() == 0
+
+
+def test_only_texts_with_a_repeated_string_are_sorted(monkeypatch):
+    rng = random.Random(9)
+    made_up = ["".join(rng.choice("abcdefgh ") for _ in range(300)).encode() for _ in range(200)]
+    texts = [*made_up, b"", b"x" * 99, b"new start " + made_up[3][50:170], b"y" * 130]
+    sorted_sizes = []
+    build = repeated_text.suffix_array
+    monkeypatch.setattr(repeated_text, "suffix_array", lambda symbols: sorted_sizes.append(len(symbols)) or build(symbols))
+    found = repeated_text.later_starts(texts, 100)
+    assert {i: x.tolist() for i, x in enumerate(found) if len(x)} == {202: [*range(10, 31)], 203: [*range(1, 31)]}
+    assert sum(sorted_sizes) < 1_000
