@@ -69,6 +69,30 @@ def test_rare_values_join_in_parts_and_counts_are_removed(spark, data_dir, monke
     assert [r.score for r in parts] == pytest.approx([whole[r.doc_id].score for r in parts], rel=1e-9)
 
 
+def test_look_ups_in_buckets_against_plain_sums(spark):
+    rng = np.random.default_rng(5)
+    hashes = rng.integers(-2**63, 2**63 - 1, 300)
+    asked = {k << 11: [int(h) for h in rng.choice(hashes, rng.integers(0, 40))] for k in range(50)}
+    values = {int(h): (float(i), i % 2, -0.5 * i) for i, h in enumerate(hashes[:200])}
+    rows = spark.createDataFrame([*asked.items()], "_row long, h array<long>").repartition(3)
+    told = spark.createDataFrame([(h, *v) for h, v in values.items()], "h long, base double, known int, gain double")
+    for buckets in (1, 7):
+        got = {r._row: r[1:] for r in language_model.sum_looked_up(rows, told, buckets).collect()}
+        for row, wanted in asked.items():
+            found = [values[h] for h in wanted if h in values]
+            assert got.get(row, (0, 0, 0)) == pytest.approx([sum(v[i] for v in found) for i in range(3)])
+        assert not any(language_model.sum_looked_up(rows, told.limit(0), buckets).collect())
+
+
+def test_index_finds_what_a_search_finds():
+    rng = np.random.default_rng(6)
+    for n in (0, 1, 1000):
+        known = np.append(np.sort(rng.integers(0, 2**64 - 1, n, np.uint64)), np.uint64(2**64 - 1))
+        hashes = np.concatenate([known, rng.integers(0, 2**64 - 1, 1000, np.uint64)])
+        found = language_model.places_in(known, language_model.begins(known), hashes)
+        assert found.tolist() == np.searchsorted(known, hashes).tolist()
+
+
 LENGTHS = [1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 14, 16, 20, 24, 28, 32, 40, 48, 56, 64]
 
 
