@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,6 +70,27 @@ def test_rare_values_join_in_parts_and_counts_are_removed(spark, data_dir, monke
     assert [r.score for r in parts] == pytest.approx([whole[r.doc_id].score for r in parts], rel=1e-9)
 
 
+def test_word_lists_are_gone_before_rare_words_are_looked_up(spark, monkeypatch):
+    work, left, look_up = Path(work_dir(spark)), [], language_model.sum_looked_up
+
+    def watched(*args):
+        left.extend([*(work / "word-lists").iterdir()])
+        return look_up(*args)
+
+    monkeypatch.setattr(language_model, "sum_looked_up", watched)
+    docs = spark.createDataFrame([(1, "a b"), (2, "b c")], "doc_id long, text string")
+    assert {r.doc_id: r.n_known for r in score_documents(docs, F.lit(True), known_words=1).collect()} == {1: 3, 2: 3}
+    assert (work / "word-lists").exists() and not left
+
+
+def test_dealt_numbers_come_back():
+    rng = np.random.default_rng(7)
+    bucket, row = np.sort(rng.integers(0, 5, 1000)), rng.integers(0, 2**40, 1000)
+    table = pa.Table.from_batches(language_model.deal(bucket, {"h": row.view(np.uint64), "row": row}, most=300))
+    for got in language_model.dealt(table, "h", "row"):
+        assert got.tolist() == row.tolist()
+
+
 def test_look_ups_in_buckets_against_plain_sums(spark):
     rng = np.random.default_rng(5)
     hashes = rng.integers(-2**63, 2**63 - 1, 300)
